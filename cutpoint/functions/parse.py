@@ -51,4 +51,4 @@ def is_mdy_date_text(c) -> Column:
 def parse_mdy_date(c) -> Column:
     """Month/day/year text to DATE; other layouts and impossible dates give NULL."""
     s = strip_space(c)
-    return F.when(s.rlike(MDY_PATTERN), F.try_to_date(s, F.lit("M/d/yyyy")))
+    return F.when(s.rlike(MDY_PATTERN), F.try_to_date(s, "M/d/yyyy"))
