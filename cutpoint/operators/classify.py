@@ -70,7 +70,7 @@ def assemble(design: DesignTable) -> DataFrame:
     return materialize(out)
 
 
-def logistic(penalty: str = "l2", C: float = 1.0, n_train: int = 1, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegression:
+def logistic(penalty: str = "l2", C: float = 1.0, n_train: int = 1, max_iter: int = 300, tol: float = 1e-8) -> LogisticRegression:
     """Logistic regression with the summed-loss penalty of strength 1/C."""
     if penalty not in ("l1", "l2"):
         raise ValueError("penalty is 'l1' or 'l2'")

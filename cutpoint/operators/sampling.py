@@ -71,16 +71,17 @@ def class_quotas(counts: dict, fraction: float = 0.2) -> dict:
     return base
 
 
-def stratified_split(df: DataFrame, label: str, key_text: Column, tag: str = "42", fraction: float = 0.2) -> DataFrame:
+def stratified_split(df: DataFrame, label: str, key_text: Column, tag: str = "42", fraction: float = 0.2, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """Add ``is_test``: per label class, its quota of rows with the smallest H(tag, key).
 
-    ``key_text`` must be unique per row.  Class counts are the only values
-    brought to the driver.
+    Ties of the hash are broken by the key text, then by ``tiebreak``, which
+    must make the order total.  Class counts are the only values brought to
+    the driver.
     """
     h = df.withColumns({"_h": hash52(tag, key_text), "_x": key_text.cast("string"), "_one": F.lit(1)})
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = class_quotas(counts, fraction)
-    ranked = running_totals(h, [F.col("_h"), F.col("_x")], ["_one"], by=[label], bucket=hash_bucket(F.col("_h")))
+    ranked = running_totals(h, [F.col("_h"), F.col("_x"), *tiebreak], ["_one"], by=[label], bucket=hash_bucket(F.col("_h")))
     quota = F.lit(0)
     for c, q in quotas.items():
         quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)

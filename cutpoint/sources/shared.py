@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder under the SQL warehouse, the other location a cluster
+    names for tables every executor can reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cutpoint-work"
     return base.rstrip("/")
 
 
