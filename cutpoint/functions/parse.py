@@ -20,9 +20,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around exported text: space, tab, line breaks, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(c) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c) -> Column:
@@ -37,10 +41,9 @@ def parse_number(c) -> Column:
 
 
 def parse_int(c) -> Column:
-    """Text to INT by truncating the decimal value; junk becomes NULL."""
-    v = parse_number(c)
-    # Values outside the INT range are junk as well.
-    return F.when((v > -2147483649.0) & (v < 2147483648.0), v.cast("int"))
+    """Text to INT by truncating the decimal value; junk and values outside INT become NULL."""
+    s = strip_space(c)
+    return F.when(s.rlike(DECIMAL_PATTERN), s.cast("double").try_cast("int"))
 
 
 def is_mdy_date_text(c) -> Column:

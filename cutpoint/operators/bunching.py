@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from cutpoint.operators.joins import broadcast_if_small
 from cutpoint.operators.summaries import dense_histogram, score_histogram
 
 
@@ -128,14 +127,14 @@ def counterfactual(dense: DataFrame, weights: DataFrame, value: str = "score", b
     :func:`weight_table`.
     """
     spec_cols = [c for c in weights.columns if c not in ("score", "fit_score", "w")]
-    w = broadcast_if_small(weights)
+    w = weights
     counts = dense.select(*by, F.col(value).alias("fit_score"), F.col("n").alias("_nt"))
     fitted = (
         counts.join(w.where(F.col("w").isNotNull()), "fit_score")
         .groupBy(*by, *spec_cols, "score")
         .agg(F.sum(F.col("w") * F.col("_nt")).alias("_fit"))
     )
-    spine = dense.select(*by, F.col(value).alias("score"), "n").join(broadcast_if_small(w.select(*spec_cols, "score").distinct()), "score")
+    spine = dense.select(*by, F.col(value).alias("score"), "n").join(w.select(*spec_cols, "score").distinct(), "score")
     keys = [*by, *spec_cols, "score"]
     out = spine.join(fitted, _null_safe(spine, fitted, keys), "left")
     return out.select(

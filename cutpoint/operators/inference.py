@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cutpoint.functions.distributions import chi2_upper_tail, t_two_sided_p
 from cutpoint.operators.ranking import running_totals
 from cutpoint.operators.summaries import crosstab_long, value_counts
+from cutpoint.sources.shared import materialize
 
 
 def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
@@ -50,7 +51,7 @@ def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
 
 def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
     """Kruskal-Wallis H on mid-ranks with the tie correction; df = groups - 1."""
-    counts = value_counts(df.where(F.col(value).isNotNull()), [group, value])
+    counts = materialize(value_counts(df.where(F.col(value).isNotNull()), [group, value]))
     per_value = counts.groupBy(value).agg(F.sum("n").alias("t"))
     ranked = running_totals(per_value, [F.col(value)], ["t"], order_col=value)
     ranked = ranked.withColumn("_mid", F.col("below_t") + (F.col("t") + 1) / 2.0)

@@ -1,8 +1,12 @@
 """Equi-joins of fact rows to side tables.
 
-Side tables (code mappings, area attributes, taxonomies) are broadcast only
-after their row count has been checked against a bound; beyond it the join is
-left to Spark's shuffle join, with adaptive execution free to re-plan.
+Lookup joins carry no broadcast hint: Spark broadcasts a side table when its
+size, from file statistics or -- with adaptive execution -- from the actual
+output of the stage that built it, is under the broadcast threshold, and
+otherwise plans a shuffle join.  That runtime size is the check.  Only a
+table whose size Spark cannot estimate from its inputs (one grown by
+``explode``, such as the polygon cell index) gets an explicit row-count check
+in :func:`broadcast_if_small`.
 """
 
 from __future__ import annotations
@@ -34,14 +38,12 @@ def lookup_join(
     right_key: str,
     columns: Sequence[str],
     null_safe: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left join adding ``columns`` of ``dim``; ``dim`` must be unique on its key.
 
     With ``null_safe`` a missing key matches a missing key, as dplyr does.
     """
     right = dim.select(F.col(right_key).alias("__k"), *columns)
-    right = broadcast_if_small(right, max_broadcast_rows)
     cond = F.col(left_key).eqNullSafe(F.col("__k")) if null_safe else F.col(left_key) == F.col("__k")
     return df.join(right, cond, "left").drop("__k")
 
@@ -50,12 +52,11 @@ def attach_attributes(
     df: DataFrame,
     key: str,
     dims: Sequence[tuple[DataFrame, str, Sequence[str]]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Chain of left lookups: each ``(table, table_key, columns)`` adds columns by ``key``."""
     out = df
     for table, table_key, cols in dims:
-        out = lookup_join(out, table, key, table_key, cols, max_broadcast_rows=max_broadcast_rows)
+        out = lookup_join(out, table, key, table_key, cols)
     return out
 
 

@@ -5,6 +5,9 @@ into order-preserving buckets, each bucket is totalled, the small table of
 bucket totals is prefix-summed, and the offsets are added to a window that is
 partitioned by bucket.  Every task then sees about 1/B of the rows.
 
+The offsets table has one row per bucket; Spark broadcasts it when the
+shuffle that built it turns out small, which it is (B rows per group).
+
 Buckets come either from a column the caller knows to be monotone in the
 order (the high bits of a uniform hash), or from approximate quantiles of the
 order column, which keep buckets balanced for any distribution.  Callers
@@ -19,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutpoint.operators.joins import broadcast_if_small
 
 DEFAULT_BUCKETS = 256
 
@@ -65,9 +67,12 @@ def running_totals(
     keys = [*by, "_bucket"]
     totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     prior = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in sums])
-    offsets = broadcast_if_small(offsets)
-    j = b.join(offsets, [b[k].eqNullSafe(offsets[k]) for k in keys], "inner").select(b["*"], *[offsets[f"_o_{c}"] for c in sums])
+    offsets = totals.select(
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+        *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_o_{c}") for c in sums],
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
+    j = b.join(offsets, cond, "inner").select(*b.columns, *[f"_o_{c}" for c in sums])
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return j.select(
         *[j[c] for c in b.columns if c != "_bucket"],

@@ -6,9 +6,10 @@ grid cells by its bounding box, each point computes its one cell, and the two
 are equi-joined on the cell; the exact containment test (even-odd ray casting
 over all rings, points on an edge outside) runs only on the few candidate
 polygons of the point's cell.  The cell index is built from the polygon table,
-so its size is bounded by the polygons, not by the points, and it is broadcast
-after a size check.  A point lies in exactly one cell, so matches are never
-duplicated.
+so its size is bounded by the polygons, not by the points.  It is written
+once to the shared checkpoint folder and broadcast only after its row count
+has been checked; a larger index is shuffle-joined on the cell instead.  A
+point lies in exactly one cell, so matches are never duplicated.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutpoint.operators.joins import broadcast_if_small
+from cutpoint.sources.shared import materialize
 
 DEFAULT_CELL_SIZE = 0.01
 DEFAULT_INDEX_ROWS = 2_000_000
@@ -85,7 +87,7 @@ def spatial_join(
     cs = float(cell_size)
     keep = keep if keep is not None else [c for c in index.columns if c not in ("cx", "cy", "polys")]
     idx = index.select(F.col("cx").alias("__cx"), F.col("cy").alias("__cy"), F.col("polys").alias("__polys"), *keep)
-    idx = broadcast_if_small(idx, max_index_rows)
+    idx = broadcast_if_small(materialize(idx), max_index_rows)
     pts = points.withColumns(
         {
             "__px": F.col(lon).cast("double"),

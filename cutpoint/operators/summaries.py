@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutpoint.functions.grades import grade_band
-from cutpoint.operators.joins import broadcast_if_small, densify
+from cutpoint.operators.joins import densify
+from cutpoint.sources.shared import materialize
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], count: str = "n") -> DataFrame:
@@ -38,8 +39,11 @@ def score_histogram(df: DataFrame, value: str = "score", lo: int | None = None,
 
 
 def dense_histogram(df: DataFrame, value: str = "score", lo: int = 1, hi: int = 50, by: Sequence[str] = ()) -> DataFrame:
-    """Count per integer lo..hi with zeros for absent values (per group)."""
-    counts = score_histogram(df, value, lo, hi, by, grades=False)
+    """Count per integer lo..hi with zeros for absent values (per group).
+
+    The counts are checkpointed once: the spine and the join both read them.
+    """
+    counts = materialize(score_histogram(df, value, lo, hi, by, grades=False))
     return densify(counts, value, "n", lo, hi, by)
 
 
@@ -98,9 +102,9 @@ def crosstab_long(df: DataFrame, row: str, col: str, count: str = "n") -> DataFr
     The level lists come from the (partially aggregated) cell counts, so the
     spine is the product of two small level lists.
     """
-    cells = value_counts(df, [row, col], "_n").select(F.col(row).alias("_r"), F.col(col).alias("_c"), "_n")
+    cells = materialize(value_counts(df, [row, col], "_n").select(F.col(row).alias("_r"), F.col(col).alias("_c"), "_n"))
     rows = cells.select(F.col("_r").alias("_row")).distinct()
-    cols = broadcast_if_small(cells.select(F.col("_c").alias("_col")).distinct())
+    cols = cells.select(F.col("_c").alias("_col")).distinct()
     spine = rows.crossJoin(cols)
     joined = spine.join(cells, F.col("_row").eqNullSafe(F.col("_r")) & F.col("_col").eqNullSafe(F.col("_c")), "left")
     return joined.select(
@@ -131,7 +135,7 @@ def binned_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     Works from the counts per distinct value; a constant column puts every
     row in bin 1.
     """
-    counts = value_counts(df.where(F.col(value).isNotNull()), [value])
+    counts = materialize(value_counts(df.where(F.col(value).isNotNull()), [value]))
     bounds = counts.agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
     binned = counts.crossJoin(bounds).select(
@@ -196,7 +200,7 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str], points: int = 10
         cond = cond & (F.col(value) >= lo)
     if hi is not None:
         cond = cond & (F.col(value) <= hi)
-    counts = value_counts(df.where(cond), [*by, value]).withColumn("_x", F.col(value).cast("double"))
+    counts = materialize(value_counts(df.where(cond), [*by, value]).withColumn("_x", F.col(value).cast("double")))
     stats = counts.groupBy(*by).agg(
         F.sum("n").alias("_n"),
         F.sum(F.col("n") * F.col("_x")).alias("_s1"),

@@ -21,6 +21,7 @@ from cutpoint.operators.metrics import roc_auc as auc, roc_points as roc
 from cutpoint.operators.ranking import running_totals
 from cutpoint.plans.cohort import COHORT_BOROUGHS, cohort, cohort_plan, initial_visits, is_initial
 from cutpoint.plans.enrich import load_tables
+from cutpoint.sources.shared import materialize
 
 # Scores just under the A cutoff where bunching shows.
 TARGET = (12, 13)
@@ -34,7 +35,7 @@ SAMPLE_SIZE = 3000
 
 
 def _hist(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
-    return summaries.score_histogram(cohort(spark, data_dir), lo=None, hi=None, by=by, grades=False)
+    return materialize(summaries.score_histogram(cohort(spark, data_dir), lo=None, hi=None, by=by, grades=False))
 
 
 def flat_bump_overall(spark: SparkSession, data_dir: str) -> DataFrame:
