@@ -8,9 +8,9 @@ location, and that area's population and median worker earnings.
 
 Plan shape: one scan of the export (only the columns used are read), filters
 applied before anything else, one shuffle on ``row_id`` to drop repeated rows,
-then only broadcast joins against side tables whose size is checked first
-(the code mapping, the polygon cell index, the area attributes).  The spatial
-join runs per row against the broadcast cell index, so it needs no shuffle.
+then joins against the small side tables (code mapping, area attributes),
+which Spark broadcasts after checking their size, and the spatial join
+against the broadcast polygon cell index, which needs no shuffle.
 """
 
 from __future__ import annotations
@@ -156,7 +156,8 @@ def enriched_plan(tables: InspectionTables, row_filter: Column | None = None, ce
     every column, so filtering first never changes which rows survive, and the
     shuffle carries only rows that are kept.  Because copies are equal in
     every column, de-duplication is a ``distinct`` over the projected columns,
-    which Spark runs as a hash aggregate with a map-side pre-aggregation.
+    which Spark runs as a hash aggregate with a map-side pre-aggregation (a
+    ``row_id``-keyed de-duplication would run as a slower sort aggregate).
     """
     typed = typed_rows(tables.rows)
     cond = valid_row() if row_filter is None else valid_row() & row_filter
