@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cutpoint.functions.grades import threshold_flag
 from cutpoint.operators.collapse import collapse_first, order_key
 from cutpoint.operators.joins import lookup_join
-from cutpoint.plans.enrich import InspectionTables, enriched_plan, load_tables
+from cutpoint.plans.enrich import ENRICHED_INSPECTIONS_SQL, InspectionTables, enriched_plan, load_tables
 
 # Boroughs kept in the cohort (case-sensitive allow-list).
 COHORT_BOROUGHS = ("Bronx", "Brooklyn", "Manhattan", "Queens")
@@ -57,6 +57,31 @@ VISIT_COLUMNS = (
 )
 
 
+# The cohort in DuckDB SQL over views named as the tables, used to test the Spark job.
+CLEAN_COHORT_SQL = f"""
+WITH enriched AS ({ENRICHED_INSPECTIONS_SQL})
+SELECT e.row_id, e.restaurant_id, e.score, e.borough, e.cuisine, g.cuisine_group AS hypercategory, e.inspection_date,
+       CAST(year(e.inspection_date) AS INTEGER) AS year, CAST(e.score <= 13 AS INTEGER) AS grade_binary,
+       e.violation_code, e.violation_category, e.inspection_type, e.nta2020, e.pop_1e, e.mdewrke
+FROM enriched e JOIN cuisine_groups g ON e.cuisine = g.cuisine
+WHERE e.score IS NOT NULL AND e.borough IN ('Bronx', 'Brooklyn', 'Manhattan', 'Queens')
+  AND g.cuisine_group NOT IN ('Mixed/Uncategorized', 'Dietary Style')
+"""
+
+# Initial visits of the cohort in DuckDB SQL: first non-NULL value per column in (row_id, area) order.
+INITIAL_VISITS_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL})
+SELECT restaurant_id, inspection_date,
+       arg_min(score, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE score IS NOT NULL) AS score,
+       arg_min(borough, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE borough IS NOT NULL) AS borough,
+       arg_min(hypercategory, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE hypercategory IS NOT NULL) AS hypercategory,
+       arg_min(year, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE year IS NOT NULL) AS year,
+       arg_min(grade_binary, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE grade_binary IS NOT NULL) AS grade_binary
+FROM c WHERE inspection_type LIKE '%Initial%'
+GROUP BY restaurant_id, inspection_date
+"""
+
+
 def recode_cuisine(df: DataFrame, cuisines: DataFrame, col: str = "cuisine", out: str = "hypercategory") -> DataFrame:
     """Add the cuisine group of an exact (untrimmed, case-kept) cuisine match; NULL if none."""
     mapping = cuisines.select(F.col("cuisine").alias("__cuisine"), F.col("cuisine_group").alias(out))

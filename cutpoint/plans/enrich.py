@@ -55,6 +55,80 @@ ENRICHED_SCHEMA = (
 )
 
 
+# The enriched table in DuckDB SQL over views named as the tables: an independent
+# statement of enrich_inspections (WKT parsed and points located by even-odd ray
+# casting in SQL), used to test the Spark job.
+ENRICHED_INSPECTIONS_SQL = r"""
+WITH typed AS (
+    SELECT DISTINCT
+        row_id,
+        camis AS restaurant_id,
+        CASE WHEN regexp_full_match(trim(score, E' \t\n\r'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+             THEN TRY_CAST(trunc(CAST(trim(score, E' \t\n\r') AS DOUBLE)) AS INTEGER) END AS score,
+        boro AS borough,
+        cuisine_description AS cuisine,
+        CASE WHEN regexp_full_match(trim(inspection_date, E' \t\n\r'), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN CAST(try_strptime(trim(inspection_date, E' \t\n\r'), '%m/%d/%Y') AS DATE) END AS inspection_date,
+        action, violation_code, inspection_type, latitude, longitude
+    FROM inspection_rows
+),
+kept AS (
+    SELECT * FROM typed
+    WHERE inspection_date > DATE '1990-01-01'
+      AND latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+),
+codes AS (
+    SELECT violation_code, arg_min(category_description, line_no) FILTER (WHERE category_description IS NOT NULL) AS violation_category
+    FROM violation_codes GROUP BY violation_code
+),
+polys AS (
+    SELECT nta_code, string_split_regex(
+        regexp_replace(regexp_replace(the_geom, '^\s*MULTIPOLYGON\s*\(\s*', ''), '\s*\)\s*$', ''),
+        '\)\s*\)\s*,\s*\(\s*\(') AS parts
+    FROM area_shapes
+),
+poly AS (
+    SELECT nta_code, i AS polygon_no, parts[i] AS ptxt FROM polys, range(1, len(parts) + 1) t(i)
+),
+rings AS (
+    SELECT nta_code, polygon_no, string_split_regex(regexp_replace(ptxt, '^[\s(]+|[\s)]+$', '', 'g'), '\)\s*,\s*\(') AS rs FROM poly
+),
+ring AS (
+    SELECT nta_code, polygon_no, j AS ring_no, string_split_regex(trim(rs[j]), '\s*,\s*') AS vs FROM rings, range(1, len(rs) + 1) t(j)
+),
+edges AS (
+    SELECT nta_code, polygon_no, ring_no, k AS edge_no,
+        CAST(string_split_regex(trim(vs[k]), '\s+')[1] AS DOUBLE) AS x1,
+        CAST(string_split_regex(trim(vs[k]), '\s+')[2] AS DOUBLE) AS y1,
+        CAST(string_split_regex(trim(vs[k + 1]), '\s+')[1] AS DOUBLE) AS x2,
+        CAST(string_split_regex(trim(vs[k + 1]), '\s+')[2] AS DOUBLE) AS y2
+    FROM ring, range(1, len(vs)) t(k)
+),
+pts AS (SELECT DISTINCT longitude AS px, latitude AS py FROM kept),
+crossing AS (
+    SELECT p.px, p.py, e.nta_code, e.polygon_no,
+        sum(CASE WHEN (e.y1 > p.py) <> (e.y2 > p.py) AND p.px < (e.x2 - e.x1) * (p.py - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) AS n_cross,
+        bool_or((e.x2 - e.x1) * (p.py - e.y1) = (e.y2 - e.y1) * (p.px - e.x1)
+            AND p.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+            AND p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+    FROM pts p JOIN edges e ON p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+    GROUP BY ALL
+),
+located AS (
+    SELECT px, py, nta_code FROM crossing GROUP BY px, py, nta_code
+    HAVING bool_or(n_cross % 2 = 1) AND NOT bool_or(on_edge)
+)
+SELECT k.row_id, k.restaurant_id, k.score, k.borough, k.cuisine, k.inspection_date, k.action, k.violation_code,
+       c.violation_category, k.inspection_type, l.nta_code AS nta2020,
+       CAST(d.pop_1e AS DOUBLE) AS pop_1e, CAST(m.mdewrke AS DOUBLE) AS mdewrke
+FROM kept k
+LEFT JOIN codes c ON k.violation_code = c.violation_code
+LEFT JOIN located l ON k.longitude = l.px AND k.latitude = l.py
+LEFT JOIN area_demographics d ON d.geo_id = l.nta_code
+LEFT JOIN area_economics m ON m.geo_id = l.nta_code
+"""
+
+
 @dataclass(frozen=True)
 class InspectionTables:
     """The raw export and its side tables, as lazy scans."""

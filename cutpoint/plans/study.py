@@ -19,7 +19,7 @@ from cutpoint.operators.collapse import first_non_null, order_key
 from cutpoint.operators.metrics import accuracy, confusion_counts as confusion, majority_baseline as majority
 from cutpoint.operators.metrics import roc_auc as auc, roc_points as roc
 from cutpoint.operators.ranking import running_totals
-from cutpoint.plans.cohort import COHORT_BOROUGHS, cohort, cohort_plan, initial_visits, is_initial
+from cutpoint.plans.cohort import CLEAN_COHORT_SQL, COHORT_BOROUGHS, INITIAL_VISITS_SQL, cohort, cohort_plan, initial_visits, is_initial
 from cutpoint.plans.enrich import load_tables
 from cutpoint.sources.shared import materialize
 
@@ -31,6 +31,146 @@ CELL_SIZE = 30
 SAMPLE_SIZE = 3000
 
 
+# DuckDB SQL stating what several jobs return, over views named as the tables; tests compare the jobs with them.
+FLAT_BUMP_BY_BOROUGH_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}), h AS (SELECT borough, score, count(*) AS n FROM c GROUP BY ALL),
+b AS (
+    SELECT borough, CAST(sum(CASE WHEN score BETWEEN 12 AND 13 THEN n ELSE 0 END) AS BIGINT) AS observed,
+           avg(CASE WHEN score BETWEEN 14 AND 21 THEN n END) AS baseline
+    FROM h GROUP BY borough
+)
+SELECT borough, observed, baseline, 2 * baseline AS expected, observed - 2 * baseline AS excess,
+       CASE WHEN baseline <> 0 THEN 100 * (observed - 2 * baseline) / (2 * baseline) END AS excess_pct
+FROM b
+"""
+
+FLAT_BUMP_OVERALL_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}), h AS (SELECT score, count(*) AS n FROM c GROUP BY ALL),
+b AS (
+    SELECT CAST(coalesce(sum(CASE WHEN score BETWEEN 12 AND 13 THEN n ELSE 0 END), 0) AS BIGINT) AS observed,
+           avg(CASE WHEN score BETWEEN 14 AND 21 THEN n END) AS baseline
+    FROM h
+)
+SELECT observed, baseline, 2 * baseline AS expected, observed - 2 * baseline AS excess,
+       CASE WHEN baseline <> 0 THEN 100 * (observed - 2 * baseline) / (2 * baseline) END AS excess_pct
+FROM b
+"""
+
+MISSING_MASS_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}), h AS (SELECT score, count(*) AS n FROM c GROUP BY ALL),
+b AS (
+    SELECT avg(CASE WHEN score BETWEEN 12 AND 16 THEN n END) AS reference_mean,
+           CAST(count(CASE WHEN score BETWEEN 14 AND 16 THEN 1 END) AS INTEGER) AS zone_bins,
+           CAST(coalesce(sum(CASE WHEN score BETWEEN 14 AND 16 THEN n ELSE 0 END), 0) AS BIGINT) AS actual
+    FROM h
+)
+SELECT reference_mean, zone_bins, reference_mean * zone_bins AS expected, actual,
+       reference_mean * zone_bins - actual AS deficit,
+       CASE WHEN reference_mean * zone_bins <> 0 THEN 100 * (reference_mean * zone_bins - actual) / (reference_mean * zone_bins) END AS deficit_pct
+FROM b
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL})
+SELECT score, count(*) AS n, CASE WHEN score <= 13 THEN 'A' WHEN score <= 27 THEN 'B' ELSE 'C' END AS grade
+FROM c WHERE score <= 50 GROUP BY score
+"""
+
+DENSIFIED_HISTOGRAM_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}), s AS (SELECT CAST(range AS INTEGER) AS score FROM range(1, 51))
+SELECT s.score, CAST(count(c.score) AS BIGINT) AS n FROM s LEFT JOIN c ON c.score = s.score GROUP BY s.score
+"""
+
+GRADE_BAND_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+g AS (SELECT borough, CASE WHEN score <= 13 THEN 'A' WHEN score <= 27 THEN 'B' ELSE 'C' END AS grade, count(*) AS n FROM c GROUP BY ALL)
+SELECT borough, grade, n, n / sum(n) OVER (PARTITION BY borough) AS share FROM g
+"""
+
+CUISINE_GROUP_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL})
+SELECT hypercategory, count(*) AS n_rows, count(DISTINCT restaurant_id) AS n_restaurants FROM c GROUP BY hypercategory
+"""
+
+RATE_BY_YEAR_BOROUGH_SQL = f"""
+WITH v AS ({INITIAL_VISITS_SQL}),
+r AS (SELECT year, borough, count(grade_binary) AS n, avg(grade_binary) AS a_rate FROM v GROUP BY ALL)
+SELECT year, borough, n, a_rate, sqrt(a_rate * (1 - a_rate) / n) AS se,
+       a_rate - 1.96 * sqrt(a_rate * (1 - a_rate) / n) AS ci_low, a_rate + 1.96 * sqrt(a_rate * (1 - a_rate) / n) AS ci_high
+FROM r
+"""
+
+TREND_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+t AS (
+    SELECT year, count(*) AS n, avg(score) AS mean_score, quantile_cont(score, 0.5) AS median_score, stddev_samp(score) AS sd
+    FROM c WHERE inspection_type LIKE '%Initial%' AND year BETWEEN 2015 AND 2025 GROUP BY year
+)
+SELECT year, n, mean_score, median_score, CASE WHEN n > 1 THEN sd / sqrt(n) END AS sem,
+       mean_score - 1.96 * CASE WHEN n > 1 THEN sd / sqrt(n) END AS ci_low, mean_score + 1.96 * CASE WHEN n > 1 THEN sd / sqrt(n) END AS ci_high
+FROM t
+"""
+
+CROSSTAB_CUISINE_BOROUGH_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+h AS (SELECT DISTINCT hypercategory FROM c), b AS (SELECT DISTINCT borough FROM c)
+SELECT h.hypercategory, b.borough, CAST(count(c.row_id) AS BIGINT) AS n
+FROM h CROSS JOIN b LEFT JOIN c ON c.hypercategory = h.hypercategory AND c.borough = b.borough
+GROUP BY h.hypercategory, b.borough
+"""
+
+CATEGORY_SHARE_BY_BOROUGH_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+g AS (SELECT borough, violation_category, count(*) AS n FROM c WHERE violation_category IS NOT NULL GROUP BY ALL)
+SELECT borough, violation_category, n, 100.0 * n / sum(n) OVER (PARTITION BY borough) AS pct FROM g
+"""
+
+TOP_VIOLATION_CODES_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+g AS (
+    SELECT violation_code, count(*) AS n, count(DISTINCT restaurant_id) AS n_restaurants,
+           arg_min(violation_category, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE violation_category IS NOT NULL) AS violation_category
+    FROM c WHERE violation_code IS NOT NULL GROUP BY violation_code
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, violation_code) AS INTEGER) AS rank, violation_code, violation_category, n, n_restaurants
+FROM g ORDER BY n DESC, violation_code LIMIT 20
+"""
+
+SAMPLE_ROWS_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL})
+SELECT row_id, restaurant_id, score, borough, hypercategory, inspection_date, violation_category, nta2020
+FROM c ORDER BY ('0x' || substr(md5('42:' || CAST(row_id AS VARCHAR)), 1, 13))::BIGINT, row_id, nta2020 NULLS FIRST
+LIMIT 3000
+"""
+
+CONSECUTIVE_VISIT_PAIRS_SQL = f"""
+WITH v AS ({INITIAL_VISITS_SQL}),
+p AS (
+    SELECT restaurant_id, inspection_date, score AS prior_score,
+           lead(inspection_date) OVER w AS next_date, lead(score) OVER w AS next_score
+    FROM v WINDOW w AS (PARTITION BY restaurant_id ORDER BY inspection_date)
+)
+SELECT restaurant_id, inspection_date, prior_score,
+       CASE WHEN prior_score <= 13 THEN 'A' WHEN prior_score <= 27 THEN 'B' ELSE 'C' END AS prior_grade,
+       next_date, next_score, CASE WHEN next_score <= 13 THEN 'A' WHEN next_score <= 27 THEN 'B' ELSE 'C' END AS next_grade,
+       next_score - prior_score AS change
+FROM p WHERE next_date IS NOT NULL
+"""
+
+ROC_AUC_SQL = f"""
+WITH v AS ({INITIAL_VISITS_SQL}),
+p AS (
+    SELECT CAST(lead(score) OVER w <= 13 AS INTEGER) AS label, -CAST(score AS DOUBLE) AS s, lead(inspection_date) OVER w AS nd
+    FROM v WINDOW w AS (PARTITION BY restaurant_id ORDER BY inspection_date)
+),
+q AS (SELECT label, s FROM p WHERE nd IS NOT NULL),
+pos AS (SELECT s FROM q WHERE label = 1), neg AS (SELECT s FROM q WHERE label = 0),
+t AS (SELECT (SELECT count(*) FROM pos) AS n_pos, (SELECT count(*) FROM neg) AS n_neg,
+             (SELECT sum(CASE WHEN pos.s > neg.s THEN 1.0 WHEN pos.s = neg.s THEN 0.5 ELSE 0 END) FROM pos, neg) AS w)
+SELECT n_pos, n_neg, CASE WHEN n_pos > 0 AND n_neg > 0 THEN w / (n_pos * n_neg) END AS auc FROM t
+"""
+
+
 # --- bunching -------------------------------------------------------------------------------------
 
 
