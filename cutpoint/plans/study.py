@@ -236,6 +236,13 @@ def chi2_uniform_near_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("k", "statistic", "df", F.when(F.col("statistic").isNotNull(), chi2_upper_tail("statistic", "df")).alias("p_value"))
 
 
+def yearly_excess_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat-baseline excess at 12-13 per year and borough: how bunching at the cutoff moves over time."""
+    hist = materialize(summaries.score_histogram(cohort(spark, data_dir), lo=None, hi=None, by=["year", "borough"], grades=False))
+    out = bunching.flat_excess(hist, by=["year", "borough"])
+    return out.select("year", "borough", "observed", "baseline", "expected", "excess", "excess_pct")
+
+
 # --- summaries ------------------------------------------------------------------------------------
 
 
@@ -504,6 +511,23 @@ def trajectory_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.ttest_two_sample(_pairs(spark, data_dir), "change", "prior_grade", "A", ["B", "C"])
 
 
+def score_change_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and interval of the score change at the next initial visit, by borough and prior grade."""
+    p = _pairs(spark, data_dir)
+    ch = F.col("change").cast("double")
+    out = p.groupBy("borough", "prior_grade").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(ch).alias("mean_change"),
+        F.median(ch).alias("median_change"),
+        F.stddev_samp(ch).alias("_sd"),
+    )
+    half = F.when(F.col("n") > 1, 1.96 * F.col("_sd") / F.sqrt(F.col("n")))
+    return out.select(
+        "borough", "prior_grade", "n", "mean_change", "median_change",
+        (F.col("mean_change") - half).alias("ci_low"), (F.col("mean_change") + half).alias("ci_high"),
+    )
+
+
 def prior_score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict an A at the next initial inspection from the previous score."""
     p = _pairs(spark, data_dir)

@@ -114,3 +114,15 @@ def test_odd_tables_run_through_enrichment(spark, odd_dir):
     assert keys.count() == keys.distinct().count()
     reasons = enrich.quarantine_reasons(enrich.load_tables(spark, odd_dir).rows)
     assert set(r.reason for r in reasons.select("reason").distinct().collect()) <= {"bad_date", "old_date", "no_coordinates", "bad_score"}
+
+
+def test_yearly_excess_adds_up_to_borough_totals(spark, sf001):
+    yearly = study.yearly_excess_by_borough(spark, sf001).groupBy("borough").agg(F.sum("observed").alias("o"))
+    total = {r.borough: r.observed for r in study.flat_bump_by_borough(spark, sf001).collect()}
+    assert {r.borough: r.o for r in yearly.collect()} == total
+
+
+def test_score_change_counts_match_pairs(spark, sf001):
+    per = {(r.borough, r.prior_grade): r.n for r in study.score_change_by_borough(spark, sf001).collect()}
+    pairs = study.prior_score_predictions(spark, sf001).count()
+    assert sum(per.values()) == pairs
