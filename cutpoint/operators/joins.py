@@ -72,3 +72,12 @@ def densify(counts: DataFrame, value: str, count: str = "n", lo: int = 1, hi: in
     keys = [*by, value]
     joined = spine.join(counts.select(*keys, count), [spine[k].eqNullSafe(counts[k]) for k in keys], "left")
     return joined.select(*[spine[k].alias(k) for k in keys], F.coalesce(counts[count], F.lit(0)).cast("bigint").alias(count))
+
+
+def join_features(df: DataFrame, features: DataFrame, entity: str) -> DataFrame:
+    """One-to-one left join of two entity-grain tables; both grow with the data, so no hint.
+
+    Spark shuffles both sides on the entity key (or broadcasts one that turns
+    out small); rows of ``df`` without features keep NULLs.
+    """
+    return df.join(features, entity, "left")

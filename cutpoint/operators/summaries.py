@@ -112,10 +112,19 @@ def crosstab_long(df: DataFrame, row: str, col: str, count: str = "n") -> DataFr
     )
 
 
-def group_shares(df: DataFrame, group: str, category: str, scale: float = 100.0) -> DataFrame:
-    """Share of each category among a group's categorised rows, in percent."""
+def group_shares(df: DataFrame, group: str, category: str, scale: float = 100.0, wide: bool = False) -> DataFrame:
+    """Share of each category among a group's categorised rows, in percent.
+
+    With ``wide``, one row per group and one column per category (0 where a
+    category never occurs in the group); the category levels come from the
+    small count table.
+    """
     counts = value_counts(df.where(F.col(category).isNotNull()), [group, category])
-    return counts.withColumn("pct", F.lit(scale) * F.col("n") / F.sum("n").over(Window.partitionBy(group)))
+    long = counts.withColumn("pct", F.lit(scale) * F.col("n") / F.sum("n").over(Window.partitionBy(group)))
+    if not wide:
+        return long
+    levels = sorted(r[0] for r in counts.select(category).distinct().collect())
+    return long.groupBy(group).pivot(category, levels).agg(F.first("pct")).fillna(0.0, subset=levels)
 
 
 def rank_by_median(df: DataFrame, group: str, value: str) -> DataFrame:

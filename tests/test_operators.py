@@ -271,3 +271,19 @@ def test_anova_sums_add_up(spark):
     total = ((y - y.mean()) ** 2).sum()
     assert sum(r["sum_sq"] for r in table.values()) == pytest.approx(total)
     assert [table[s]["df"] for s in ("a", "b", "a:b", "Residuals")] == [2, 1, 2, 54]
+
+
+def test_group_shares_long_and_wide(spark):
+    df = spark.createDataFrame([("b1", "x"), ("b1", "x"), ("b1", "y"), ("b2", "y"), ("b2", None)], "g string, c string")
+    long = {(r.g, r.c): r.pct for r in summaries.group_shares(df, "g", "c").collect()}
+    assert long == {("b1", "x"): pytest.approx(200 / 3), ("b1", "y"): pytest.approx(100 / 3), ("b2", "y"): 100.0}
+    wide = {r.g: (r.x, r.y) for r in summaries.group_shares(df, "g", "c", wide=True).collect()}
+    assert wide["b2"] == (0.0, 100.0)
+
+
+def test_join_features_keeps_rows(spark):
+    from cutpoint.operators.joins import join_features
+
+    a = spark.createDataFrame([(1, "p"), (2, "q")], "id int, v string")
+    b = spark.createDataFrame([(1, 3.0)], "id int, f double")
+    assert sorted((r.id, r.f) for r in join_features(a, b, "id").collect()) == [(1, 3.0), (2, None)]
