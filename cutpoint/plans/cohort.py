@@ -96,7 +96,8 @@ def cohort_plan(
 ) -> DataFrame:
     """Cohort rows as a lazy plan (violation grain, one row per row_id and area)."""
     row_filter = F.col("score").isNotNull() & F.col("borough").isin(*boroughs)
-    enriched = enriched_plan(tables, row_filter=row_filter)
+    # The cohort never reads the outcome text, so it stays out of the de-duplicating shuffle.
+    enriched = enriched_plan(tables, row_filter=row_filter, drop=("action",))
     out = recode_cuisine(enriched, tables.cuisines)
     out = out.where(F.col("hypercategory").isNotNull() & ~F.col("hypercategory").isin(*excluded_groups))
     out = out.withColumns(

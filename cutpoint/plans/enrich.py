@@ -219,10 +219,15 @@ def enrich_rows(rows: DataFrame, tables: InspectionTables, cell_size: float = DE
     attrs = area_attributes(tables.shapes, tables.demographics, tables.economics).select("nta_code", "pop_1e", "mdewrke")
     index = area_index(tables.shapes, cell_size, extra=attrs)
     out = spatial_join(out, index, "longitude", "latitude", cell_size=cell_size, keep=["nta_code", "pop_1e", "mdewrke"])
-    return out.select(*[F.col("nta_code").alias("nta2020") if c == "nta2020" else F.col(c) for c in ENRICHED_COLUMNS])
+    return out.select(*[F.col("nta_code").alias("nta2020") if c == "nta2020" else F.col(c) for c in ENRICHED_COLUMNS if c in out.columns or c == "nta2020"])
 
 
-def enriched_plan(tables: InspectionTables, row_filter: Column | None = None, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def enriched_plan(
+    tables: InspectionTables,
+    row_filter: Column | None = None,
+    cell_size: float = DEFAULT_CELL_SIZE,
+    drop: tuple[str, ...] = (),
+) -> DataFrame:
     """The enriched fact table as a lazy plan.
 
     ``row_filter`` (over typed columns) is applied together with the validity
@@ -232,8 +237,10 @@ def enriched_plan(tables: InspectionTables, row_filter: Column | None = None, ce
     every column, de-duplication is a ``distinct`` over the projected columns,
     which Spark runs as a hash aggregate with a map-side pre-aggregation (a
     ``row_id``-keyed de-duplication would run as a slower sort aggregate).
+    Columns in ``drop`` are removed before that shuffle and are absent from
+    the result.
     """
-    typed = typed_rows(tables.rows)
+    typed = typed_rows(tables.rows).drop(*drop)
     cond = valid_row() if row_filter is None else valid_row() & row_filter
     kept = typed.where(cond).distinct()
     return enrich_rows(kept, tables, cell_size)
