@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutpoint.functions.parse import is_decimal_text, is_mdy_date_text, parse_int, parse_mdy_date, strip_space
+from cutpoint.functions.parse import is_decimal_text, parse_int, parse_mdy_date, strip_space
 from cutpoint.operators.collapse import collapse_code_mapping
 from cutpoint.operators.joins import lookup_join
 from cutpoint.operators.spatial import DEFAULT_CELL_SIZE, polygon_cell_index, spatial_join
@@ -345,8 +345,8 @@ __all__ = [
     "area_index",
     "enrich_rows",
     "enriched_plan",
-    "shared_dir",
     "write_enriched",
+    "ENRICHED_INSPECTIONS_SQL",
     "enrich_inspections",
     "collapse_code_mapping_table",
     "area_edges",
@@ -355,5 +355,4 @@ __all__ = [
     "quarantine_reasons",
     "quarantine_raw_rows",
     "raw_export_roundtrip",
-    "is_mdy_date_text",
 ]

@@ -163,11 +163,12 @@ p AS (
     SELECT CAST(lead(score) OVER w <= 13 AS INTEGER) AS label, -CAST(score AS DOUBLE) AS s, lead(inspection_date) OVER w AS nd
     FROM v WINDOW w AS (PARTITION BY restaurant_id ORDER BY inspection_date)
 ),
-q AS (SELECT label, s FROM p WHERE nd IS NOT NULL),
-pos AS (SELECT s FROM q WHERE label = 1), neg AS (SELECT s FROM q WHERE label = 0),
-t AS (SELECT (SELECT count(*) FROM pos) AS n_pos, (SELECT count(*) FROM neg) AS n_neg,
-             (SELECT sum(CASE WHEN pos.s > neg.s THEN 1.0 WHEN pos.s = neg.s THEN 0.5 ELSE 0 END) FROM pos, neg) AS w)
-SELECT n_pos, n_neg, CASE WHEN n_pos > 0 AND n_neg > 0 THEN w / (n_pos * n_neg) END AS auc FROM t
+c AS (SELECT s, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg FROM p WHERE nd IS NOT NULL GROUP BY s),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM c),
+t AS (SELECT sum(pos) AS n_pos, sum(neg) AS n_neg, sum(pos * (neg_below + neg / 2.0)) AS w FROM r)
+SELECT CAST(coalesce(n_pos, 0) AS BIGINT) AS n_pos, CAST(coalesce(n_neg, 0) AS BIGINT) AS n_neg,
+       CASE WHEN n_pos > 0 AND n_neg > 0 THEN w / (n_pos * n_neg) END AS auc
+FROM t
 """
 
 
