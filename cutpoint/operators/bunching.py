@@ -46,7 +46,7 @@ def flat_excess(hist: DataFrame, value: str = "score", target: tuple[int, int] =
     """
     width = target[1] - target[0] + 1
     out = hist.groupBy(*by).agg(
-        F.sum(F.when(_in(value, *target), F.col("n")).otherwise(0)).cast("bigint").alias("observed"),
+        F.coalesce(F.sum(F.when(_in(value, *target), F.col("n")).otherwise(0)), F.lit(0)).cast("bigint").alias("observed"),
         F.avg(F.when(_in(value, *control), F.col("n").cast("double"))).alias("baseline"),
     )
     out = out.withColumn("expected", F.col("baseline") * width)
@@ -59,7 +59,7 @@ def missing_mass(hist: DataFrame, value: str = "score", reference: tuple[int, in
     out = hist.groupBy(*by).agg(
         F.avg(F.when(_in(value, *reference), F.col("n").cast("double"))).alias("reference_mean"),
         F.count(F.when(_in(value, *zone) & (F.col("n") > 0), F.lit(1))).cast("int").alias("zone_bins"),
-        F.sum(F.when(_in(value, *zone), F.col("n")).otherwise(0)).cast("bigint").alias("actual"),
+        F.coalesce(F.sum(F.when(_in(value, *zone), F.col("n")).otherwise(0)), F.lit(0)).cast("bigint").alias("actual"),
     )
     out = out.withColumn("expected", F.col("reference_mean") * F.col("zone_bins"))
     out = out.withColumn("deficit", F.col("expected") - F.col("actual"))

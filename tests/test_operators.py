@@ -287,3 +287,11 @@ def test_join_features_keeps_rows(spark):
     a = spark.createDataFrame([(1, "p"), (2, "q")], "id int, v string")
     b = spark.createDataFrame([(1, 3.0)], "id int, f double")
     assert sorted((r.id, r.f) for r in join_features(a, b, "id").collect()) == [(1, 3.0), (2, None)]
+
+
+def test_bunching_on_empty_input(spark):
+    hist = summaries.score_histogram(spark.createDataFrame([], "score int, borough string"), hi=None, grades=False)
+    r = bunching.flat_excess(hist).first()
+    assert r.observed == 0 and r.baseline is None and r.excess_pct is None
+    m = bunching.missing_mass(hist).first()
+    assert m.actual == 0 and m.zone_bins == 0 and m.deficit_pct is None
