@@ -10,6 +10,15 @@ standardisation is off.
 The training table is checkpointed to the shared folder first: fitting is
 iterative, and a lost executor should cost a re-read of that table, not a
 re-run of the whole upstream plan.
+
+Logistic fits do not iterate over rows.  The summed log loss of ``k``
+identical rows is ``k`` times the loss of one, so the training rows are
+reduced to one row per distinct (feature vector, label) with its count as
+weight, and MLlib minimises the weighted mean loss -- the same objective,
+since the total weight is the row count.  Factor indicators, area attributes
+and calendar years take few distinct values, so every L-BFGS pass reads a
+table bounded by the levels, not by the data; a vector shared by a third of
+all rows is one partial count before the shuffle.
 """
 
 from __future__ import annotations
@@ -96,14 +105,17 @@ def gradient_boosting(trees: int = 200, depth: int = 4, rate: float = 0.05, seed
     return GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)
 
 
+def predictions(model, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys, label, P(label 1) as ``p_pass`` and the predicted label (1 when p > 0.5) per row."""
+    p = vector_to_array(F.col("probability"))[1]
+    pred = model.transform(rows)
+    return pred.select(*keys, F.col("label").cast("int").alias("label"), p.alias("p_pass"), (p > 0.5).cast("int").alias("predicted"))
+
+
 def fit_predict(assembled: DataFrame, estimator, keys: Sequence[str]):
     """Fit on training rows; return (model, test predictions with p_pass and predicted)."""
-    train = assembled.where(~F.col("is_test"))
-    model = estimator.fit(train)
-    pred = model.transform(assembled.where(F.col("is_test")))
-    p = vector_to_array(F.col("probability"))[1]
-    out = pred.select(*keys, F.col("label").cast("int").alias("label"), p.alias("p_pass"), (p > 0.5).cast("int").alias("predicted"))
-    return model, out
+    model = estimator.fit(assembled.where(~F.col("is_test")))
+    return model, predictions(model, assembled.where(F.col("is_test")), keys)
 
 
 def evaluate(pred: DataFrame) -> DataFrame:
@@ -112,12 +124,27 @@ def evaluate(pred: DataFrame) -> DataFrame:
     return acc.crossJoin(roc_auc(pred, "label", "p_pass").select("auc"))
 
 
+def weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per distinct (features, label) of ``rows``, weighted by its count, with a ``features`` vector."""
+    cells = rows.groupBy(*[F.col(f) for f in features], "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    return assembler.transform(cells).select("label", "weight", "features")
+
+
 def fit_logistic(design: DesignTable, penalty: str = "l2", C: float = 1.0):
-    """Standardise, assemble, fit a penalised logistic regression; return (model, predictions, n_train)."""
-    assembled = assemble(standardized(design))
-    n_train = assembled.where(~F.col("is_test")).count()
-    model, pred = fit_predict(assembled, logistic(penalty, C, n_train), design.keys)
-    return model, pred, n_train
+    """Standardise, fit a penalised logistic regression on weighted cells; return (model, predictions, n_train).
+
+    The standardised rows are checkpointed once; the fit reads their
+    training cells (see the module notes) and predictions are made for every
+    test row.
+    """
+    rows = materialize(standardized(design).table)
+    cells = weighted_cells(rows.where(~F.col("is_test")), design.features)
+    n_train = int(cells.agg(F.sum("weight")).first()[0] or 0)
+    model = logistic(penalty, C, n_train).setWeightCol("weight").fit(cells)
+    assembler = VectorAssembler(inputCols=design.features, outputCol="features", handleInvalid="keep")
+    test = assembler.transform(rows.where(F.col("is_test")))
+    return model, predictions(model, test, design.keys), n_train
 
 
 def coefficient_table(model, features: Sequence[str]) -> list[tuple[str, float]]:

@@ -3,6 +3,12 @@
 All splits are reproducible seeded-hash selections (see
 :mod:`cutpoint.operators.sampling`).  Models are fitted on MLlib after the
 design table is standardised with training statistics and checkpointed.
+
+A model table is read many times: class counts and hash ranks for the
+split, factor levels, training statistics, the checkpointed design.  So it
+is checkpointed to the shared folder as soon as it is built, and again
+once split: every later pass reads those files instead of re-running the
+enrichment, and a lost executor costs a re-read, not a re-run.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from cutpoint.operators.collapse import first_non_null, order_key
 from cutpoint.operators.features import factor_levels, indicator_columns, long_format
 from cutpoint.operators.metrics import majority_baseline
 from cutpoint.plans.cohort import A_CUTOFF, cohort, initial_visits, is_initial
+from cutpoint.sources.shared import materialize
 
 # Years of visits used by the visit models, and the recent window of the model comparison.
 MODEL_YEARS = (2015, 2025)
@@ -32,8 +39,8 @@ def model_visits(spark: SparkSession, data_dir: str, years: tuple[int, int] = MO
     """Initial visits of the given years with area data, their label and 80/20 stratified split."""
     visits = initial_visits(cohort(spark, data_dir))
     visits = visits.where(F.col("year").between(*years) & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull())
-    visits = visits.withColumn("label", F.col("grade_binary"))
-    return sampling.stratified_split(visits, "label", visit_key(), tag="42")
+    visits = materialize(visits.withColumn("label", F.col("grade_binary")))
+    return materialize(sampling.stratified_split(visits, "label", visit_key(), tag="42"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cohort(spark, data_dir).where(
         is_initial() & F.col("violation_category").isNotNull() & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull()
     )
-    return _row_split(rows.withColumn("label", F.col("grade_binary")), "42")
+    return materialize(_row_split(materialize(rows.withColumn("label", F.col("grade_binary"))), "42"))
 
 
 def _violation_design(spark: SparkSession, data_dir: str):
@@ -156,13 +163,13 @@ RECORD_NUMERIC = ("mdewrke", "pop_1e")
 
 def record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort rows with category, inspection type and area data; label, both splits."""
-    rows = cohort(spark, data_dir)
+    rows = materialize(cohort(spark, data_dir))
     model_rows = rows.where(
         F.col("violation_category").isNotNull() & F.col("inspection_type").isNotNull() & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull()
     ).withColumn("label", F.col("grade_binary"))
     strat = _row_split(model_rows, "62").withColumnRenamed("is_test", "is_test_stratified")
     groups = sampling.group_split(rows, "restaurant_id", tag="62").withColumnRenamed("is_test", "is_test_grouped")
-    return strat.join(groups, "restaurant_id", "left")
+    return materialize(strat.join(groups, "restaurant_id", "left"))
 
 
 def record_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +268,8 @@ ENTITY_MODELS = (("l2", 1.0), ("l1", 1.0), ("l1", 0.1))
 
 def entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant pass label from borough, cuisine, counts and area, optionally cited categories."""
-    feats = restaurant_features(spark, data_dir).withColumn("label", F.col("grade_binary"))
-    feats = sampling.stratified_split(feats, "label", F.col("restaurant_id").cast("string"), tag="62")
+    feats = materialize(restaurant_features(spark, data_dir).withColumn("label", F.col("grade_binary")))
+    feats = materialize(sampling.stratified_split(feats, "label", F.col("restaurant_id").cast("string"), tag="62"))
     cats = sorted({c for r in feats.select(F.explode("cited_categories").alias("c")).distinct().collect() for c in [r["c"]]})
     multi_hot = [(f"cited_{c}", F.array_contains("cited_categories", F.lit(c)).cast("int")) for c in cats]
     numeric = ("num_inspections", "num_violations", "mdewrke", "pop_1e")

@@ -51,3 +51,26 @@ def test_lasso_meets_subgradient_conditions(spark):
         else:
             assert abs(gj) <= 1 / C + 1e-2
     assert abs(np.sum(p - y)) < 1e-2
+
+
+def test_weighted_cells_fit_equals_row_fit(spark):
+    # Factor-only features: 400 rows collapse to at most 3 x 2 x 2 weighted cells.
+    rng = np.random.default_rng(3)
+    n = 400
+    grp = rng.choice(["a", "b", "c"], n)
+    band = rng.choice(["lo", "hi"], n)
+    y = (rng.random(n) < np.where(grp == "a", 0.7, 0.4)).astype(int)
+    rows = [(i, str(g), str(b), int(t), bool(i % 4 == 0)) for i, (g, b, t) in enumerate(zip(grp, band, y))]
+    df = spark.createDataFrame(rows, "id long, grp string, band string, y int, is_test boolean")
+    design = classify.encode(df, ["id"], "y", ["grp", "band"], [])
+    model, pred, n_train = classify.fit_logistic(design, "l2", 0.5)
+    cells = classify.weighted_cells(classify.standardized(design).table.where(~F.col("is_test")), design.features)
+    assert cells.count() <= 3 * 2 * 2
+    assert n_train == 300
+    row_model, row_pred = classify.fit_predict(classify.assemble(classify.standardized(design)), classify.logistic("l2", 0.5, n_train), ["id"])
+    assert np.allclose(model.coefficients.toArray(), row_model.coefficients.toArray(), atol=1e-5)
+    assert model.intercept == pytest.approx(row_model.intercept, abs=1e-5)
+    a = {r.id: r.p_pass for r in pred.collect()}
+    b = {r.id: r.p_pass for r in row_pred.collect()}
+    assert a.keys() == b.keys() and len(a) == 100
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-6
