@@ -159,24 +159,29 @@ def excess_from_counterfactual(cf: DataFrame, target: tuple[int, int] = (12, 13)
     return out.withColumn("excess_pct", F.when(F.col("expected") != 0, 100 * F.col("excess") / F.col("expected")))
 
 
-def polynomial_excess(df: DataFrame, value: str = "score", degree: int = 4, exclude: tuple[int, int] = (8, 16), target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45), by: Sequence[str] = ()) -> DataFrame:
-    """Observed, polynomial-expected, excess and percentage at the target, per group."""
-    dense = dense_histogram(df, value, domain[0], domain[1], by)
+def polynomial_excess(df: DataFrame, value: str = "score", degree: int = 4, exclude: tuple[int, int] = (8, 16), target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45), by: Sequence[str] = (), histogram: DataFrame | None = None) -> DataFrame:
+    """Observed, polynomial-expected, excess and percentage at the target, per group.
+
+    ``histogram`` may pass the :func:`dense_histogram` of ``df`` over the
+    domain when it is already built, so the rows are not read again.
+    """
+    dense = histogram if histogram is not None else dense_histogram(df, value, domain[0], domain[1], by)
     w = weight_table(df.sparkSession, [{"degree": degree, "exclude": exclude}], domain, fit).drop("degree")
     return excess_from_counterfactual(counterfactual(dense, w, value, by), target, by)
 
 
-def bootstrap_excess(df: DataFrame, value: str = "score", n_boot: int = 2000, seed: int = 42, degree: int = 4, exclude: tuple[int, int] = (8, 16), target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45), by: str | None = None, partitions: int | None = None) -> DataFrame:
+def bootstrap_excess(df: DataFrame, value: str = "score", n_boot: int = 2000, seed: int = 42, degree: int = 4, exclude: tuple[int, int] = (8, 16), target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45), by: str | None = None, partitions: int | None = None, histogram: DataFrame | None = None) -> DataFrame:
     """One row per bootstrap replicate of the polynomial excess (and per group with ``by``).
 
     Rows scoring inside the domain are resampled with replacement, same
     count, not stratified; within ``by`` groups when given.  Replicates are
     spread over the cluster with ``mapInPandas``; each is seeded by (seed,
     group, replicate), so results do not depend on partitioning.
+    ``histogram`` may pass the :func:`dense_histogram` of ``df`` (by ``by``).
     """
     spark = df.sparkSession
     keys = [by] if by else []
-    hist = dense_histogram(df, value, domain[0], domain[1], keys)
+    hist = histogram if histogram is not None else dense_histogram(df, value, domain[0], domain[1], keys)
     # The histogram is bounded by (groups x domain scores); it is the only thing the driver sees.
     pdf = hist.toPandas()
     scores = list(range(domain[0], domain[1] + 1))

@@ -71,10 +71,29 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_table(design: classify.DesignTable, splits: tuple[str, ...] = ("is_test",)) -> DataFrame:
+    """A design table in long form: keys, label, split flags, then one row per feature.
+
+    Values are as encoded (indicators and raw numeric values, before
+    standardisation), so the table is what the model is trained and tested on.
+    """
+    table = design.table.withColumn("label", F.col("label").cast("int"))
+    return long_format(table, [*design.keys, "label", *splits], design.features)
+
+
+def _visit_design(spark: SparkSession, data_dir: str) -> classify.DesignTable:
+    visits = model_visits(spark, data_dir)
+    return classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
+
+
+def pre_inspection_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table of the pre-inspection model: per visit, label, split and every feature value."""
+    return training_table(_visit_design(spark, data_dir))
+
+
 def pre_inspection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic P(A) per test visit from borough, cuisine group, area and year."""
-    visits = model_visits(spark, data_dir)
-    design = classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
+    design = _visit_design(spark, data_dir)
     _, pred, _ = classify.fit_logistic(design, "l2", 1.0)
     return pred.select("restaurant_id", "inspection_date", "label", "p_pass", "predicted")
 
@@ -137,6 +156,11 @@ def _violation_design(spark: SparkSession, data_dir: str):
     return classify.encode(rows, ["row_id", "nta2020"], "label", ("violation_category", "borough", "hypercategory"), ("mdewrke", "pop_1e"))
 
 
+def violation_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table of the violation model: per violation row, label, split and every feature value."""
+    return training_table(_violation_design(spark, data_dir))
+
+
 def violation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic of the pass label on violation category, place and cuisine: test metrics."""
     design = _violation_design(spark, data_dir)
@@ -172,6 +196,16 @@ def record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(strat.join(groups, "restaurant_id", "left"))
 
 
+def record_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table of the record model: per violation row, label, both split flags and every feature value."""
+    rows = record_rows(spark, data_dir)
+    design = classify.encode(rows, ["row_id", "nta2020", "is_test_grouped"], "label", RECORD_CATEGORICAL, RECORD_NUMERIC, split="is_test_stratified")
+    table = design.table.withColumnRenamed("is_test", "is_test_stratified")
+    keys = ["row_id", "nta2020"]
+    out = classify.DesignTable(table.select(*keys, "label", "is_test_stratified", "is_test_grouped", *design.features), design.features, keys)
+    return training_table(out, ("is_test_stratified", "is_test_grouped"))
+
+
 def record_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level against restaurant-grouped split, ridge against lasso: test metrics."""
     rows = record_rows(spark, data_dir)
@@ -266,16 +300,31 @@ def restaurant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTITY_MODELS = (("l2", 1.0), ("l1", 1.0), ("l1", 0.1))
 
 
-def entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restaurant pass label from borough, cuisine, counts and area, optionally cited categories."""
+ENTITY_CATEGORICAL = ("borough", "hypercategory")
+ENTITY_NUMERIC = ("num_inspections", "num_violations", "mdewrke", "pop_1e")
+
+
+def _entity_rows(spark: SparkSession, data_dir: str):
+    """Split restaurant features and the cited-category indicator columns."""
     feats = materialize(restaurant_features(spark, data_dir).withColumn("label", F.col("grade_binary")))
     feats = materialize(sampling.stratified_split(feats, "label", F.col("restaurant_id").cast("string"), tag="62"))
-    cats = sorted({c for r in feats.select(F.explode("cited_categories").alias("c")).distinct().collect() for c in [r["c"]]})
+    cats = factor_levels(feats.select(F.explode("cited_categories").alias("c")), ["c"])["c"]
     multi_hot = [(f"cited_{c}", F.array_contains("cited_categories", F.lit(c)).cast("int")) for c in cats]
-    numeric = ("num_inspections", "num_violations", "mdewrke", "pop_1e")
+    return feats, multi_hot
+
+
+def entity_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training table of the restaurant model with cited-category indicators: label, split, every feature value."""
+    feats, multi_hot = _entity_rows(spark, data_dir)
+    return training_table(classify.encode(feats, ["restaurant_id"], "label", ENTITY_CATEGORICAL, ENTITY_NUMERIC, extra=multi_hot))
+
+
+def entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant pass label from borough, cuisine, counts and area, optionally cited categories."""
+    feats, multi_hot = _entity_rows(spark, data_dir)
     out = None
     for variant, extra in (("base", []), ("multi_hot", multi_hot)):
-        design = classify.encode(feats, ["restaurant_id"], "label", ("borough", "hypercategory"), numeric, extra=extra)
+        design = classify.encode(feats, ["restaurant_id"], "label", ENTITY_CATEGORICAL, ENTITY_NUMERIC, extra=extra)
         for penalty, c in ENTITY_MODELS:
             _, pred, _ = classify.fit_logistic(design, penalty, c)
             ev = classify.evaluate(pred).select(
@@ -292,18 +341,23 @@ __all__ = [
     "group_split",
     "one_hot_design",
     "standardized_features",
+    "training_table",
+    "pre_inspection_model_features",
     "pre_inspection_model",
     "model_comparison",
     "forest_feature_importances",
     "violation_rows",
+    "violation_model_features",
     "violation_model",
     "violation_coefficients",
     "record_rows",
+    "record_model_features",
     "record_model",
     "feature_ablation",
     "restaurant_table",
     "restaurant_profile",
     "restaurant_violation_indicators",
     "restaurant_features",
+    "entity_model_features",
     "entity_model",
 ]

@@ -216,11 +216,16 @@ def bootstrap_excess_replicates(spark: SparkSession, data_dir: str) -> DataFrame
 def bootstrap_excess_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polynomial excess percentage with its 95% bootstrap percentile interval."""
     rows = cohort(spark, data_dir)
-    point = bunching.polynomial_excess(rows).select("excess_pct")
-    reps = bunching.bootstrap_excess(rows)
-    ci = bunching.percentile_interval(reps.where(F.col("excess_pct").isNotNull()), "excess_pct")
-    n = reps.agg(F.count(F.lit(1)).cast("int").alias("n_boot"))
-    return point.crossJoin(ci.drop("n_boot")).crossJoin(n).select("excess_pct", "ci_low", "ci_high", "n_boot")
+    # One pass over the rows: the point estimate and the replicates share the histogram.
+    hist = summaries.dense_histogram(rows, "score", 1, 50)
+    point = bunching.polynomial_excess(rows, histogram=hist).select("excess_pct")
+    reps = bunching.bootstrap_excess(rows, histogram=hist)
+    # percentile skips replicates without an estimate; n_boot counts them all.
+    ci = reps.agg(
+        F.percentile("excess_pct", F.array(F.lit(0.025), F.lit(0.975))).alias("_p"),
+        F.count(F.lit(1)).cast("int").alias("n_boot"),
+    )
+    return point.crossJoin(ci).select("excess_pct", F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
 
 
 def excess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
