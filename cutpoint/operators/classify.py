@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutpoint.operators.features import factor_levels, fit_scaling, indicator_columns
+from cutpoint.operators.joins import with_constants
 from cutpoint.operators.metrics import roc_auc
 from cutpoint.sources.shared import materialize
 
@@ -121,7 +122,7 @@ def fit_predict(assembled: DataFrame, estimator, keys: Sequence[str]):
 def evaluate(pred: DataFrame) -> DataFrame:
     """n_test, accuracy and AUC (ties count half) of test predictions."""
     acc = pred.agg(F.count(F.lit(1)).alias("n_test"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
-    return acc.crossJoin(roc_auc(pred, "label", "p_pass").select("auc"))
+    return with_constants(acc, roc_auc(pred, "label", "p_pass").select("auc"))
 
 
 def weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:

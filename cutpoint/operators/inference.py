@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutpoint.functions.distributions import chi2_upper_tail, t_two_sided_p
+from cutpoint.operators.joins import with_constants
 from cutpoint.operators.ranking import running_totals
 from cutpoint.operators.summaries import crosstab_long, value_counts
 from cutpoint.sources.shared import materialize
@@ -36,7 +37,7 @@ def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
         F.count_distinct(row).alias("_r"),
         F.count_distinct(col).alias("_c"),
     )
-    j = cells.crossJoin(stats)
+    j = with_constants(cells, stats)
     dof = (F.col("_r") - 1) * (F.col("_c") - 1)
     e = F.col("_rt") * F.col("_ct") / F.col("n")
     diff = F.abs(F.col("n_cell") - e)
@@ -64,7 +65,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
         F.count(F.lit(1)).alias("_nv"),
     )
     g = rank_sums.agg(F.sum(F.pow(F.col("_r"), 2) / F.col("_ng")).alias("_s"), F.count(F.lit(1)).alias("_k"))
-    j = tot.crossJoin(g)
+    j = with_constants(tot, g)
     n = F.col("_N")
     h = (12.0 / (n * (n + 1)) * F.col("_s") - 3 * (n + 1)) / (1 - F.col("_ties") / (F.pow(n, 3) - n))
     ok = (F.col("_k") >= 2) & (F.col("_nv") >= 2)
@@ -92,7 +93,7 @@ def ttest_two_sample(df: DataFrame, value: str, group: str, base: str, levels: S
     m = moments(df.where(F.col(group).isin(base, *levels)), value, [group])
     b = m.where(F.col(group) == base).select(F.col("n").alias("n0"), F.col("mean").alias("m0"), F.col("var").alias("v0"))
     o = m.where(F.col(group).isin(*levels)).select(F.col(group).alias("prior_grade"), "n", "mean", "var")
-    j = o.crossJoin(b)
+    j = with_constants(o, b)
     ok = (F.col("n") >= 2) & (F.col("n0") >= 2) & (F.col("var") > 0) & (F.col("v0") > 0)
     dfp = F.col("n") + F.col("n0") - 2
     sp2 = ((F.col("n") - 1) * F.col("var") + (F.col("n0") - 1) * F.col("v0")) / dfp

@@ -60,6 +60,19 @@ def attach_attributes(
     return out
 
 
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    The row is read as a scalar subquery: Spark computes it once and inlines
+    it as a value, so no join is planned.  A table with more than one row is
+    an error; an empty one gives NULLs.
+    """
+    names = list(one_row.columns)
+    packed = one_row.select(F.struct(*[one_row[c] for c in names]).alias("__row")).scalar()
+    out = df.withColumn("__row", packed)
+    return out.select(*[out[c] for c in df.columns], *[F.col("__row").getField(c).alias(c) for c in names])
+
+
 def densify(counts: DataFrame, value: str, count: str = "n", lo: int = 1, hi: int = 50, by: Sequence[str] = ()) -> DataFrame:
     """Add zero-count rows for the integers lo..hi absent from a count table.
 

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutpoint.operators.joins import with_constants
+
 
 DEFAULT_BUCKETS = 256
 
@@ -33,7 +35,7 @@ def quantile_bucket(df: DataFrame, col: str, n_buckets: int = DEFAULT_BUCKETS) -
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, 10000).alias("_bounds"))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(
+    return with_constants(df, bounds).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col(col).cast("double")))
     ).drop("_bounds")
 

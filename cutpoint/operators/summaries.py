@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutpoint.functions.grades import grade_band
-from cutpoint.operators.joins import densify
+from cutpoint.operators.joins import densify, with_constants
 from cutpoint.sources.shared import materialize
 
 
@@ -104,8 +104,9 @@ def crosstab_long(df: DataFrame, row: str, col: str, count: str = "n") -> DataFr
     """
     cells = materialize(value_counts(df, [row, col], "_n").select(F.col(row).alias("_r"), F.col(col).alias("_c"), "_n"))
     rows = cells.select(F.col("_r").alias("_row")).distinct()
-    cols = cells.select(F.col("_c").alias("_col")).distinct()
-    spine = rows.crossJoin(cols)
+    # Column levels as one small array (wrapped in structs so a NULL level is kept), exploded per row level.
+    cols = cells.agg(F.array_distinct(F.collect_list(F.struct(F.col("_c").alias("_col")))).alias("_cols"))
+    spine = with_constants(rows, cols).select("_row", F.explode("_cols").alias("_cs")).select("_row", "_cs._col")
     joined = spine.join(cells, F.col("_row").eqNullSafe(F.col("_r")) & F.col("_col").eqNullSafe(F.col("_c")), "left")
     return joined.select(
         F.col("_row").alias(row), F.col("_col").alias(col), F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(count)
@@ -147,7 +148,7 @@ def binned_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     counts = materialize(value_counts(df.where(F.col(value).isNotNull()), [value]))
     bounds = counts.agg(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    binned = counts.crossJoin(bounds).select(
+    binned = with_constants(counts, bounds).select(
         F.when(F.col("hi") == F.col("lo"), F.lit(1))
         .otherwise(F.least(F.floor((F.col(value) - F.col("lo")) / w) + 1, F.lit(bins)))
         .cast("int")
@@ -224,12 +225,12 @@ def density_curve(df: DataFrame, value: str, by: Sequence[str], points: int = 10
     grid = stats.select(
         *by, "_n", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k"), "_min", "_max"
     ).withColumn("x", F.col("_min") + (F.col("k") - 1) * (F.col("_max") - F.col("_min")) / F.lit(points - 1))
-    j = grid.join(counts, list(by), "inner") if by else grid.crossJoin(counts)
-    kern = F.col("n") * F.exp(-F.pow((F.col("x") - F.col("_x")) / F.col("_h"), 2) / 2)
-    out = j.groupBy(*by, "k", "x").agg(
-        (F.sum(kern) / (F.first("_n") * F.first("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")
-    )
-    return out.select(*by, F.col("k").cast("int").alias("k"), "x", "density")
+    # A group's distinct values with their counts form one small array; each grid point sums its kernel over it.
+    support = counts.groupBy(*by).agg(F.collect_list(F.struct("_x", "n")).alias("_pts"))
+    j = grid.join(support, list(by), "inner") if by else with_constants(grid, support)
+    total = F.aggregate("_pts", F.lit(0.0), lambda acc, p: acc + p["n"] * F.exp(-F.pow((F.col("x") - p["_x"]) / F.col("_h"), 2) / 2))
+    density = total / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
+    return j.select(*by, F.col("k").cast("int").alias("k"), "x", density.alias("density"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:

@@ -16,6 +16,7 @@ from cutpoint.functions.grades import grade_band
 from cutpoint.functions.hashing import hash52
 from cutpoint.operators import bunching, inference, linear, sampling, summaries
 from cutpoint.operators.collapse import first_non_null, order_key
+from cutpoint.operators.joins import with_constants
 from cutpoint.operators.metrics import accuracy, confusion_counts as confusion, majority_baseline as majority
 from cutpoint.operators.metrics import roc_auc as auc, roc_points as roc
 from cutpoint.operators.ranking import running_totals
@@ -225,7 +226,7 @@ def bootstrap_excess_interval(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile("excess_pct", F.array(F.lit(0.025), F.lit(0.975))).alias("_p"),
         F.count(F.lit(1)).cast("int").alias("n_boot"),
     )
-    return point.crossJoin(ci).select("excess_pct", F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
+    return with_constants(point, ci).select("excess_pct", F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
 
 
 def excess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,12 +444,15 @@ def boundary_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cohort(spark, data_dir)
     rates = _entity_boundary_rates(rows)
     marginal = rows.agg(F.avg(F.col("score").isin(*range(TARGET[0], TARGET[1] + 1)).cast("double")).alias("marginal_rate"))
-    s = rates.agg(
-        F.count(F.lit(1)).alias("n_restaurants"),
-        F.avg("pct_at_boundary").alias("mean_pct_at_boundary"),
-        F.avg(F.col("ever_at_boundary").cast("double")).alias("share_ever_at_boundary"),
-        F.stddev_samp("pct_at_boundary").alias("_sd"),
-    ).crossJoin(marginal)
+    s = with_constants(
+        rates.agg(
+            F.count(F.lit(1)).alias("n_restaurants"),
+            F.avg("pct_at_boundary").alias("mean_pct_at_boundary"),
+            F.avg(F.col("ever_at_boundary").cast("double")).alias("share_ever_at_boundary"),
+            F.stddev_samp("pct_at_boundary").alias("_sd"),
+        ),
+        marginal,
+    )
     t, dof = inference.ttest_one_sample_stats(F.col("n_restaurants"), F.col("mean_pct_at_boundary"), F.col("_sd"), F.col("marginal_rate"))
     out = s.select("n_restaurants", "mean_pct_at_boundary", "share_ever_at_boundary", "marginal_rate", t.alias("t"), dof.cast("bigint").alias("df"))
     return out.withColumn("p_value", F.when(F.col("t").isNotNull(), t_two_sided_p("t", "df")))
@@ -619,7 +623,7 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     res = residual_diagnostics(spark, data_dir).withColumn("_one", F.lit(1))
     ranked = running_totals(res, [F.col("residual"), F.col("row_id"), F.col("nta2020").asc_nulls_first()], ["_one"], order_col="residual")
     n = res.agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    r = ranked.select(F.col("below__one") + 1, "residual").toDF("i", "sample").crossJoin(n)
+    r = with_constants(ranked.select(F.col("below__one") + 1, "residual").toDF("i", "sample"), n)
     m = (
         F.when(F.col("i") == 1, 1 - F.pow(F.lit(0.5), 1 / F.col("_n")))
         .when(F.col("i") == F.col("_n"), F.pow(F.lit(0.5), 1 / F.col("_n")))
@@ -627,5 +631,5 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pts = r.select(F.col("i").cast("int"), normal_quantile(m).alias("theoretical"), "sample")
     line = pts.agg(F.regr_slope("sample", "theoretical").alias("_b"), F.regr_intercept("sample", "theoretical").alias("_a"))
-    return pts.crossJoin(line).select("i", "theoretical", "sample", (F.col("_a") + F.col("_b") * F.col("theoretical")).alias("line_value"))
+    return with_constants(pts, line).select("i", "theoretical", "sample", (F.col("_a") + F.col("_b") * F.col("theoretical")).alias("line_value"))
 
