@@ -20,7 +20,17 @@ from cutpoint.operators.joins import with_constants
 from cutpoint.operators.metrics import accuracy, confusion_counts as confusion, majority_baseline as majority
 from cutpoint.operators.metrics import roc_auc as auc, roc_points as roc
 from cutpoint.operators.ranking import running_totals
-from cutpoint.plans.cohort import CLEAN_COHORT_SQL, COHORT_BOROUGHS, INITIAL_VISITS_SQL, cohort, cohort_plan, initial_visits, is_initial
+from cutpoint.plans.cohort import (
+    A_CUTOFF,
+    CLEAN_COHORT_SQL,
+    COHORT_BOROUGHS,
+    INITIAL_VISITS_SQL,
+    cohort,
+    cohort_plan,
+    collapse_visits,
+    initial_visits,
+    is_initial,
+)
 from cutpoint.plans.enrich import load_tables
 from cutpoint.sources.shared import materialize
 
@@ -158,6 +168,33 @@ SELECT restaurant_id, inspection_date, prior_score,
 FROM p WHERE next_date IS NOT NULL
 """
 
+# Re-inspection lags in DuckDB SQL: visits of every type collapsed in (row_id, area) order, then look-aheads.
+REINSPECTION_LAG_SQL = f"""
+WITH c AS ({CLEAN_COHORT_SQL}),
+v AS (
+    SELECT restaurant_id, inspection_date,
+           arg_min(score, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE score IS NOT NULL) AS score,
+           arg_min(borough, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE borough IS NOT NULL) AS borough,
+           arg_min(inspection_type, (row_id, nta2020 IS NULL, nta2020)) FILTER (WHERE inspection_type IS NOT NULL) AS inspection_type
+    FROM c GROUP BY restaurant_id, inspection_date
+),
+a AS (
+    SELECT *, coalesce(inspection_type LIKE '%Initial%', false) AS initial,
+           min(CASE WHEN inspection_type LIKE '%Initial%' THEN inspection_date END) OVER w AS next_initial,
+           min(CASE WHEN inspection_type LIKE '%Re-inspection%' THEN inspection_date END) OVER w AS next_re
+    FROM v WINDOW w AS (PARTITION BY restaurant_id ORDER BY inspection_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+d AS (
+    SELECT borough, CASE WHEN score <= 27 THEN 'B' ELSE 'C' END AS grade,
+           CASE WHEN next_re IS NOT NULL AND (next_initial IS NULL OR next_re < next_initial)
+                THEN CAST(date_diff('day', inspection_date, next_re) AS DOUBLE) END AS lag
+    FROM a WHERE initial AND score >= 14
+)
+SELECT borough, grade, count(*) AS n_visits, count(lag) AS n_reinspected, count(lag) / count(*) AS share_reinspected,
+       avg(lag) AS mean_lag_days, quantile_cont(lag, 0.5) AS median_lag_days, min(lag) AS min_lag_days, max(lag) AS max_lag_days
+FROM d GROUP BY borough, grade
+"""
+
 ROC_AUC_SQL = f"""
 WITH v AS ({INITIAL_VISITS_SQL}),
 p AS (
@@ -521,6 +558,70 @@ def trajectory_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.ttest_two_sample(_pairs(spark, data_dir), "change", "prior_grade", "A", ["B", "C"])
 
 
+def follow_up_lags(visits: DataFrame, min_score: int = A_CUTOFF + 1, word: str = "Re-inspection") -> DataFrame:
+    """Initial visits scoring ``min_score`` or more with the days until their re-inspection.
+
+    The re-inspection is the restaurant's first later visit whose type
+    contains ``word``, if it comes before the restaurant's next initial
+    visit; otherwise ``lag_days`` is NULL.  Both look-aheads share one window
+    partitioned by restaurant, which holds at most one row per calendar day.
+    """
+    w = Window.partitionBy("restaurant_id").orderBy("inspection_date").rowsBetween(1, Window.unboundedFollowing)
+    is_re = F.coalesce(F.col("inspection_type").contains(word), F.lit(False))
+    ahead = visits.select(
+        "restaurant_id",
+        "inspection_date",
+        "borough",
+        "score",
+        is_initial().alias("_initial"),
+        F.min(F.when(is_initial(), F.col("inspection_date"))).over(w).alias("_next_initial"),
+        F.min(F.when(is_re, F.col("inspection_date"))).over(w).alias("_next_re"),
+    )
+    due = ahead.where(F.col("_initial") & (F.col("score") >= min_score))
+    followed = F.col("_next_re").isNotNull() & (F.col("_next_initial").isNull() | (F.col("_next_re") < F.col("_next_initial")))
+    return due.select(
+        "restaurant_id",
+        "inspection_date",
+        "borough",
+        "score",
+        grade_band("score").alias("grade"),
+        F.when(followed, F.col("_next_re")).alias("reinspection_date"),
+        F.when(followed, F.datediff(F.col("_next_re"), F.col("inspection_date"))).alias("lag_days"),
+    )
+
+
+def reinspection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from an initial visit scoring 14 or more to its re-inspection, by borough and grade band.
+
+    Visits are collapsed from all cohort rows (initial and re-inspection);
+    lags are counted per (borough, grade, lag) first, so the exact median
+    and the mean come from that small table.
+    """
+    visits = collapse_visits(cohort(spark, data_dir), cols=("score", "borough", "inspection_type"))
+    lags = follow_up_lags(visits)
+    counts = lags.groupBy("borough", "grade", "lag_days").agg(F.count(F.lit(1)).alias("n"))
+    lag = F.col("lag_days").cast("double")
+    out = counts.groupBy("borough", "grade").agg(
+        F.sum("n").cast("bigint").alias("n_visits"),
+        F.coalesce(F.sum(F.when(lag.isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_reinspected"),
+        F.sum(lag * F.col("n")).alias("_s"),
+        F.percentile(lag, F.lit(0.5), F.col("n")).alias("median_lag_days"),
+        F.min(lag).alias("min_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    return out.select(
+        "borough",
+        "grade",
+        "n_visits",
+        "n_reinspected",
+        (F.col("n_reinspected") / F.col("n_visits")).alias("share_reinspected"),
+        F.when(F.col("n_reinspected") > 0, F.col("_s") / F.col("n_reinspected")).alias("mean_lag_days"),
+        "median_lag_days",
+        "min_lag_days",
+        "max_lag_days",
+    )
+
+
 def score_change_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and interval of the score change at the next initial visit, by borough and prior grade."""
     p = _pairs(spark, data_dir)

@@ -66,6 +66,7 @@ def test_cohort(spark, sf01, con):
         (study.sample_rows, study.SAMPLE_ROWS_SQL),
         (study.consecutive_visit_pairs, study.CONSECUTIVE_VISIT_PAIRS_SQL),
         (study.roc_auc, study.ROC_AUC_SQL),
+        (study.reinspection_lag, study.REINSPECTION_LAG_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

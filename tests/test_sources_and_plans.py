@@ -126,3 +126,59 @@ def test_score_change_counts_match_pairs(spark, sf001):
     per = {(r.borough, r.prior_grade): r.n for r in study.score_change_by_borough(spark, sf001).collect()}
     pairs = study.prior_score_predictions(spark, sf001).count()
     assert sum(per.values()) == pairs
+
+
+def test_follow_up_lags_on_hand_built_visits(spark):
+    rows = [
+        # restaurant 1: B at initial, re-inspected 30 days later, then a new initial visit.
+        (1, "2023-01-10", "Bronx", 20, "Cycle Inspection / Initial Inspection"),
+        (1, "2023-02-09", "Bronx", 10, "Cycle Inspection / Re-inspection"),
+        (1, "2023-08-01", "Bronx", 30, "Cycle Inspection / Initial Inspection"),
+        # restaurant 2: C at initial, next initial comes before any re-inspection.
+        (2, "2023-01-01", "Queens", 40, "Cycle Inspection / Initial Inspection"),
+        (2, "2023-03-01", "Queens", 12, "Cycle Inspection / Initial Inspection"),
+        (2, "2023-04-01", "Queens", 12, "Cycle Inspection / Re-inspection"),
+        # restaurant 3: A at initial (not due), NULL type visit ignored.
+        (3, "2023-01-01", "Bronx", 9, "Cycle Inspection / Initial Inspection"),
+        (3, "2023-01-20", "Bronx", 9, None),
+    ]
+    visits = spark.createDataFrame(rows, "restaurant_id long, d string, borough string, score int, inspection_type string").select(
+        "restaurant_id", F.to_date("d").alias("inspection_date"), "borough", "score", "inspection_type"
+    )
+    got = {(r.restaurant_id, str(r.inspection_date)): (r.grade, r.lag_days) for r in study.follow_up_lags(visits).collect()}
+    assert got == {(1, "2023-01-10"): ("B", 30), (1, "2023-08-01"): ("C", None), (2, "2023-01-01"): ("C", None)}
+
+
+def test_reinspection_lag_matches_brute_force(spark, sf001):
+    visits = cohort.collapse_visits(cohort.cohort(spark, sf001), cols=("score", "borough", "inspection_type")).collect()
+    by_r: dict = {}
+    for v in visits:
+        by_r.setdefault(v.restaurant_id, []).append(v)
+    expected: dict = {}
+    for vs in by_r.values():
+        vs.sort(key=lambda v: v.inspection_date)
+        for i, v in enumerate(vs):
+            initial = v.inspection_type is not None and "Initial" in v.inspection_type
+            if not initial or v.score is None or v.score < 14:
+                continue
+            lag = None
+            for u in vs[i + 1:]:
+                t = u.inspection_type or ""
+                if "Initial" in t:
+                    break
+                if "Re-inspection" in t:
+                    lag = (u.inspection_date - v.inspection_date).days
+                    break
+            key = (v.borough, "B" if v.score <= 27 else "C")
+            expected.setdefault(key, []).append(lag)
+    got = {(r.borough, r.grade): r for r in study.reinspection_lag(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    for key, lags in expected.items():
+        r = got[key]
+        done = sorted(x for x in lags if x is not None)
+        assert r.n_visits == len(lags) and r.n_reinspected == len(done)
+        if done:
+            assert r.mean_lag_days == pytest.approx(sum(done) / len(done))
+            mid = (len(done) - 1) / 2
+            assert r.median_lag_days == pytest.approx((done[int(mid)] + done[int(mid + 0.5)]) / 2)
+            assert (r.min_lag_days, r.max_lag_days) == (done[0], done[-1])
