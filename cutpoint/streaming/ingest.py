@@ -93,8 +93,10 @@ def read_enriched(spark: SparkSession, sink_dir: str) -> DataFrame:
 def visit_state(raw: DataFrame) -> DataFrame:
     """Per (restaurant, date) state: first score and borough in row_id order, rows, latest arrival.
 
-    ``n_rows`` counts distinct row_ids through a per-visit set of ids (bounded
-    by the violations of one visit), so copies never count twice.
+    Copies of a row are dropped first by streaming de-duplication on row_id,
+    whose state is spread over the cluster by row_id; the per-visit state is
+    then a few values of fixed size, however many rows a visit has, and
+    ``n_rows`` is a plain count.
     """
     rows = raw.select(
         F.col("row_id"),
@@ -104,10 +106,10 @@ def visit_state(raw: DataFrame) -> DataFrame:
         F.col("boro"),
         F.col("extracted_at"),
     ).where(F.col("inspection_date") > F.lit("1990-01-01").cast("date"))
-    return rows.groupBy("restaurant_id", "inspection_date").agg(
+    return rows.dropDuplicates(["row_id"]).groupBy("restaurant_id", "inspection_date").agg(
         F.min_by("score", F.when(F.col("score").isNotNull(), F.col("row_id"))).alias("score"),
         F.min_by("boro", F.when(F.col("boro").isNotNull(), F.col("row_id"))).alias("boro"),
-        F.size(F.collect_set("row_id")).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
 
