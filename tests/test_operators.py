@@ -295,3 +295,19 @@ def test_bunching_on_empty_input(spark):
     assert r.observed == 0 and r.baseline is None and r.excess_pct is None
     m = bunching.missing_mass(hist).first()
     assert m.actual == 0 and m.zone_bins == 0 and m.deficit_pct is None
+
+
+def test_with_constants_attaches_one_row_without_a_join(spark):
+    from cutpoint.operators.joins import with_constants
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "x int")
+    stats = df.agg(F.sum("x").alias("s"), F.count(F.lit(1)).alias("n"))
+    out = with_constants(df, stats)
+    assert out.columns == ["x", "s", "n"]
+    assert sorted(out.collect(), key=lambda r: (r.x is None, r.x)) == [(1, 3, 3), (2, 3, 3), (None, 3, 3)]
+    assert "CartesianProduct" not in out._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in out._jdf.queryExecution().executedPlan().toString()
+    empty = with_constants(df, stats.where(F.lit(False)))
+    assert [(r.s, r.n) for r in empty.collect()] == [(None, None)] * 3
+    with pytest.raises(Exception):
+        with_constants(df, df.select(F.col("x").alias("y"))).collect()
