@@ -93,7 +93,8 @@ def ttest_two_sample(df: DataFrame, value: str, group: str, base: str, levels: S
     m = moments(df.where(F.col(group).isin(base, *levels)), value, [group])
     b = m.where(F.col(group) == base).select(F.col("n").alias("n0"), F.col("mean").alias("m0"), F.col("var").alias("v0"))
     o = m.where(F.col(group).isin(*levels)).select(F.col(group).alias("prior_grade"), "n", "mean", "var")
-    j = with_constants(o, b)
+    # Levels are compared only when the base group is present.
+    j = with_constants(o, b).where(F.col("n0").isNotNull())
     ok = (F.col("n") >= 2) & (F.col("n0") >= 2) & (F.col("var") > 0) & (F.col("v0") > 0)
     dfp = F.col("n") + F.col("n0") - 2
     sp2 = ((F.col("n") - 1) * F.col("var") + (F.col("n0") - 1) * F.col("v0")) / dfp

@@ -114,6 +114,14 @@ def test_two_sample_t(spark):
     assert out["welch"].t == pytest.approx(t_welch)
 
 
+def test_two_sample_t_needs_the_base_group(spark):
+    data = [("B", 1.0), ("B", 2.0), ("C", 3.0), ("C", 5.0)]
+    assert inference.ttest_two_sample(spark.createDataFrame(data, "g string, v double"), "v", "g", "A", ["B", "C"]).count() == 0
+    one_a = data + [("A", 1.0)]
+    out = inference.ttest_two_sample(spark.createDataFrame(one_a, "g string, v double"), "v", "g", "A", ["B", "C"]).collect()
+    assert len(out) == 4 and all(r.t is None for r in out)
+
+
 def test_one_sample_t_example(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 5)], "v double")
     s = df.agg(F.count("v").alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("sd"))
