@@ -20,10 +20,17 @@ folder, one micro-batch per file or more):
   (partition pruning on month), so late rows update their month.
 
 Readers take the latest version of every key from those change logs.
+:func:`compact_visits` (run by the stream every ``compact_every`` batches,
+or on its own) writes a snapshot holding the latest version of every visit
+up to a batch and records it in a small index only once it is complete;
+readers and the month recomputation then read the newest snapshot plus the
+batches after it, so the rows they read stop growing with the number of
+micro-batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +65,9 @@ RAW_SCHEMA = StructType(
 BOUNDARY_SCORES = (12, 13)
 A_CUTOFF = 13
 
+# Columns of one visit version in the change log and in snapshots.
+VISIT_COLUMNS = ("restaurant_id", "inspection_date", "score", "boro", "n_rows", "last_extracted_at")
+
 
 def read_export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The raw export as a stream of the Parquet files arriving in ``landing_dir``."""
@@ -114,15 +124,81 @@ def visit_state(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_visits(visit_log: DataFrame) -> DataFrame:
-    """Latest version of each visit in a change log (highest batch id wins)."""
+def latest_versions(visit_log: DataFrame) -> DataFrame:
+    """Latest version of each visit (highest batch id wins), keeping its batch id and month."""
+    payload = F.struct(*VISIT_COLUMNS[2:], "batch_id", "month")
     return (
         visit_log.groupBy("restaurant_id", "inspection_date")
-        .agg(F.max_by(F.struct("score", "boro", "n_rows", "last_extracted_at"), F.col("batch_id")).alias("v"))
+        .agg(F.max_by(payload, F.col("batch_id")).alias("v"))
         .select("restaurant_id", "inspection_date", "v.*")
     )
 
 
+def latest_visits(visit_log: DataFrame) -> DataFrame:
+    """Latest version of each visit in a change log (highest batch id wins)."""
+    return latest_versions(visit_log).select(*VISIT_COLUMNS)
+
+
+def _log_rows(df: DataFrame) -> DataFrame:
+    return df.select(*VISIT_COLUMNS, F.col("batch_id").cast("long"), "month")
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """Batch id up to which the newest complete snapshot reaches (below ``before`` when given)."""
+    try:
+        index = spark.read.parquet(f"{table_dir}/visit_snapshot_index")
+    except AnalysisException:
+        return None
+    if before is not None:
+        index = index.where(F.col("through_batch") < before)
+    # One row: the index holds a row per finished compaction.
+    through = index.agg(F.max("through_batch")).first()[0]
+    return None if through is None else int(through)
+
+
+def visit_log(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """Every visit version still needed: the newest complete snapshot and the batches after it.
+
+    ``before`` ignores snapshots reaching ``before`` or later, which a
+    compaction replayed after a restart needs so it never reads the folder it
+    rewrites.
+    """
+    log = _log_rows(spark.read.parquet(f"{table_dir}/visits"))
+    through = latest_snapshot(spark, table_dir, before)
+    if through is None:
+        return log
+    snapshot = _log_rows(spark.read.parquet(f"{table_dir}/visit_snapshots/through_batch={through}"))
+    return snapshot.unionByName(log.where(F.col("batch_id") > through))
+
+
+def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | None = None) -> int | None:
+    """Write the latest version of every visit up to ``through_batch`` as a snapshot.
+
+    Defaults to the newest batch in the change log.  The snapshot is built
+    from the previous snapshot and the batches after it, written partitioned
+    by month, and only then recorded in the index, so a reader never sees a
+    half-written snapshot.  Running it again for the same batch rewrites the
+    same rows.  Returns the batch id covered, or None for an empty log.
+    """
+    if through_batch is None:
+        try:
+            log = spark.read.parquet(f"{table_dir}/visits")
+        except AnalysisException:
+            return None
+        newest = log.agg(F.max("batch_id")).first()[0]
+        if newest is None:
+            return None
+        through_batch = int(newest)
+    rows = visit_log(spark, table_dir, before=through_batch).where(F.col("batch_id") <= through_batch)
+    latest_versions(rows).write.mode("overwrite").partitionBy("month").parquet(
+        f"{table_dir}/visit_snapshots/through_batch={through_batch}"
+    )
+    spark.createDataFrame([(through_batch,)], "through_batch long").write.mode("append").parquet(
+        f"{table_dir}/visit_snapshot_index"
+    )
+    return through_batch
+
+
 def month_counts(visits: DataFrame) -> DataFrame:
     """Visits with a score per (month, borough): count, A grades, boundary scores."""
     scored = visits.where(F.col("score").isNotNull())
@@ -133,7 +209,9 @@ def month_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-def _visit_batch_writer(visits_dir: str, months_dir: str):
+def _visit_batch_writer(table_dir: str, compact_every: int | None):
+    visits_dir, months_dir = f"{table_dir}/visits", f"{table_dir}/months"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.withColumn("month", F.trunc("inspection_date", "month"))
@@ -141,11 +219,12 @@ def _visit_batch_writer(visits_dir: str, months_dir: str):
         changed.write.mode("overwrite").partitionBy("month").parquet(batch_dir)
         # Read the batch back rather than recomputing the stateful micro-batch.
         touched = [r["month"] for r in spark.read.parquet(batch_dir).select("month").distinct().collect()]
-        if not touched:
-            return
-        log = spark.read.parquet(visits_dir).where(F.col("month").isin(touched))
-        counts = month_counts(latest_visits(log))
-        counts.write.mode("overwrite").parquet(f"{months_dir}/batch_id={batch_id}")
+        if touched:
+            log = visit_log(spark, table_dir).where(F.col("month").isin(touched))
+            counts = month_counts(latest_visits(log))
+            counts.write.mode("overwrite").parquet(f"{months_dir}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_visits(spark, table_dir, batch_id)
 
     return write
 
@@ -156,21 +235,26 @@ def start_visit_upserts(
     table_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start the visit upsert stream writing change logs under ``table_dir``."""
+    """Start the visit upsert stream writing change logs under ``table_dir``.
+
+    With ``compact_every`` set, every that many micro-batches the stream also
+    writes a snapshot of the visit table (:func:`compact_visits`).
+    """
     raw = read_export_stream(spark, landing_dir, files_per_batch)
     return (
         visit_state(raw)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_visit_batch_writer(f"{table_dir}/visits", f"{table_dir}/months"))
+        .foreachBatch(_visit_batch_writer(table_dir, compact_every))
         .start()
     )
 
 
 def read_visits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current visit table: one row per visit, latest state."""
-    return latest_visits(spark.read.parquet(f"{table_dir}/visits"))
+    return latest_visits(visit_log(spark, table_dir))
 
 
 def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:

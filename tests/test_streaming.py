@@ -67,3 +67,30 @@ def test_visit_upserts_count_rows_once_and_update_months(spark):
     share = {r.boro: (r.n_visits, r.boundary_share) for r in ingest.boundary_share(ingest.read_month_counts(spark, table)).collect()}
     assert share == {"Queens": (1, 1.0), "Brooklyn": (1, 0.0)}
     assert ingest.read_visits(spark, table).where(F.col("restaurant_id") == 10).count() == 1
+
+
+def test_visit_snapshots_equal_the_full_change_log(spark):
+    landing, table, ckpt = shared_dir(spark, "c-landing"), shared_dir(spark, "c-table"), shared_dir(spark, "c-ckpt")
+    _land(spark, ROWS_FIRST, landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt, compact_every=1))
+    _land(spark, ROWS_SECOND, landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt, compact_every=1))
+    newest = ingest.latest_snapshot(spark, table)
+    assert newest is not None and newest >= 1
+    full_log = spark.read.parquet(f"{table}/visits")
+    expected = sorted(ingest.latest_visits(full_log).collect())
+    assert sorted(ingest.read_visits(spark, table).collect()) == expected
+    # The snapshot alone already holds every visit, and later batches add nothing it lacks.
+    snapshot = spark.read.parquet(f"{table}/visit_snapshots/through_batch={newest}")
+    assert sorted(snapshot.select(*ingest.VISIT_COLUMNS).collect()) == expected
+    # Compacting the same batch again rewrites the same rows.
+    assert ingest.compact_visits(spark, table, newest) == newest
+    assert sorted(ingest.read_visits(spark, table).collect()) == expected
+    months = {(r.month, r.boro): (r.n_visits, r.a_rate) for r in ingest.monthly_grade_rates(ingest.read_month_counts(spark, table)).collect()}
+    assert months == {(datetime.date(2023, 1, 1), "Queens"): (1, 1.0), (datetime.date(2019, 6, 1), "Brooklyn"): (1, 1.0)}
+
+
+def test_compaction_of_an_empty_table_does_nothing(spark):
+    table = shared_dir(spark, "e-table")
+    assert ingest.compact_visits(spark, table) is None
+    assert ingest.latest_snapshot(spark, table) is None
