@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from cutpoint.plans import cohort, enrich, study
+from cutpoint.plans import cohort, enrich, freshness, study
 
 TABLES = ("inspection_rows", "violation_codes", "area_shapes", "area_demographics", "area_economics", "cuisine_groups")
 
@@ -67,6 +67,7 @@ def test_cohort(spark, sf01, con):
         (study.consecutive_visit_pairs, study.CONSECUTIVE_VISIT_PAIRS_SQL),
         (study.roc_auc, study.ROC_AUC_SQL),
         (study.reinspection_lag, study.REINSPECTION_LAG_SQL),
+        (freshness.arrival_delay_by_month, freshness.ARRIVAL_DELAY_BY_MONTH_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
