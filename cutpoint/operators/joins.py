@@ -3,10 +3,10 @@
 Lookup joins carry no broadcast hint: Spark broadcasts a side table when its
 size, from file statistics or -- with adaptive execution -- from the actual
 output of the stage that built it, is under the broadcast threshold, and
-otherwise plans a shuffle join.  That runtime size is the check.  Only a
-table whose size Spark cannot estimate from its inputs (one grown by
-``explode``, such as the polygon cell index) gets an explicit row-count check
-in :func:`broadcast_if_small`.
+otherwise plans a shuffle join.  That runtime size is the check.  A table
+whose size Spark cannot estimate from its inputs gets an explicit check:
+:func:`broadcast_if_small` counts rows, and the polygon cell index measures
+its rows and bytes itself.
 """
 
 from __future__ import annotations

@@ -7,21 +7,27 @@ are equi-joined on the cell; the exact containment test (even-odd ray casting
 over all rings, points on an edge outside) runs only on the few candidate
 polygons of the point's cell.  The cell index is built from the polygon table,
 so its size is bounded by the polygons, not by the points.  It is written
-once to the shared checkpoint folder and broadcast only after its row count
-has been checked; a larger index is shuffle-joined on the cell instead.  A
-point lies in exactly one cell, so matches are never duplicated.
+once to the shared checkpoint folder and broadcast only after its rows and
+bytes (edges and carried columns, measured on the written index) have been
+checked; a larger index is shuffle-joined on the cell instead.  A point lies
+in exactly one cell, so matches are never duplicated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from cutpoint.operators.joins import broadcast_if_small
 from cutpoint.sources.shared import materialize
 
 DEFAULT_CELL_SIZE = 0.01
+# Largest cell index shipped to every executor: rows, and bytes of edges and carried columns.
 DEFAULT_INDEX_ROWS = 2_000_000
+DEFAULT_INDEX_BYTES = 256 * 1024 * 1024
+# An edge is four doubles; every row and every array carries an 8-byte header per value.
+EDGE_BYTES = 4 * 8
+SLOT_BYTES = 8
 
 
 def polygon_cell_index(edges: DataFrame, id_col: str, cell_size: float = DEFAULT_CELL_SIZE, extra: DataFrame | None = None) -> DataFrame:
@@ -68,6 +74,25 @@ def _contains(px: str, py: str, polys: str) -> F.Column:
     return inside_any & ~touches_any
 
 
+def index_size(idx: DataFrame, polys: str = "__polys") -> tuple[int, int]:
+    """Rows and approximate in-memory bytes of a cell index.
+
+    Bytes count every edge, an 8-byte slot per column, polygon and edge, and
+    the actual length of text columns, so they grow with the index content,
+    not only with its row count.
+    """
+    edges = F.aggregate(polys, F.lit(0).cast("bigint"), lambda acc, p: acc + F.size(p).cast("bigint"))
+    width = F.lit(SLOT_BYTES * len(idx.columns)).cast("bigint") + F.size(polys).cast("bigint") * SLOT_BYTES + edges * (EDGE_BYTES + SLOT_BYTES)
+    for f in idx.schema.fields:
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            width = width + F.coalesce(F.octet_length(f.name), F.lit(0)).cast("bigint")
+        elif isinstance(f.dataType, ArrayType) and f.name != polys:
+            width = width + F.coalesce(F.size(f.name), F.lit(0)).cast("bigint") * SLOT_BYTES
+    # One aggregate row over the written index.
+    n, total = idx.agg(F.count(F.lit(1)), F.sum(width)).first()
+    return int(n), int(total or 0)
+
+
 def spatial_join(
     points: DataFrame,
     index: DataFrame,
@@ -76,6 +101,7 @@ def spatial_join(
     cell_size: float = DEFAULT_CELL_SIZE,
     keep: list[str] | None = None,
     max_index_rows: int = DEFAULT_INDEX_ROWS,
+    max_index_bytes: int = DEFAULT_INDEX_BYTES,
 ) -> DataFrame:
     """Left point-in-polygon join of ``points`` to a :func:`polygon_cell_index`.
 
@@ -87,7 +113,10 @@ def spatial_join(
     cs = float(cell_size)
     keep = keep if keep is not None else [c for c in index.columns if c not in ("cx", "cy", "polys")]
     idx = index.select(F.col("cx").alias("__cx"), F.col("cy").alias("__cy"), F.col("polys").alias("__polys"), *keep)
-    idx = broadcast_if_small(materialize(idx), max_index_rows)
+    idx = materialize(idx)
+    n_rows, n_bytes = index_size(idx)
+    if n_rows <= max_index_rows and n_bytes <= max_index_bytes:
+        idx = F.broadcast(idx)
     pts = points.withColumns(
         {
             "__px": F.col(lon).cast("double"),

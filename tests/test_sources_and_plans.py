@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cutpoint.operators.spatial import polygon_cell_index, spatial_join
+from cutpoint.operators.spatial import EDGE_BYTES, index_size, polygon_cell_index, spatial_join
 from cutpoint.plans import cohort, enrich, study
 from cutpoint.sources.csv import read_csv, write_csv
 from cutpoint.sources.shared import shared_dir
@@ -41,6 +41,35 @@ def test_spatial_join_overlap_gives_two_rows(spark):
     assert got == [(1, "A"), (1, "B"), (2, "A")]
 
 
+def test_index_size_grows_with_edges(spark):
+    small = spark.createDataFrame([("A", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))")], "nta_code string, the_geom string")
+    ring = ", ".join(f"{x} 0" for x in range(0, 100)) + ", 99 1, 0 1, 0 0"
+    large = spark.createDataFrame([("A", f"POLYGON (({ring}))")], "nta_code string, the_geom string")
+
+    def size(shapes):
+        idx = polygon_cell_index(polygon_edges(shapes), "nta_code", 1000.0)
+        return index_size(idx.withColumnRenamed("polys", "__polys"))
+
+    (n_small, b_small), (n_large, b_large) = size(small), size(large)
+    assert n_small == n_large == 1
+    assert b_large - b_small >= (101 - 4) * EDGE_BYTES
+
+
+@pytest.mark.parametrize("max_index_bytes", [0, 1 << 30])
+def test_spatial_join_shuffled_or_broadcast_agree(spark, capsys, max_index_bytes):
+    shapes = spark.createDataFrame(
+        [("A", "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"), ("B", "POLYGON ((1 0, 3 0, 3 2, 1 2, 1 0))")], "nta_code string, the_geom string"
+    )
+    index = polygon_cell_index(polygon_edges(shapes), "nta_code", 0.7)
+    pts = spark.createDataFrame([(1, 1.5, 1.0), (2, 0.5, 1.0), (3, 9.0, 9.0), (4, None, 1.0)], "id int, x double, y double")
+    joined = spatial_join(pts, index, "x", "y", cell_size=0.7, max_index_bytes=max_index_bytes)
+    capsys.readouterr()
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (max_index_bytes > 0)
+    got = sorted((r.id, r.nta_code) for r in joined.collect())
+    assert got == [(1, "A"), (1, "B"), (2, "A"), (3, None), (4, None)]
+
+
 def test_csv_round_trip_keeps_nulls_unicode_and_commas(spark):
     # Made-up rows for the test: text with commas, quotes, a line break, empty text and Unicode.
     rows = [(1, "Café, Señor", 'say "hi"', None), (2, "N/A", "line\nbreak", 2.5), (3, "", None, -1.0)]
