@@ -23,9 +23,9 @@ Readers take the latest version of every key from those change logs.
 :func:`compact_visits` (run by the stream every ``compact_every`` batches,
 or on its own) writes a snapshot holding the latest version of every visit
 up to a batch and records it in a small index only once it is complete;
-readers and the month recomputation then read the newest snapshot plus the
-batches after it, so the rows they read stop growing with the number of
-micro-batches.
+the month counts are snapshotted with it.  Readers and the month
+recomputation then read the newest snapshot plus the batches after it, so the
+rows they read stop growing with the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -174,6 +174,7 @@ def visit_log(spark: SparkSession, table_dir: str, before: int | None = None) ->
 def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | None = None) -> int | None:
     """Write the latest version of every visit up to ``through_batch`` as a snapshot.
 
+    The latest (month, borough) counts up to that batch are written beside it.
     Defaults to the newest batch in the change log.  The snapshot is built
     from the previous snapshot and the batches after it, written partitioned
     by month, and only then recorded in the index, so a reader never sees a
@@ -193,6 +194,11 @@ def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | Non
     latest_versions(rows).write.mode("overwrite").partitionBy("month").parquet(
         f"{table_dir}/visit_snapshots/through_batch={through_batch}"
     )
+    months = month_log(spark, table_dir, before=through_batch)
+    if months is not None:
+        latest_months(months.where(F.col("batch_id") <= through_batch)).write.mode("overwrite").parquet(
+            f"{table_dir}/month_snapshots/through_batch={through_batch}"
+        )
     spark.createDataFrame([(through_batch,)], "through_batch long").write.mode("append").parquet(
         f"{table_dir}/visit_snapshot_index"
     )
@@ -257,12 +263,46 @@ def read_visits(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_visits(visit_log(spark, table_dir))
 
 
+MONTH_COLUMNS = ("month", "boro", "n_visits", "n_a", "n_boundary")
+
+
+def _month_rows(df: DataFrame) -> DataFrame:
+    return df.select(*MONTH_COLUMNS, F.col("batch_id").cast("long"))
+
+
+def month_log(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """Month-count recomputations still needed: the newest snapshot and the batches after it.
+
+    None while no micro-batch has touched a month.
+    """
+    through = latest_snapshot(spark, table_dir, before)
+    snapshot = None
+    if through is not None:
+        try:
+            snapshot = _month_rows(spark.read.parquet(f"{table_dir}/month_snapshots/through_batch={through}"))
+        except AnalysisException:
+            snapshot = None
+    try:
+        log = _month_rows(spark.read.parquet(f"{table_dir}/months"))
+    except AnalysisException:
+        return snapshot
+    if snapshot is None:
+        return log
+    return snapshot.unionByName(log.where(F.col("batch_id") > through))
+
+
+def latest_months(log: DataFrame) -> DataFrame:
+    """Rows of the latest recomputation of every month, with its batch id."""
+    w = Window.partitionBy("month")
+    return log.withColumn("_last", F.max("batch_id").over(w)).where(F.col("batch_id") == F.col("_last")).drop("_last")
+
+
 def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current (month, borough) counts: latest recomputation of every month."""
-    log = spark.read.parquet(f"{table_dir}/months")
-    w = Window.partitionBy("month")
-    latest = log.withColumn("_last", F.max("batch_id").over(w)).where(F.col("batch_id") == F.col("_last"))
-    return latest.select("month", "boro", "n_visits", "n_a", "n_boundary")
+    log = month_log(spark, table_dir)
+    if log is None:
+        return spark.createDataFrame([], "month date, boro string, n_visits bigint, n_a bigint, n_boundary bigint")
+    return latest_months(log).select(*MONTH_COLUMNS)
 
 
 def monthly_grade_rates(month_counts_df: DataFrame) -> DataFrame:

@@ -88,9 +88,13 @@ def test_visit_snapshots_equal_the_full_change_log(spark):
     assert sorted(ingest.read_visits(spark, table).collect()) == expected
     months = {(r.month, r.boro): (r.n_visits, r.a_rate) for r in ingest.monthly_grade_rates(ingest.read_month_counts(spark, table)).collect()}
     assert months == {(datetime.date(2023, 1, 1), "Queens"): (1, 1.0), (datetime.date(2019, 6, 1), "Brooklyn"): (1, 1.0)}
+    full_months = ingest.latest_months(spark.read.parquet(f"{table}/months")).select(*ingest.MONTH_COLUMNS)
+    assert sorted(ingest.read_month_counts(spark, table).collect()) == sorted(full_months.collect())
+    assert spark.read.parquet(f"{table}/month_snapshots/through_batch={newest}").count() == full_months.count()
 
 
 def test_compaction_of_an_empty_table_does_nothing(spark):
     table = shared_dir(spark, "e-table")
     assert ingest.compact_visits(spark, table) is None
     assert ingest.latest_snapshot(spark, table) is None
+    assert ingest.read_month_counts(spark, table).count() == 0
