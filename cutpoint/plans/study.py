@@ -710,8 +710,12 @@ def interaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted values and residuals of score ~ borough + cuisine group on the 3,000-row sample."""
-    sample = sample_rows(spark, data_dir)
+    """Fitted values and residuals of score ~ borough + cuisine group on the 3,000-row sample.
+
+    The sample is read by the cell table and again for the fitted values, so
+    it is checkpointed once (it holds at most the sample size in rows).
+    """
+    sample = materialize(sample_rows(spark, data_dir))
     cells = linear.cell_table(sample, "score", ["borough", "hypercategory"])
     design = linear.make_design(cells, ["borough", "hypercategory"])
     fit = linear.solve(linear.normal_equations(cells, design))
@@ -720,8 +724,12 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal quantile-quantile points of the sample model's residuals with a reference line."""
-    res = residual_diagnostics(spark, data_dir).withColumn("_one", F.lit(1))
+    """Normal quantile-quantile points of the sample model's residuals with a reference line.
+
+    The residual table (one row per sampled row) is ranked, counted and fitted
+    against, so it is checkpointed once rather than recomputed for each.
+    """
+    res = materialize(residual_diagnostics(spark, data_dir)).withColumn("_one", F.lit(1))
     ranked = running_totals(res, [F.col("residual"), F.col("row_id"), F.col("nta2020").asc_nulls_first()], ["_one"], order_col="residual")
     n = res.agg(F.count(F.lit(1)).cast("double").alias("_n"))
     r = with_constants(ranked.select(F.col("below__one") + 1, "residual").toDF("i", "sample"), n)
