@@ -90,7 +90,8 @@ def ttest_two_sample(df: DataFrame, value: str, group: str, base: str, levels: S
 
     t and p are NULL when a group has fewer than two values or no variance.
     """
-    m = moments(df.where(F.col(group).isin(base, *levels)), value, [group])
+    # One row per group, read for the base and for the compared levels: checkpointed once.
+    m = materialize(moments(df.where(F.col(group).isin(base, *levels)), value, [group]))
     b = m.where(F.col(group) == base).select(F.col("n").alias("n0"), F.col("mean").alias("m0"), F.col("var").alias("v0"))
     o = m.where(F.col(group).isin(*levels)).select(F.col(group).alias("prior_grade"), "n", "mean", "var")
     # Levels are compared only when the base group is present.
