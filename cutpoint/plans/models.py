@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cutpoint.operators import classify, sampling
 from cutpoint.operators.collapse import first_non_null, order_key
 from cutpoint.operators.features import factor_levels, indicator_columns, long_format
-from cutpoint.operators.metrics import majority_baseline
+from cutpoint.operators.metrics import confusion_counts, majority_baseline, roc_points
 from cutpoint.plans.cohort import A_CUTOFF, cohort, initial_visits, is_initial
 from cutpoint.sources.shared import materialize
 
@@ -104,23 +104,43 @@ def model_comparison(spark: SparkSession, data_dir: str, trees: int = 200) -> Da
     return rows
 
 
-def _comparison(spark: SparkSession, data_dir: str, trees: int = 200):
+def _comparison_predictions(spark: SparkSession, data_dir: str, trees: int = 200):
+    """Test predictions of the three compared models, the test rows and the forest with its feature names."""
     visits = model_visits(spark, data_dir).where(F.col("year").between(*RECENT_YEARS))
     design = classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
-    results = []
     _, pred, _ = classify.fit_logistic(design, "l2", 1.0)
-    results.append(classify.evaluate(pred).select(F.lit("logistic").alias("model"), "n_test", "accuracy", "auc"))
     raw = classify.assemble(design)
     forest, pred_rf = classify.fit_predict(raw, classify.random_forest(trees=trees), design.keys)
-    results.append(classify.evaluate(pred_rf).select(F.lit("random_forest").alias("model"), "n_test", "accuracy", "auc"))
     _, pred_gb = classify.fit_predict(raw, classify.gradient_boosting(trees=trees), design.keys)
-    results.append(classify.evaluate(pred_gb).select(F.lit("gradient_boosting").alias("model"), "n_test", "accuracy", "auc"))
-    base = majority_baseline(raw.where(F.col("is_test")), "label")
+    preds = {"logistic": pred, "random_forest": pred_rf, "gradient_boosting": pred_gb}
+    return preds, raw.where(F.col("is_test")), (forest, design.features)
+
+
+def _union(frames):
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _comparison(spark: SparkSession, data_dir: str, trees: int = 200):
+    preds, test_rows, forest = _comparison_predictions(spark, data_dir, trees)
+    results = [classify.evaluate(p).select(F.lit(name).alias("model"), "n_test", "accuracy", "auc") for name, p in preds.items()]
+    base = majority_baseline(test_rows, "label")
     results.append(base.select(F.lit("baseline").alias("model"), F.col("n").alias("n_test"), "accuracy", "auc"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out, (forest, design.features)
+    return _union(results), forest
+
+
+def model_confusion_counts(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
+    """Confusion counts (tn, fp, fn, tp) of each compared model on the test visits."""
+    preds, _, _ = _comparison_predictions(spark, data_dir, trees)
+    return _union([confusion_counts(p, "label", "predicted").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
+
+
+def model_roc_points(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
+    """ROC curve of each compared model's P(A) on the test visits, collinear points dropped."""
+    preds, _, _ = _comparison_predictions(spark, data_dir, trees)
+    return _union([roc_points(p, "label", "p_pass").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, trees: int = 200) -> DataFrame:
@@ -169,6 +189,12 @@ def violation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"), "accuracy", "auc")
 
 
+def violation_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the violation model's P(A) on its test rows, collinear points dropped."""
+    _, pred, _ = classify.fit_logistic(_violation_design(spark, data_dir), "l2", 1.0)
+    return roc_points(pred, "label", "p_pass")
+
+
 def violation_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised ridge coefficients of the violation categories, ranked by magnitude."""
     design = _violation_design(spark, data_dir)
