@@ -30,6 +30,7 @@ from cutpoint.plans.cohort import (
     collapse_visits,
     initial_visits,
     is_initial,
+    visit_order,
 )
 from cutpoint.plans.enrich import load_tables
 from cutpoint.sources.shared import materialize
@@ -476,19 +477,41 @@ def entity_boundary_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity_boundary_rates(cohort(spark, data_dir))
 
 
-def boundary_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """t-test of repeat restaurants' boundary share against the overall row rate at 12-13."""
+def boundary_clustering(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:
+    """t-test of repeat restaurants' boundary share against the overall row rate at 12-13.
+
+    One pass over the cohort: rows are collapsed to visits once, carrying the
+    row counts behind the overall rate and the first score among the visit's
+    initial-inspection rows (the initial visit's score); visits are rolled up
+    per restaurant, and one aggregate over restaurants gives both the
+    repeat-restaurant statistics and the overall rate.  Every step combines
+    partial results before its shuffle.
+    """
     rows = cohort(spark, data_dir)
-    rates = _entity_boundary_rates(rows)
-    marginal = rows.agg(F.avg(F.col("score").isin(*range(TARGET[0], TARGET[1] + 1)).cast("double")).alias("marginal_rate"))
-    s = with_constants(
-        rates.agg(
-            F.count(F.lit(1)).alias("n_restaurants"),
-            F.avg("pct_at_boundary").alias("mean_pct_at_boundary"),
-            F.avg(F.col("ever_at_boundary").cast("double")).alias("share_ever_at_boundary"),
-            F.stddev_samp("pct_at_boundary").alias("_sd"),
-        ),
-        marginal,
+    targets = list(range(TARGET[0], TARGET[1] + 1))
+    ini = is_initial()
+    has_keys = F.col("restaurant_id").isNotNull() & F.col("inspection_date").isNotNull()
+    visits = rows.groupBy("restaurant_id", "inspection_date").agg(
+        F.count("score").alias("n_scored"),
+        F.count_if(F.col("score").isin(*targets)).alias("n_at"),
+        F.bool_or(ini).alias("_initial"),
+        F.min_by("score", F.when(ini & F.col("score").isNotNull(), visit_order())).alias("score"),
+    ).withColumn("_initial", F.col("_initial") & has_keys)
+    at = F.col("score").isin(*targets)
+    per = visits.groupBy("restaurant_id").agg(
+        F.sum("n_scored").alias("n_scored"),
+        F.sum("n_at").alias("n_at"),
+        F.count_if("_initial").alias("n_inspections"),
+        F.avg(F.when(F.col("_initial"), at.cast("double"))).alias("pct_at_boundary"),
+        F.bool_or(F.when(F.col("_initial"), at)).alias("ever_at_boundary"),
+    )
+    repeat = F.col("n_inspections") >= min_visits
+    s = per.agg(
+        F.count_if(repeat).alias("n_restaurants"),
+        F.avg(F.when(repeat, F.col("pct_at_boundary"))).alias("mean_pct_at_boundary"),
+        F.avg(F.when(repeat, F.col("ever_at_boundary").cast("double"))).alias("share_ever_at_boundary"),
+        F.stddev_samp(F.when(repeat, F.col("pct_at_boundary"))).alias("_sd"),
+        F.try_divide(F.sum("n_at").cast("double"), F.sum("n_scored")).alias("marginal_rate"),
     )
     t, dof = inference.ttest_one_sample_stats(F.col("n_restaurants"), F.col("mean_pct_at_boundary"), F.col("_sd"), F.col("marginal_rate"))
     out = s.select("n_restaurants", "mean_pct_at_boundary", "share_ever_at_boundary", "marginal_rate", t.alias("t"), dof.cast("bigint").alias("df"))

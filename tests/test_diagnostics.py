@@ -37,3 +37,27 @@ def test_residuals_sum_to_zero_per_factor_level(spark, sf001):
     # Least squares with a factor leaves residuals summing to zero within each of its levels.
     for values in by_borough.values():
         assert abs(sum(values)) < 1e-6
+
+
+def _boundary_by_definition(spark, data_dir):
+    """The clustering statistics straight from their definition: per-restaurant rates and the row rate."""
+    from pyspark.sql import functions as F
+
+    from cutpoint.plans.cohort import cohort
+
+    rates = study.entity_boundary_rates(spark, data_dir).collect()
+    rows = cohort(spark, data_dir).agg(F.avg(F.col("score").isin(12, 13).cast("double"))).collect()[0][0]
+    pct = [r.pct_at_boundary for r in rates if r.pct_at_boundary is not None]
+    ever = [float(r.ever_at_boundary) for r in rates if r.ever_at_boundary is not None]
+    return len(rates), float(np.mean(pct)), float(np.mean(ever)), float(np.std(pct, ddof=1)), rows
+
+
+def test_boundary_clustering_matches_its_definition(spark, sf01, odd_dir):
+    for d in (sf01, odd_dir):
+        n, mean, ever, sd, marginal = _boundary_by_definition(spark, d)
+        got = study.boundary_clustering(spark, d).collect()[0]
+        assert got.n_restaurants == n and got.df == n - 1
+        assert abs(got.mean_pct_at_boundary - mean) < 1e-12
+        assert abs(got.share_ever_at_boundary - ever) < 1e-12
+        assert abs(got.marginal_rate - marginal) < 1e-12
+        assert abs(got.t - (mean - marginal) / (sd / np.sqrt(n))) < 1e-9
