@@ -41,3 +41,19 @@ def test_record_training_table_grouped_split_keeps_restaurants_whole(spark, sf00
     n_rows = feats.select("row_id", "nta2020").distinct().count()
     assert n_rows == rows.count()
     assert set(feats.columns) == {"row_id", "nta2020", "label", "is_test_stratified", "is_test_grouped", "feature", "value"}
+
+
+def test_violation_indicators_match_brute_force(spark, sf001):
+    from cutpoint.plans import models
+    from cutpoint.plans.cohort import cohort
+
+    rows = cohort(spark, sf001).select("restaurant_id", "violation_category").collect()
+    cited = {}
+    for r in rows:
+        cited.setdefault(r.restaurant_id, set())
+        if r.violation_category is not None:
+            cited[r.restaurant_id].add(r.violation_category)
+    levels = sorted(set().union(*cited.values()))
+    want = sorted((rid, c, int(c in cats)) for rid, cats in cited.items() for c in levels)
+    got = sorted(tuple(r) for r in models.restaurant_violation_indicators(spark, sf001).collect())
+    assert got == want
