@@ -178,8 +178,10 @@ def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | Non
     Defaults to the newest batch in the change log.  The snapshot is built
     from the previous snapshot and the batches after it, written partitioned
     by month, and only then recorded in the index, so a reader never sees a
-    half-written snapshot.  Running it again for the same batch rewrites the
-    same rows.  Returns the batch id covered, or None for an empty log.
+    half-written snapshot.  A batch already recorded is left as it is (a
+    replayed micro-batch never rewrites a snapshot readers may be using); an
+    unrecorded, half-written one is written again.  Returns the batch id
+    covered, or None for an empty log.
     """
     if through_batch is None:
         try:
@@ -190,6 +192,8 @@ def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | Non
         if newest is None:
             return None
         through_batch = int(newest)
+    if latest_snapshot(spark, table_dir, before=through_batch + 1) == through_batch:
+        return through_batch
     rows = visit_log(spark, table_dir, before=through_batch).where(F.col("batch_id") <= through_batch)
     latest_versions(rows).write.mode("overwrite").partitionBy("month").parquet(
         f"{table_dir}/visit_snapshots/through_batch={through_batch}"

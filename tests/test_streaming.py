@@ -83,8 +83,10 @@ def test_visit_snapshots_equal_the_full_change_log(spark):
     # The snapshot alone already holds every visit, and later batches add nothing it lacks.
     snapshot = spark.read.parquet(f"{table}/visit_snapshots/through_batch={newest}")
     assert sorted(snapshot.select(*ingest.VISIT_COLUMNS).collect()) == expected
-    # Compacting the same batch again rewrites the same rows.
+    # Compacting a recorded batch again leaves its snapshot and the index as they are.
+    index_rows = spark.read.parquet(f"{table}/visit_snapshot_index").count()
     assert ingest.compact_visits(spark, table, newest) == newest
+    assert spark.read.parquet(f"{table}/visit_snapshot_index").count() == index_rows
     assert sorted(ingest.read_visits(spark, table).collect()) == expected
     months = {(r.month, r.boro): (r.n_visits, r.a_rate) for r in ingest.monthly_grade_rates(ingest.read_month_counts(spark, table)).collect()}
     assert months == {(datetime.date(2023, 1, 1), "Queens"): (1, 1.0), (datetime.date(2019, 6, 1), "Brooklyn"): (1, 1.0)}
