@@ -116,10 +116,6 @@ def weight_table(spark: SparkSession, specs: Iterable[dict], domain: tuple[int,
     return spark.createDataFrame(rows, schema)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def counterfactual(dense: DataFrame, weights: DataFrame, value: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """Expected counts per (by, spec, score) = max(0, sum_t w n(t)); NULL when unfittable.
 
@@ -129,20 +125,23 @@ def counterfactual(dense: DataFrame, weights: DataFrame, value: str = "score", b
     spec_cols = [c for c in weights.columns if c not in ("score", "fit_score", "w")]
     w = weights
     counts = dense.select(*by, F.col(value).alias("fit_score"), F.col("n").alias("_nt"))
+    # Every key of the fitted side is renamed, so the join and the result use plain, unique
+    # column names: both sides derive from ``dense``, and qualified references would be ambiguous.
+    keys = [*by, *spec_cols, "score"]
+    renamed = {c: f"_k{i}" for i, c in enumerate(keys)}
     fitted = (
         counts.join(w.where(F.col("w").isNotNull()), "fit_score")
-        .groupBy(*by, *spec_cols, "score")
+        .groupBy(*[F.col(c).alias(renamed[c]) for c in keys])
         .agg(F.sum(F.col("w") * F.col("_nt")).alias("_fit"))
     )
     spine = dense.select(*by, F.col(value).alias("score"), "n").join(w.select(*spec_cols, "score").distinct(), "score")
-    keys = [*by, *spec_cols, "score"]
-    out = spine.join(fitted, _null_safe(spine, fitted, keys), "left")
+    out = spine.join(fitted, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in keys], "left")
     return out.select(
-        *[spine[c] for c in by],
-        *[spine[c] for c in spec_cols],
-        spine["score"].cast("int").alias("score"),
-        F.coalesce(spine["n"], F.lit(0)).cast("bigint").alias("n"),
-        F.when(fitted["_fit"].isNotNull(), F.greatest(fitted["_fit"], F.lit(0.0))).alias("expected"),
+        *by,
+        *spec_cols,
+        F.col("score").cast("int").alias("score"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("_fit").isNotNull(), F.greatest(F.col("_fit"), F.lit(0.0))).alias("expected"),
     )
 
 

@@ -83,8 +83,10 @@ def densify(counts: DataFrame, value: str, count: str = "n", lo: int = 1, hi: in
     groups = counts.select(*by).distinct() if by else counts.sparkSession.range(1).select()
     spine = groups.select(*by, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(value))
     keys = [*by, value]
-    joined = spine.join(counts.select(*keys, count), [spine[k].eqNullSafe(counts[k]) for k in keys], "left")
-    return joined.select(*[spine[k].alias(k) for k in keys], F.coalesce(counts[count], F.lit(0)).cast("bigint").alias(count))
+    # The count side's columns are renamed: the spine derives from the same table.
+    right = counts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(count).alias("_count"))
+    joined = spine.join(right, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)], "left")
+    return joined.select(*keys, F.coalesce(F.col("_count"), F.lit(0)).cast("bigint").alias(count))
 
 
 def join_features(df: DataFrame, features: DataFrame, entity: str) -> DataFrame:

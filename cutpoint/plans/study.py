@@ -267,6 +267,23 @@ def bootstrap_excess_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_constants(point, ci).select("excess_pct", F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
 
 
+def bootstrap_interval_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polynomial excess at 12-13 per borough with its 95% bootstrap percentile interval.
+
+    Rows are resampled within each borough (2,000 replicates per borough,
+    seeded by borough and replicate).  One histogram pass per borough serves
+    both the point estimate and the replicates, which are drawn from the
+    histogram on the executors, so their cost does not grow with the rows.
+    """
+    rows = cohort(spark, data_dir)
+    hist = summaries.dense_histogram(rows, "score", 1, 50, ["borough"])
+    point = bunching.polynomial_excess(rows, by=["borough"], histogram=hist)
+    reps = bunching.bootstrap_excess(rows, by="borough", histogram=hist)
+    ci = bunching.percentile_interval(reps, "excess_pct", by=["borough"])
+    out = point.join(ci, "borough", "left")
+    return out.select("borough", "observed", "expected", "excess_pct", "ci_low", "ci_high", "n_boot")
+
+
 def excess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polynomial excess at 12-13 for degrees 2-5 and exclusion half-widths 6 and 8."""
     out = bunching.excess_sensitivity(cohort(spark, data_dir))

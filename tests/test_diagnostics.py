@@ -61,3 +61,22 @@ def test_boundary_clustering_matches_its_definition(spark, sf01, odd_dir):
         assert abs(got.share_ever_at_boundary - ever) < 1e-12
         assert abs(got.marginal_rate - marginal) < 1e-12
         assert abs(got.t - (mean - marginal) / (sd / np.sqrt(n))) < 1e-9
+
+
+def test_bootstrap_interval_by_borough(spark, sf001):
+    from cutpoint.operators import bunching
+    from cutpoint.plans.cohort import cohort
+
+    got = {r.borough: r for r in study.bootstrap_interval_by_borough(spark, sf001).collect()}
+    again = {r.borough: r for r in study.bootstrap_interval_by_borough(spark, sf001).collect()}
+    assert got == again
+    rows = cohort(spark, sf001)
+    boroughs = sorted(r.borough for r in rows.select("borough").distinct().collect())
+    assert sorted(got) == boroughs
+    for b, r in got.items():
+        alone = bunching.polynomial_excess(rows.where(rows.borough == b)).collect()[0]
+        assert r.observed == alone.observed
+        assert (r.excess_pct is None and alone.excess_pct is None) or abs(r.excess_pct - alone.excess_pct) < 1e-9
+        assert r.n_boot == 2000
+        if r.ci_low is not None:
+            assert r.ci_low <= r.ci_high
