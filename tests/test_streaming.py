@@ -100,3 +100,20 @@ def test_compaction_of_an_empty_table_does_nothing(spark):
     assert ingest.compact_visits(spark, table) is None
     assert ingest.latest_snapshot(spark, table) is None
     assert ingest.read_month_counts(spark, table).count() == 0
+
+
+def test_unrecorded_snapshot_left_by_a_crash_is_written_again(spark):
+    landing, table, ckpt = shared_dir(spark, "r-landing"), shared_dir(spark, "r-table"), shared_dir(spark, "r-ckpt")
+    _land(spark, ROWS_FIRST + ROWS_SECOND, landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt))
+    newest = spark.read.parquet(f"{table}/visits").agg(F.max("batch_id")).first()[0]
+    # A made-up leftover of a compaction that stopped before recording its snapshot.
+    junk = spark.createDataFrame([(999, datetime.date(2000, 1, 1), 1, "Nowhere", 1, T(2000, 1, 1), 0, datetime.date(2000, 1, 1))],
+                                 "restaurant_id long, inspection_date date, score int, boro string, n_rows long, last_extracted_at timestamp, batch_id long, month date")
+    junk.write.partitionBy("month").parquet(f"{table}/visit_snapshots/through_batch={newest}")
+    assert ingest.latest_snapshot(spark, table) is None
+    expected = sorted(ingest.latest_visits(spark.read.parquet(f"{table}/visits")).collect())
+    assert sorted(ingest.read_visits(spark, table).collect()) == expected
+    assert ingest.compact_visits(spark, table) == newest
+    assert ingest.latest_snapshot(spark, table) == newest
+    assert sorted(ingest.read_visits(spark, table).collect()) == expected
