@@ -267,21 +267,37 @@ def bootstrap_excess_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_constants(point, ci).select("excess_pct", F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
 
 
+def _grouped_excess_interval(rows: DataFrame, group: str) -> DataFrame:
+    """Polynomial excess at 12-13 per ``group`` with its 95% bootstrap percentile interval.
+
+    One histogram pass per group serves both the point estimate and the
+    2,000 within-group replicates, which are drawn from the histogram on the
+    executors (seeded by group and replicate), so their cost does not grow
+    with the rows.
+    """
+    hist = summaries.dense_histogram(rows, "score", 1, 50, [group])
+    point = bunching.polynomial_excess(rows, by=[group], histogram=hist)
+    reps = bunching.bootstrap_excess(rows, by=group, histogram=hist)
+    ci = bunching.percentile_interval(reps, "excess_pct", by=[group])
+    out = point.join(ci, group, "left")
+    return out.select(group, "observed", "expected", "excess_pct", "ci_low", "ci_high", "n_boot")
+
+
 def bootstrap_interval_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polynomial excess at 12-13 per borough with its 95% bootstrap percentile interval.
 
-    Rows are resampled within each borough (2,000 replicates per borough,
-    seeded by borough and replicate).  One histogram pass per borough serves
-    both the point estimate and the replicates, which are drawn from the
-    histogram on the executors, so their cost does not grow with the rows.
+    Rows are resampled within each borough.
     """
-    rows = cohort(spark, data_dir)
-    hist = summaries.dense_histogram(rows, "score", 1, 50, ["borough"])
-    point = bunching.polynomial_excess(rows, by=["borough"], histogram=hist)
-    reps = bunching.bootstrap_excess(rows, by="borough", histogram=hist)
-    ci = bunching.percentile_interval(reps, "excess_pct", by=["borough"])
-    out = point.join(ci, "borough", "left")
-    return out.select("borough", "observed", "expected", "excess_pct", "ci_low", "ci_high", "n_boot")
+    return _grouped_excess_interval(cohort(spark, data_dir), "borough")
+
+
+def polynomial_excess_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polynomial excess at 12-13 per inspection year with its 95% bootstrap interval.
+
+    Follows bunching at the cutoff over time against a fitted counterfactual;
+    rows are resampled within each year.
+    """
+    return _grouped_excess_interval(cohort(spark, data_dir), "year")
 
 
 def excess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,19 @@ def test_bootstrap_interval_by_borough(spark, sf001):
         assert r.n_boot == 2000
         if r.ci_low is not None:
             assert r.ci_low <= r.ci_high
+
+
+def test_polynomial_excess_by_year_matches_single_year_fits(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cutpoint.operators import bunching
+    from cutpoint.plans.cohort import cohort
+
+    got = {r.year: r for r in study.polynomial_excess_by_year(spark, sf001).collect()}
+    rows = cohort(spark, sf001)
+    years = sorted(r.year for r in rows.select("year").distinct().collect())
+    assert sorted(got) == years
+    for y, r in got.items():
+        alone = bunching.polynomial_excess(rows.where(F.col("year") == y)).collect()[0]
+        assert r.observed == alone.observed and r.n_boot == 2000
+        assert (r.excess_pct is None and alone.excess_pct is None) or abs(r.excess_pct - alone.excess_pct) < 1e-9
