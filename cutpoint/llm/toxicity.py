@@ -12,13 +12,17 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutpoint.sources.shared import materialize
+
 _WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that serve as patterns, and how often a term must occur to count again.
 BEGINNINGS = (4, 5, 7)
@@ -36,13 +40,40 @@ def terms_of(text: str | None) -> set[str]:
     return found
 
 
-def telling(n_toxic: np.ndarray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Marks terms that occur in toxic documents far more than chance allows, given how many terms were tried."""
-    n = n_toxic + n_clean
-    share = n_toxic / n
-    with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = n_toxic * np.log(share / toxic_share) + np.where(n_clean > 0, n_clean * np.log((1 - share) / (1 - toxic_share)), 0)
-    return (share > toxic_share) & (surprise > math.log(20 * max(len(n), 1)))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of each class (toxic, text) that hold each term, summed over a task's rows."""
+    counts = Counter(), Counter()
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counts[toxic].update(terms_of(text.as_py()))
+    for toxic, own in enumerate(counts):
+        yield pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.string()), pa.array([toxic] * len(own), pa.int32()), pa.array(own.values(), pa.int64())], ["term", "toxic", "n"])
+
+
+def telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
+    """Terms at least ten times as common in toxic documents, beyond what chance allows given how many terms were tried."""
+    per_class = sample.mapInArrow(_count_terms, "term string, toxic int, n long").groupBy("term")
+    counts = per_class.agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == c, F.col("n"))), F.lit(0)).alias(name) for c, name in ((1, "k"), (0, "m"))])
+    frequent = materialize(counts.where("k >= 3"))
+    k, m, share = F.col("k"), F.col("m"), n_toxic / (n_toxic + n_clean)
+    gain = F.log((k + 0.5) / (n_toxic + 1)) - F.log((m + 0.5) / (n_clean + 1))
+    surprise = k * F.log(k / (k + m) / share) + F.when(m > 0, m * F.log(m / (k + m) / (1 - share))).otherwise(0)
+    found = frequent.where((gain > math.log(10)) & (surprise > math.log(20 * max(frequent.count(), 1))))
+    return [r.term for r in found.orderBy((k * gain).desc(), "term").limit(max_terms).collect()]
+
+
+def _term_matrix(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each document of the sample, and a 0/1 column for every term."""
+    place = {t: i for i, t in enumerate(terms)}
+
+    def look(texts: pd.Series) -> pd.Series:
+        return pd.Series([[place[t] for t in terms_of(text).intersection(place)] for text in texts])
+
+    rows = sample.select("toxic", F.pandas_udf(look, "array<int>")("text").alias("found")).collect()
+    features = np.zeros((len(rows), len(terms)))
+    for row, r in enumerate(rows):
+        features[row, r.found] = 1
+    return np.array([r.toxic for r in rows], bool), features
 
 
 @dataclass(frozen=True)
@@ -154,30 +185,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: in
     prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     picked = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c, n in ((1, max_toxic), (0, max_clean))]
     chosen = picked[0].union(picked[1])  # so few rows that Spark can send them everywhere
-    sample = [(r.toxic, terms_of(r.text)) for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").toLocalIterator()]
-    toxic = np.array([c for c, _ in sample], bool)
-    if not 0 < toxic.sum() < len(toxic):
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").select("toxic", "text"))
+    n_toxic, n_clean = (sample.where(F.col("toxic") == c).count() for c in (1, 0))
+    if not n_toxic or not n_clean:
         return Classifier(math.log(max(prior, 1e-6) / max(1 - prior, 1e-6)), {})
 
-    in_toxic = Counter(t for c, terms in sample if c for t in terms)
-    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-    frequent = sorted(t for t, n in in_toxic.items() if n >= 3)
-    tried = set(frequent)
-    in_clean = Counter(t for c, terms in sample if not c for t in terms & tried)
-    k, m = (np.array([counts[t] for t in frequent], float) for counts in (in_toxic, in_clean))
-    gain = np.log((k + 0.5) / (n_toxic + 1)) - np.log((m + 0.5) / (n_clean + 1))
-    good = telling(k, m, n_toxic / len(sample)) & (gain > math.log(10))
-    terms = [frequent[i] for i in np.argsort(-k * gain, kind="stable") if good[i]][:max_terms]
-    place = {t: i for i, t in enumerate(terms)}
-    features = np.zeros((len(sample), len(terms)))
-    for row, (_, found) in enumerate(sample):
-        features[row, [place[t] for t in found.intersection(place)]] = 1
+    terms = telling_terms(sample, n_toxic, n_clean, max_terms)
+    toxic, features = _term_matrix(sample, terms)
     lexicons = draw_voters(features[toxic], voters) if terms else []
     if not lexicons:
         return Classifier(math.log(prior / (1 - prior)), {})
     votes = np.stack([features[:, own].any(1) for own in lexicons], 1).astype(float)
     # The sample holds more toxic documents than the table; weights undo that.
-    rows = np.where(toxic, prior / n_toxic, (1 - prior) / n_clean) * len(sample)
+    rows = np.where(toxic, prior / n_toxic, (1 - prior) / n_clean) * len(toxic)
     posterior = fit_label_model(votes, rows, prior).posterior(votes)
     weights = _train(features, posterior, rows, ridge)
     return Classifier(float(weights[-1]), {t: float(w) for t, w in zip(terms, weights)})
