@@ -5,9 +5,7 @@ from cutpoint.functions.grades import threshold_flag, grade_band
 from cutpoint.functions.hashing import hash52
 from cutpoint.functions.distributions import (
     chi2_upper_tail,
-    f_upper_tail,
     t_two_sided_p,
-    t_quantile,
     normal_quantile,
 )
 
@@ -21,8 +19,6 @@ __all__ = [
     "grade_band",
     "hash52",
     "chi2_upper_tail",
-    "f_upper_tail",
     "t_two_sided_p",
-    "t_quantile",
     "normal_quantile",
 ]

@@ -132,7 +132,10 @@ def counterfactual(dense: DataFrame, weights: DataFrame, value: str = "score", b
     fitted = (
         counts.join(w.where(F.col("w").isNotNull()), "fit_score")
         .groupBy(*[F.col(c).alias(renamed[c]) for c in keys])
-        .agg(F.sum(F.col("w") * F.col("_nt")).alias("_fit"))
+        # At most one term per fitted score; added in the order of the scores, so that every run gives the same last digit.
+        .agg(F.array_sort(F.collect_list(F.struct("fit_score", (F.col("w") * F.col("_nt")).alias("term")))).alias("_terms"))
+        .withColumn("_fit", F.aggregate("_terms", F.lit(0.0), lambda total, t: total + t["term"]))
+        .drop("_terms")
     )
     spine = dense.select(*by, F.col(value).alias("score"), "n").join(w.select(*spec_cols, "score").distinct(), "score")
     out = spine.join(fitted, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in keys], "left")

@@ -39,7 +39,7 @@ def chi2_independence(df: DataFrame, row: str, col: str) -> DataFrame:
     )
     j = with_constants(cells, stats)
     dof = (F.col("_r") - 1) * (F.col("_c") - 1)
-    e = F.col("_rt") * F.col("_ct") / F.col("n")
+    e = F.col("_rt").cast("double") * F.col("_ct") / F.col("n")  # two margins can pass 64 bits
     diff = F.abs(F.col("n_cell") - e)
     diff = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
     per = j.select("n", dof.cast("int").alias("df"), (F.pow(diff, 2) / e).alias("_term"))
@@ -103,13 +103,14 @@ def ttest_two_sample(df: DataFrame, value: str, group: str, base: str, levels: S
     a = F.col("var") / F.col("n")
     c = F.col("v0") / F.col("n0")
     t_welch = (F.col("mean") - F.col("m0")) / F.sqrt(a + c)
-    df_welch = F.pow(a + c, 2) / (F.pow(a, 2) / (F.col("n") - 1) + F.pow(c, 2) / (F.col("n0") - 1))
+    # Defined as long as either group has variance.
+    df_welch = F.when((F.col("n") >= 2) & (F.col("n0") >= 2) & (a + c > 0), F.pow(a + c, 2) / (F.pow(a, 2) / (F.col("n") - 1) + F.pow(c, 2) / (F.col("n0") - 1)))
     rows = j.select(
         "prior_grade",
         F.explode(
             F.array(
                 F.struct(F.lit("pooled").alias("method"), F.when(ok, t_pooled).alias("t"), dfp.cast("double").alias("df")),
-                F.struct(F.lit("welch").alias("method"), F.when(ok, t_welch).alias("t"), F.when(ok, df_welch).alias("df")),
+                F.struct(F.lit("welch").alias("method"), F.when(ok, t_welch).alias("t"), df_welch.alias("df")),
             )
         ).alias("r"),
         (F.col("mean") - F.col("m0")).alias("mean_diff"),

@@ -216,7 +216,7 @@ def anova_sequential(df: DataFrame, y: str, a: str, b: str) -> list[dict]:
         ms = ss / d if d > 0 else None
         f = ms / res_ms if (ms is not None and res_ms) else None
         rows.append({"source": name, "df": d, "sum_sq": ss, "mean_sq": ms, "f_value": f, "p_value": f_sf(f, d, res_df) if f is not None else None})
-    rows.append({"source": "Residuals", "df": res_df, "sum_sq": full.rss, "mean_sq": res_ms, "f_value": None, "p_value": None})
+    rows.append({"source": "residuals", "df": res_df, "sum_sq": full.rss, "mean_sq": res_ms, "f_value": None, "p_value": None})
     return rows
 
 

@@ -10,6 +10,7 @@ violation rows of one restaurant on one date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cutpoint.functions.grades import threshold_flag
 from cutpoint.operators.collapse import collapse_first, order_key
 from cutpoint.operators.joins import lookup_join
 from cutpoint.plans.enrich import ENRICHED_INSPECTIONS_SQL, InspectionTables, enriched_plan, load_tables
+from cutpoint.sources.tables import read_table
 
 # Boroughs kept in the cohort (case-sensitive allow-list).
 COHORT_BOROUGHS = ("Bronx", "Brooklyn", "Manhattan", "Queens")
@@ -88,6 +90,23 @@ def recode_cuisine(df: DataFrame, cuisines: DataFrame, col: str = "cuisine", out
     return lookup_join(df, mapping, col, "__cuisine", [out])
 
 
+@dataclass(frozen=True)
+class StoredStudy:
+    """An enriched table that :func:`~cutpoint.plans.enrich.enrich_inspections` has written.
+
+    Study and model jobs take it in place of the folder of raw tables, and then
+    read the stored rows instead of enriching the export again.  ``data_dir``
+    holds the cuisine taxonomy.
+    """
+
+    enriched: str
+    data_dir: str
+
+
+def _cohort_rows(boroughs: Sequence[str]) -> Column:
+    return F.col("score").isNotNull() & F.col("borough").isin(*boroughs)
+
+
 def cohort_plan(
     tables: InspectionTables,
     boroughs: Sequence[str] = COHORT_BOROUGHS,
@@ -95,10 +114,14 @@ def cohort_plan(
     cutoff: float = A_CUTOFF,
 ) -> DataFrame:
     """Cohort rows as a lazy plan (violation grain, one row per row_id and area)."""
-    row_filter = F.col("score").isNotNull() & F.col("borough").isin(*boroughs)
     # The cohort never reads the outcome text, so it stays out of the de-duplicating shuffle.
-    enriched = enriched_plan(tables, row_filter=row_filter, drop=("action",))
-    out = recode_cuisine(enriched, tables.cuisines)
+    enriched = enriched_plan(tables, row_filter=_cohort_rows(boroughs), drop=("action",))
+    return label_cohort(enriched, tables.cuisines, excluded_groups, cutoff)
+
+
+def label_cohort(enriched: DataFrame, cuisines: DataFrame, excluded_groups: Sequence[str] = EXCLUDED_GROUPS, cutoff: float = A_CUTOFF) -> DataFrame:
+    """Cuisine group, year and pass label of enriched rows; rows without a kept group leave."""
+    out = recode_cuisine(enriched, cuisines)
     out = out.where(F.col("hypercategory").isNotNull() & ~F.col("hypercategory").isin(*excluded_groups))
     out = out.withColumns(
         {
@@ -109,9 +132,12 @@ def cohort_plan(
     return out.select(*COHORT_COLUMNS)
 
 
-def cohort(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    """Cohort rows from the tables under ``data_dir``."""
-    return cohort_plan(load_tables(spark, data_dir), **kwargs)
+def cohort(spark: SparkSession, data_dir: str | StoredStudy, boroughs: Sequence[str] = COHORT_BOROUGHS) -> DataFrame:
+    """Cohort rows from the raw tables under ``data_dir``, or from a stored enriched table."""
+    if isinstance(data_dir, StoredStudy):
+        enriched = spark.read.parquet(data_dir.enriched).where(_cohort_rows(boroughs))
+        return label_cohort(enriched, read_table(spark, data_dir.data_dir, "cuisine_groups"))
+    return cohort_plan(load_tables(spark, data_dir), boroughs)
 
 
 def clean_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

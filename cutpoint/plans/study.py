@@ -26,13 +26,11 @@ from cutpoint.plans.cohort import (
     COHORT_BOROUGHS,
     INITIAL_VISITS_SQL,
     cohort,
-    cohort_plan,
     collapse_visits,
     initial_visits,
     is_initial,
     visit_order,
 )
-from cutpoint.plans.enrich import load_tables
 from cutpoint.sources.shared import materialize
 
 # Scores just under the A cutoff where bunching shows.
@@ -759,7 +757,7 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-factorial OLS of score on borough and cuisine group, Staten Island included."""
-    rows = cohort_plan(load_tables(spark, data_dir), boroughs=(*COHORT_BOROUGHS, "Staten Island"))
+    rows = cohort(spark, data_dir, boroughs=(*COHORT_BOROUGHS, "Staten Island"))
     fit = linear.fit_ols(rows, "score", ["borough", "hypercategory"], interactions=[("borough", "hypercategory")])
     out = [(r["term"], r["estimate"], r["std_error"]) for r in linear.coefficient_rows(fit, with_tests=False)]
     return spark.createDataFrame(out, "term string, estimate double, std_error double")

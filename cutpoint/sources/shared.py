@@ -8,6 +8,7 @@ written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
     otherwise a folder under the SQL warehouse, the other location a cluster
-    names for tables every executor can reach.
+    names for tables every executor can reach.  On a cluster that warehouse
+    must not be a folder on the machine's own disk, where executors would not
+    find each other's files.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cutpoint-work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        _require_shared(warehouse, spark.sparkContext.master)
+        base = f"{warehouse}/cutpoint-work"
     return base.rstrip("/")
 
 
+def _require_shared(folder: str, master: str) -> None:
+    """Raise unless every executor can reach ``folder``: with a local master all can, else not by a local path."""
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master) and re.match(r"file:|/", folder):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {folder} is on one machine")
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -278,7 +278,7 @@ def test_anova_sums_add_up(spark):
     y = np.array([r[2] for r in rows])
     total = ((y - y.mean()) ** 2).sum()
     assert sum(r["sum_sq"] for r in table.values()) == pytest.approx(total)
-    assert [table[s]["df"] for s in ("a", "b", "a:b", "Residuals")] == [2, 1, 2, 54]
+    assert [table[s]["df"] for s in ("a", "b", "a:b", "residuals")] == [2, 1, 2, 54]
 
 
 def test_group_shares_long_and_wide(spark):
