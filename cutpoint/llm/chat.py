@@ -8,6 +8,7 @@ back exactly and no text can pose as a marker.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -17,6 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+@functools.cache
+def _marked(control: tuple[str, ...], backslashes: str) -> re.Pattern:
+    """Finds the first character of control strings that have such backslashes after it."""
+    return re.compile("|".join(f"{re.escape(c[0])}{backslashes}(?={re.escape(c[1:])})" for c in control))
+
+
 @dataclass(frozen=True)
 class Template:
     """How turns are written: ``open`` role ``between`` text ``close``.
@@ -40,16 +47,13 @@ class Template:
     )
     control: tuple[str, ...] = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
-    def _marked(self, backslashes: str) -> re.Pattern:
-        return re.compile("|".join(f"(?<={re.escape(c[0])}){backslashes}(?={re.escape(c[1:])})" for c in self.control))
-
     def escape(self, text: str) -> str:
         """Put one more backslash after the first character of every control string, escaped ones included."""
-        return self._marked(r"\\*").sub(lambda m: m[0] + "\\", text)
+        return _marked(self.control, r"\\*").sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
         """Take one backslash from every escaped control string."""
-        return self._marked(r"\\+").sub(lambda m: m[0][1:], text)
+        return _marked(self.control, r"\\+").sub(lambda m: m[0][:-1], text)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """The turn as marked text in pieces, each with its loss flag."""
