@@ -38,7 +38,8 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, width: int, max_docs:
     It only makes frames smaller; every text is encoded whole.  Too few or too
     short documents give an empty dictionary.
     """
-    rows = docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, max_chars).alias("text")).limit(max_docs).collect()
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    rows = docs.join(F.broadcast(picked), "doc_id").select(F.substring("text", 1, max_chars).alias("text")).limit(max_docs).collect()
     words = encoder(tokenizer_path)
     samples = [_packed(words.encode(r.text), width) for r in rows]
     try:
