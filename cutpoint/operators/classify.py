@@ -7,18 +7,17 @@ penalty, so ``regParam = 1 / (C n_train)`` gives the same optimum; features
 are standardised beforehand with training statistics, so MLlib's own
 standardisation is off.
 
-The training table is checkpointed to the shared folder first: fitting is
-iterative, and a lost executor should cost a re-read of that table, not a
-re-run of the whole upstream plan.
-
-Logistic fits do not iterate over rows.  The summed log loss of ``k``
-identical rows is ``k`` times the loss of one, so the training rows are
-reduced to one row per distinct (feature vector, label) with its count as
-weight, and MLlib minimises the weighted mean loss -- the same objective,
-since the total weight is the row count.  Factor indicators, area attributes
-and calendar years take few distinct values, so every L-BFGS pass reads a
-table bounded by the levels, not by the data; a vector shared by a third of
-all rows is one partial count before the shuffle.
+Models do not iterate over rows.  The summed log loss of ``k`` identical rows is
+``k`` times the loss of one, so :func:`count_rows` reduces a model table to its
+distinct (raw columns, label, split) combinations and their counts, and
+checkpoints those.  Encoding, scaling, fitting and scoring all read that narrow
+table: no wide table of indicators is ever written, and factors, area
+attributes and calendar years take so few distinct values that every pass reads
+a table bounded by their levels, not by the data.  A combination shared by a
+third of all rows is one partial count before the shuffle.
+
+Random forests are the exception: each tree draws rows with replacement, and a
+count drawn as a whole is not the same draw, so they are fitted on rows.
 """
 
 from __future__ import annotations
@@ -29,10 +28,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutpoint.operators.features import factor_levels, fit_scaling, indicator_columns
+from cutpoint.operators.features import Scaling, factor_levels, fit_scaling, indicator_columns
 from cutpoint.operators.joins import with_constants
 from cutpoint.operators.metrics import roc_auc
 from cutpoint.sources.shared import materialize
@@ -40,44 +39,64 @@ from cutpoint.sources.shared import materialize
 
 @dataclass
 class DesignTable:
-    """A model table: keys, label, split flag and encoded feature columns."""
+    """A model table: keys, label, split flag, ``weight`` (rows that each row stands for) and encoded feature columns."""
 
     table: DataFrame
     features: list[str]
     keys: list[str]
-    label: str = "label"
+    encoding: list[tuple[str, Column]]
 
+    def encode_rows(self, df: DataFrame, keys: Sequence[str], label: str, split: str = "is_test", weight: str | None = None) -> DesignTable:
+        """Other rows of the same raw columns in this design's encoding."""
+        return _encoded(df, keys, label, self.encoding, split, weight)
 
-def encode(df: DataFrame, keys: Sequence[str], label: str, categorical: Sequence[str], numeric: Sequence[str], split: str = "is_test", extra: Sequence[tuple[str, object]] = ()) -> DesignTable:
+
+def count_rows(df: DataFrame, columns: Sequence[str], label: str = "label", splits: Sequence[str] = ("is_test",)) -> DataFrame:
+    """One row per distinct combination of the columns, label and split flags, with its number of rows as ``weight``."""
+    return materialize(df.groupBy(*columns, label, *splits).agg(F.count(F.lit(1)).alias("weight")))
+
+
+def encode(
+    df: DataFrame, keys: Sequence[str], label: str, categorical: Sequence[str], numeric: Sequence[str], split: str = "is_test",
+    extra: Sequence[tuple[str, Column]] = (), weight: str | None = None,
+) -> DesignTable:
     """Indicators ``<col>_<level>`` for every present level but the first, plus numeric columns.
 
     Levels are taken over all rows (before the split).  ``extra`` adds
-    (name, expression) feature columns as given.
+    (name, expression) feature columns as given.  Without ``weight`` every row
+    counts once.
     """
-    levels = factor_levels(df, categorical)
-    ind = indicator_columns(levels) + list(extra)
+    encoding = indicator_columns(factor_levels(df, categorical)) + list(extra) + [(c, F.col(c).cast("double")) for c in numeric]
+    return _encoded(df, keys, label, encoding, split, weight)
+
+
+def _encoded(df: DataFrame, keys: Sequence[str], label: str, encoding: list[tuple[str, Column]], split: str, weight: str | None) -> DesignTable:
     table = df.select(
         *keys,
         F.col(label).cast("double").alias("label"),
         F.col(split).alias("is_test"),
-        *[expr.alias(name) for name, expr in ind],
-        *[F.col(c).cast("double").alias(c) for c in numeric],
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
+        *[expr.alias(name) for name, expr in encoding],
     )
-    return DesignTable(table, [n for n, _ in ind] + list(numeric), list(keys))
+    return DesignTable(table, [name for name, _ in encoding], list(keys), encoding)
 
 
-def standardized(design: DesignTable) -> DesignTable:
-    """Scale every feature by the training rows' mean and population SD (SD 0 counts as 1)."""
-    scaling = fit_scaling(design.table.where(~F.col("is_test")), design.features)
-    table = design.table.select(*design.keys, "label", "is_test", *scaling.columns(design.features))
-    return DesignTable(table, design.features, design.keys)
+def training_scaling(design: DesignTable) -> Scaling:
+    """Mean and population SD of every feature over the training rows (SD 0 counts as 1)."""
+    return fit_scaling(design.table.where(~F.col("is_test")), design.features, "weight")
+
+
+def standardized(design: DesignTable, scaling: Scaling | None = None) -> DesignTable:
+    """Scale every feature by the training rows' mean and SD, its own unless ``scaling`` is given."""
+    scaling = scaling or training_scaling(design)
+    table = design.table.select(*design.keys, "label", "is_test", "weight", *scaling.columns(design.features))
+    return DesignTable(table, design.features, design.keys, design.encoding)
 
 
 def assemble(design: DesignTable) -> DataFrame:
-    """Keys, label, split flag and a ``features`` vector, checkpointed for iterative fitting."""
+    """Keys, label, split flag, weight and a ``features`` vector."""
     assembler = VectorAssembler(inputCols=design.features, outputCol="features", handleInvalid="keep")
-    out = assembler.transform(design.table).select(*design.keys, "label", "is_test", "features")
-    return materialize(out)
+    return assembler.transform(design.table).select(*design.keys, "label", "is_test", "weight", "features")
 
 
 def logistic(penalty: str = "l2", C: float = 1.0, n_train: int = 1, max_iter: int = 300, tol: float = 1e-8) -> LogisticRegression:
@@ -93,6 +112,7 @@ def logistic(penalty: str = "l2", C: float = 1.0, n_train: int = 1, max_iter: in
         fitIntercept=True,
         maxIter=max_iter,
         tol=tol,
+        weightCol="weight",
     )
 
 
@@ -103,14 +123,14 @@ def random_forest(trees: int = 200, depth: int = 6, seed: int = 42) -> RandomFor
 
 def gradient_boosting(trees: int = 200, depth: int = 4, rate: float = 0.05, seed: int = 42) -> GBTClassifier:
     """Boosted trees with log loss."""
-    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed, weightCol="weight")
 
 
 def predictions(model, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys, label, P(label 1) as ``p_pass`` and the predicted label (1 when p > 0.5) per row."""
+    """Keys, weight, label, P(label 1) as ``p_pass`` and the predicted label (1 when p > 0.5) per row."""
     p = vector_to_array(F.col("probability"))[1]
     pred = model.transform(rows)
-    return pred.select(*keys, F.col("label").cast("int").alias("label"), p.alias("p_pass"), (p > 0.5).cast("int").alias("predicted"))
+    return pred.select(*keys, "weight", F.col("label").cast("int").alias("label"), p.alias("p_pass"), (p > 0.5).cast("int").alias("predicted"))
 
 
 def fit_predict(assembled: DataFrame, estimator, keys: Sequence[str]):
@@ -120,32 +140,24 @@ def fit_predict(assembled: DataFrame, estimator, keys: Sequence[str]):
 
 
 def evaluate(pred: DataFrame) -> DataFrame:
-    """n_test, accuracy and AUC (ties count half) of test predictions."""
-    acc = pred.agg(F.count(F.lit(1)).alias("n_test"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
-    return with_constants(acc, roc_auc(pred, "label", "p_pass").select("auc"))
-
+    """n_test, accuracy and AUC (ties count half) of test predictions, each row counted ``weight`` times."""
+    n = F.coalesce(F.sum("weight"), F.lit(0))
+    acc = pred.agg(n.alias("n_test"), (F.sum(F.when(F.col("label") == F.col("predicted"), F.col("weight")).otherwise(0)) / F.sum("weight")).alias("accuracy"))
+    return with_constants(acc, roc_auc(pred, "label", "p_pass", "weight").select("auc"))
 
-def weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per distinct (features, label) of ``rows``, weighted by its count, with a ``features`` vector."""
-    cells = rows.groupBy(*[F.col(f) for f in features], "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return assembler.transform(cells).select("label", "weight", "features")
 
+def fit_logistic(design: DesignTable, penalty: str = "l2", C: float = 1.0, score: DesignTable | None = None):
+    """Standardise and fit a penalised logistic regression; return (model, predictions, n_train).
 
-def fit_logistic(design: DesignTable, penalty: str = "l2", C: float = 1.0):
-    """Standardise, fit a penalised logistic regression on weighted cells; return (model, predictions, n_train).
-
-    The standardised rows are checkpointed once; the fit reads their
-    training cells (see the module notes) and predictions are made for every
-    test row.
+    Predictions are made for the test rows of ``score``, which has the same
+    encoding, or else for those of ``design``.
     """
-    rows = materialize(standardized(design).table)
-    cells = weighted_cells(rows.where(~F.col("is_test")), design.features)
-    n_train = int(cells.agg(F.sum("weight")).first()[0] or 0)
-    model = logistic(penalty, C, n_train).setWeightCol("weight").fit(cells)
-    assembler = VectorAssembler(inputCols=design.features, outputCol="features", handleInvalid="keep")
-    test = assembler.transform(rows.where(F.col("is_test")))
-    return model, predictions(model, test, design.keys), n_train
+    scaling = training_scaling(design)
+    train = assemble(standardized(design, scaling)).where(~F.col("is_test"))
+    n_train = int(design.table.where(~F.col("is_test")).agg(F.sum("weight")).first()[0] or 0)
+    model = logistic(penalty, C, n_train).fit(train)
+    scored = standardized(score or design, scaling)
+    return model, predictions(model, assemble(scored).where(F.col("is_test")), scored.keys), n_train
 
 
 def coefficient_table(model, features: Sequence[str]) -> list[tuple[str, float]]:

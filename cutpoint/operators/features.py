@@ -8,6 +8,7 @@ whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -43,18 +44,22 @@ class Scaling:
         return [((F.col(f).cast("double") - F.lit(self.mean[f])) / F.lit(self.sd[f])).alias(f) for f in features]
 
 
-def fit_scaling(train: DataFrame, features: Sequence[str]) -> Scaling:
-    """Mean and population SD of each feature over the training rows, in one aggregate."""
-    row = train.agg(
-        *[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
-        *[F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)],
-    ).first()
-    mean, sd = {}, {}
-    for i, f in enumerate(features):
-        mean[f] = float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0
-        s = row[f"s{i}"]
-        sd[f] = float(s) if s is not None and s > 0 else 1.0
-    return Scaling(mean, sd)
+def fit_scaling(train: DataFrame, features: Sequence[str], weight: str) -> Scaling:
+    """Mean and population SD of each feature over rows that each count ``weight`` times, in two aggregates.
+
+    Squared distances are summed from the known mean, so a feature whose
+    values lie close together far from 0 keeps its precision.
+    """
+    w = F.col(weight)
+    x = [F.col(f).cast("double") for f in features]
+    first = train.agg(F.sum(w), *[F.sum(w * c) for c in x], *[F.min(c) != F.max(c) for c in x]).first()
+    n, sums, varies = first[0], first[1 : 1 + len(x)], first[1 + len(x) :]
+    if not n:
+        return Scaling(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+    mean = [s / n if s is not None else 0.0 for s in sums]
+    squares = train.agg(F.lit(0), *[F.sum(w * (c - m) * (c - m)) for c, m in zip(x, mean)]).first()[1:]
+    sd = [math.sqrt(s / n) if v else 1.0 for s, v in zip(squares, varies)]
+    return Scaling(dict(zip(features, mean)), dict(zip(features, sd)))
 
 
 def long_format(df: DataFrame, keys: Sequence[str], features: Sequence[str], value_type: str = "double") -> DataFrame:

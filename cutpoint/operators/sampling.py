@@ -2,21 +2,22 @@
 
 Every draw orders rows by a seeded hash of a unique key, so the same rows are
 drawn under any partitioning, on any cluster size, and by any engine that has
-MD5.  Large selections (a fifth of all rows for a test set) never sort the
-whole table in one task: quotas come from class counts, and ranks from
-:func:`cutpoint.operators.ranking.running_totals` over hash buckets.
+MD5.  Large selections (a fifth of all rows for a test set) sort no table:
+quotas come from class counts, the last key within a quota is searched through
+counts of ever smaller hash ranges, and every row compares itself with that key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cutpoint.functions.hashing import hash52
 from cutpoint.operators.ranking import hash_bucket, running_totals
 from cutpoint.operators.summaries import crosstab_long
+from cutpoint.sources.shared import materialize
 
 
 class SparseCellsError(ValueError):
@@ -45,11 +46,13 @@ def balanced_sample(df: DataFrame, a: str, b: str, n_per_cell: int, order: Seque
     included).  Spark applies the per-cell limit before the shuffle, so a
     cell holding most of the rows sends only ``n_per_cell`` of them per task.
     """
-    short = sparse_cells(df, a, b, n_per_cell).orderBy(a, b).collect()
+    w = Window.partitionBy(a, b).orderBy(*order)
+    # Checkpointed, for the drawn rows also tell which cells are short.
+    drawn = materialize(df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n_per_cell).drop("_rn"))
+    short = sparse_cells(drawn, a, b, n_per_cell).orderBy(a, b).collect()
     if short:
         raise SparseCellsError([(r[a], r[b], r["n"]) for r in short])
-    w = Window.partitionBy(a, b).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n_per_cell).drop("_rn")
+    return drawn
 
 
 def class_quotas(counts: dict, fraction: float = 0.2) -> dict:
@@ -71,21 +74,42 @@ def class_quotas(counts: dict, fraction: float = 0.2) -> dict:
     return base
 
 
+def _key_at(keys: DataFrame, place: int, few: int = 10_000) -> Row:
+    """The ``place``-th smallest ``key`` (from 1), a struct whose first field ``h`` is a 52-bit hash.
+
+    Counts per hash range tell which range holds it; the search goes on within
+    that range until few enough keys are left to sort.
+    """
+    for bits in (12, 24, 36, 48):
+        bucket = hash_bucket(F.col("key.h"), bits)
+        for found, n in keys.groupBy(bucket.alias("bucket")).count().orderBy("bucket").collect():
+            if place <= n:
+                break
+            place -= n
+        keys = keys.where(bucket == found)
+        if n <= few:
+            break
+    return keys.orderBy("key").offset(place - 1).limit(1).first()["key"]
+
+
 def stratified_split(df: DataFrame, label: str, key_text: Column, tag: str = "42", fraction: float = 0.2, tiebreak: Sequence[Column] = ()) -> DataFrame:
     """Add ``is_test``: per label class, its quota of rows with the smallest H(tag, key).
 
-    Ties of the hash are broken by the key text, then by ``tiebreak``, which
-    must make the order total.  Class counts are the only values brought to
-    the driver.
+    Ties of the hash are broken by the key text, then by the ``tiebreak``
+    columns, ascending with NULL first, which must make the order total.  The
+    driver gets class counts, counts of hash ranges and one key per class;
+    rows are neither shuffled nor sorted.  ``df`` is read several times.
     """
-    h = df.withColumns({"_h": hash52(tag, key_text), "_x": key_text.cast("string"), "_one": F.lit(1)})
+    key = F.struct(hash52(tag, key_text).alias("h"), key_text.cast("string").alias("x"), *[c.alias(f"t{i}") for i, c in enumerate(tiebreak)])
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = class_quotas(counts, fraction)
-    ranked = running_totals(h, [F.col("_h"), F.col("_x"), *tiebreak], ["_one"], by=[label], bucket=hash_bucket(F.col("_h")))
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(quota)
-    return ranked.withColumn("is_test", F.col("below__one") < quota).drop("_h", "_x", "_one", "below__one")
+    is_test = F.lit(False)
+    for c, quota in class_quotas(counts, fraction).items():
+        if quota:
+            keys = df.where(F.col(label) == F.lit(c)).select(key.alias("key"))
+            last = _key_at(keys, quota)
+            bound = F.struct(*[F.lit(last[f.name]).cast(f.dataType).alias(f.name) for f in keys.schema["key"].dataType])
+            is_test = F.when(F.col(label) == F.lit(c), key <= bound).otherwise(is_test)
+    return df.withColumn("is_test", is_test)
 
 
 def group_split(df: DataFrame, entity: str, tag: str = "62", fraction: float = 0.2) -> DataFrame:

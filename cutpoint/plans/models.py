@@ -1,14 +1,13 @@
 """Prediction jobs: splits, feature tables and classifiers of the pass label.
 
 All splits are reproducible seeded-hash selections (see
-:mod:`cutpoint.operators.sampling`).  Models are fitted on MLlib after the
-design table is standardised with training statistics and checkpointed.
-
-A model table is read many times: class counts and hash ranks for the
-split, factor levels, training statistics, the checkpointed design.  So it
-is checkpointed to the shared folder as soon as it is built, and again
-once split: every later pass reads those files instead of re-running the
-enrichment, and a lost executor costs a re-read, not a re-run.
+:mod:`cutpoint.operators.sampling`).  Models are fitted and scored on counts of
+distinct rows (see :mod:`cutpoint.operators.classify`).
+
+A model table is read several times: class counts and thresholds for the
+split, then the counts.  So its few columns are checkpointed to the shared
+folder as soon as it is built: later passes read those files instead of
+re-running the enrichment, and a lost executor costs a re-read, not a re-run.
 """
 
 from __future__ import annotations
@@ -39,8 +38,8 @@ def model_visits(spark: SparkSession, data_dir: str, years: tuple[int, int] = MO
     """Initial visits of the given years with area data, their label and 80/20 stratified split."""
     visits = initial_visits(cohort(spark, data_dir))
     visits = visits.where(F.col("year").between(*years) & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull())
-    visits = materialize(visits.withColumn("label", F.col("grade_binary")))
-    return materialize(sampling.stratified_split(visits, "label", visit_key(), tag="42"))
+    visits = materialize(visits.select("restaurant_id", "inspection_date", *VISIT_CATEGORICAL, *VISIT_NUMERIC, F.col("grade_binary").alias("label")))
+    return sampling.stratified_split(visits, "label", visit_key(), tag="42")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model feature scaled with training-visit mean and population SD."""
     visits = model_visits(spark, data_dir)
     design = classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
-    scaled = classify.standardized(design)
+    scaled = classify.standardized(design, classify.training_scaling(_counted_visits(visits)))
     return long_format(scaled.table.select(*design.keys, "is_test", *design.features), [*design.keys, "is_test"], design.features).select(
         "restaurant_id", "inspection_date", "feature", "value", "is_test"
     )
@@ -81,39 +80,58 @@ def training_table(design: classify.DesignTable, splits: tuple[str, ...] = ("is_
     return long_format(table, [*design.keys, "label", *splits], design.features)
 
 
-def _visit_design(spark: SparkSession, data_dir: str) -> classify.DesignTable:
-    visits = model_visits(spark, data_dir)
-    return classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
+def _counted(rows: DataFrame, categorical: tuple[str, ...], numeric: tuple[str, ...]) -> classify.DesignTable:
+    """Counts of the distinct rows of a model table, encoded."""
+    return classify.encode(classify.count_rows(rows, [*categorical, *numeric]), [], "label", categorical, numeric, weight="weight")
+
+
+def _counted_visits(visits: DataFrame) -> classify.DesignTable:
+    return _counted(visits, VISIT_CATEGORICAL, VISIT_NUMERIC)
 
 
 def pre_inspection_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training table of the pre-inspection model: per visit, label, split and every feature value."""
-    return training_table(_visit_design(spark, data_dir))
+    visits = model_visits(spark, data_dir)
+    return training_table(classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC))
 
 
 def pre_inspection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic P(A) per test visit from borough, cuisine group, area and year."""
-    design = _visit_design(spark, data_dir)
-    _, pred, _ = classify.fit_logistic(design, "l2", 1.0)
+    visits = model_visits(spark, data_dir)
+    design = _counted_visits(visits)
+    _, pred, _ = classify.fit_logistic(design, "l2", 1.0, score=design.encode_rows(visits, ["restaurant_id", "inspection_date"], "label"))
     return pred.select("restaurant_id", "inspection_date", "label", "p_pass", "predicted")
 
 
 def model_comparison(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
     """Ridge logistic, random forest and gradient boosting against the majority baseline, 2022-2025."""
-    rows, _ = _comparison(spark, data_dir, trees)
-    return rows
+    preds, test_rows = _comparison_predictions(spark, data_dir, trees)
+    results = [classify.evaluate(p).select(F.lit(name).alias("model"), "n_test", "accuracy", "auc") for name, p in preds.items()]
+    base = majority_baseline(test_rows, "label", "weight")
+    results.append(base.select(F.lit("baseline").alias("model"), F.col("n").alias("n_test"), "accuracy", "auc"))
+    return _union(results)
 
 
-def _comparison_predictions(spark: SparkSession, data_dir: str, trees: int = 200):
-    """Test predictions of the three compared models, the test rows and the forest with its feature names."""
+def _recent_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, classify.DesignTable]:
     visits = model_visits(spark, data_dir).where(F.col("year").between(*RECENT_YEARS))
-    design = classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
+    return visits, _counted_visits(visits)
+
+
+def _forest(visits: DataFrame, design: classify.DesignTable, trees: int):
+    """Random forest of the training visits: a bootstrap draws visits, not counts."""
+    rows = classify.assemble(design.encode_rows(visits.where(~F.col("is_test")), [], "label"))
+    return classify.random_forest(trees=trees).fit(rows)
+
+
+def _comparison_predictions(spark: SparkSession, data_dir: str, trees: int = 200):
+    """Test predictions of the three compared models and the test rows, as counts."""
+    visits, design = _recent_visits(spark, data_dir)
     _, pred, _ = classify.fit_logistic(design, "l2", 1.0)
-    raw = classify.assemble(design)
-    forest, pred_rf = classify.fit_predict(raw, classify.random_forest(trees=trees), design.keys)
-    _, pred_gb = classify.fit_predict(raw, classify.gradient_boosting(trees=trees), design.keys)
-    preds = {"logistic": pred, "random_forest": pred_rf, "gradient_boosting": pred_gb}
-    return preds, raw.where(F.col("is_test")), (forest, design.features)
+    cells = materialize(classify.assemble(design))  # boosting passes over them for every tree
+    test = cells.where(F.col("is_test"))
+    pred_rf = classify.predictions(_forest(visits, design, trees), test, [])
+    _, pred_gb = classify.fit_predict(cells, classify.gradient_boosting(trees=trees), [])
+    return {"logistic": pred, "random_forest": pred_rf, "gradient_boosting": pred_gb}, test
 
 
 def _union(frames):
@@ -123,33 +141,22 @@ def _union(frames):
     return out
 
 
-def _comparison(spark: SparkSession, data_dir: str, trees: int = 200):
-    preds, test_rows, forest = _comparison_predictions(spark, data_dir, trees)
-    results = [classify.evaluate(p).select(F.lit(name).alias("model"), "n_test", "accuracy", "auc") for name, p in preds.items()]
-    base = majority_baseline(test_rows, "label")
-    results.append(base.select(F.lit("baseline").alias("model"), F.col("n").alias("n_test"), "accuracy", "auc"))
-    return _union(results), forest
-
-
 def model_confusion_counts(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
     """Confusion counts (tn, fp, fn, tp) of each compared model on the test visits."""
-    preds, _, _ = _comparison_predictions(spark, data_dir, trees)
-    return _union([confusion_counts(p, "label", "predicted").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
+    preds, _ = _comparison_predictions(spark, data_dir, trees)
+    return _union([confusion_counts(p, "label", "predicted", "weight").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
 
 
 def model_roc_points(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
     """ROC curve of each compared model's P(A) on the test visits, collinear points dropped."""
-    preds, _, _ = _comparison_predictions(spark, data_dir, trees)
-    return _union([roc_points(p, "label", "p_pass").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
+    preds, _ = _comparison_predictions(spark, data_dir, trees)
+    return _union([roc_points(p, "label", "p_pass", weight="weight").select(F.lit(name).alias("model"), "*") for name, p in preds.items()])
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, trees: int = 200) -> DataFrame:
     """Top k features of the comparison's random forest by normalised impurity decrease."""
-    visits = model_visits(spark, data_dir).where(F.col("year").between(*RECENT_YEARS))
-    design = classify.encode(visits, ["restaurant_id", "inspection_date"], "label", VISIT_CATEGORICAL, VISIT_NUMERIC)
-    raw = classify.assemble(design)
-    forest, _ = classify.fit_predict(raw, classify.random_forest(trees=trees), design.keys)
-    imp = forest.featureImportances.toArray()
+    visits, design = _recent_visits(spark, data_dir)
+    imp = _forest(visits, design, trees).featureImportances.toArray()
     pairs = sorted(zip(design.features, [float(v) for v in imp]), key=lambda p: (-p[1], p[0]))[:k]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(pairs)], "rank int, feature string, importance double")
 
@@ -159,7 +166,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, k: int = 15,
 
 def _row_split(rows: DataFrame, tag: str) -> DataFrame:
     return sampling.stratified_split(
-        rows, "label", F.col("row_id").cast("string"), tag=tag, tiebreak=[F.col("row_id"), F.col("nta2020").asc_nulls_first()]
+        rows, "label", F.col("row_id").cast("string"), tag=tag, tiebreak=[F.col("row_id"), F.col("nta2020")]
     )
 
 
@@ -168,22 +175,27 @@ def violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cohort(spark, data_dir).where(
         is_initial() & F.col("violation_category").isNotNull() & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull()
     )
-    return materialize(_row_split(materialize(rows.withColumn("label", F.col("grade_binary"))), "42"))
+    columns = ("row_id", "nta2020", *VIOLATION_CATEGORICAL, *VIOLATION_NUMERIC)
+    return _row_split(materialize(rows.select(*columns, F.col("grade_binary").alias("label"))), "42")
 
 
-def _violation_design(spark: SparkSession, data_dir: str):
-    rows = violation_rows(spark, data_dir)
-    return classify.encode(rows, ["row_id", "nta2020"], "label", ("violation_category", "borough", "hypercategory"), ("mdewrke", "pop_1e"))
+VIOLATION_CATEGORICAL = ("violation_category", "borough", "hypercategory")
+VIOLATION_NUMERIC = ("mdewrke", "pop_1e")
+
+
+def _counted_violations(spark: SparkSession, data_dir: str) -> classify.DesignTable:
+    return _counted(violation_rows(spark, data_dir), VIOLATION_CATEGORICAL, VIOLATION_NUMERIC)
 
 
 def violation_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training table of the violation model: per violation row, label, split and every feature value."""
-    return training_table(_violation_design(spark, data_dir))
+    rows = violation_rows(spark, data_dir)
+    return training_table(classify.encode(rows, ["row_id", "nta2020"], "label", VIOLATION_CATEGORICAL, VIOLATION_NUMERIC))
 
 
 def violation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge logistic of the pass label on violation category, place and cuisine: test metrics."""
-    design = _violation_design(spark, data_dir)
+    design = _counted_violations(spark, data_dir)
     _, pred, n_train = classify.fit_logistic(design, "l2", 1.0)
     ev = classify.evaluate(pred)
     return ev.select(F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"), "accuracy", "auc")
@@ -191,13 +203,13 @@ def violation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of the violation model's P(A) on its test rows, collinear points dropped."""
-    _, pred, _ = classify.fit_logistic(_violation_design(spark, data_dir), "l2", 1.0)
-    return roc_points(pred, "label", "p_pass")
+    _, pred, _ = classify.fit_logistic(_counted_violations(spark, data_dir), "l2", 1.0)
+    return roc_points(pred, "label", "p_pass", weight="weight")
 
 
 def violation_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised ridge coefficients of the violation categories, ranked by magnitude."""
-    design = _violation_design(spark, data_dir)
+    design = _counted_violations(spark, data_dir)
     model, _, _ = classify.fit_logistic(design, "l2", 1.0)
     prefix = "violation_category_"
     coefs = [(f[len(prefix):], c) for f, c in classify.coefficient_table(model, design.features) if f.startswith(prefix)]
@@ -213,13 +225,14 @@ RECORD_NUMERIC = ("mdewrke", "pop_1e")
 
 def record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort rows with category, inspection type and area data; label, both splits."""
-    rows = materialize(cohort(spark, data_dir))
+    columns = ("row_id", "nta2020", "restaurant_id", *RECORD_CATEGORICAL, *RECORD_NUMERIC)
+    rows = materialize(cohort(spark, data_dir).select(*columns, F.col("grade_binary").alias("label")))
     model_rows = rows.where(
         F.col("violation_category").isNotNull() & F.col("inspection_type").isNotNull() & F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull()
-    ).withColumn("label", F.col("grade_binary"))
+    )
     strat = _row_split(model_rows, "62").withColumnRenamed("is_test", "is_test_stratified")
     groups = sampling.group_split(rows, "restaurant_id", tag="62").withColumnRenamed("is_test", "is_test_grouped")
-    return materialize(strat.join(groups, "restaurant_id", "left"))
+    return strat.join(groups, "restaurant_id", "left")
 
 
 def record_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,16 +241,20 @@ def record_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     design = classify.encode(rows, ["row_id", "nta2020", "is_test_grouped"], "label", RECORD_CATEGORICAL, RECORD_NUMERIC, split="is_test_stratified")
     table = design.table.withColumnRenamed("is_test", "is_test_stratified")
     keys = ["row_id", "nta2020"]
-    out = classify.DesignTable(table.select(*keys, "label", "is_test_stratified", "is_test_grouped", *design.features), design.features, keys)
+    out = classify.DesignTable(table.select(*keys, "label", "is_test_stratified", "is_test_grouped", *design.features), design.features, keys, design.encoding)
     return training_table(out, ("is_test_stratified", "is_test_grouped"))
 
 
+def _record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.count_rows(record_rows(spark, data_dir), [*RECORD_CATEGORICAL, *RECORD_NUMERIC], splits=("is_test_stratified", "is_test_grouped"))
+
+
 def record_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level against restaurant-grouped split, ridge against lasso: test metrics."""
-    rows = record_rows(spark, data_dir)
+    counts = _record_counts(spark, data_dir)
     out = None
     for split in ("stratified", "grouped"):
-        design = classify.encode(rows, ["row_id", "nta2020"], "label", RECORD_CATEGORICAL, RECORD_NUMERIC, split=f"is_test_{split}")
+        design = classify.encode(counts, [], "label", RECORD_CATEGORICAL, RECORD_NUMERIC, split=f"is_test_{split}", weight="weight")
         for penalty in ("l2", "l1"):
             _, pred, _ = classify.fit_logistic(design, penalty, 1.0)
             ev = classify.evaluate(pred).select(F.lit(split).alias("split"), F.lit(penalty).alias("penalty"), F.col("n_test").cast("bigint"), "accuracy", "auc")
@@ -257,12 +274,12 @@ ABLATIONS = {
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the ridge record model refitted without each feature block."""
-    rows = record_rows(spark, data_dir)
+    counts = _record_counts(spark, data_dir)
     out = None
     for variant, dropped in ABLATIONS.items():
         cats = [c for c in RECORD_CATEGORICAL if c not in dropped]
         nums = [c for c in RECORD_NUMERIC if c not in dropped]
-        design = classify.encode(rows, ["row_id", "nta2020"], "label", cats, nums, split="is_test_stratified")
+        design = classify.encode(counts, [], "label", cats, nums, split="is_test_stratified", weight="weight")
         _, pred, _ = classify.fit_logistic(design, "l2", 1.0)
         ev = classify.evaluate(pred).select(F.lit(variant).alias("variant"), F.lit(len(design.features)).cast("int").alias("n_features"), "accuracy", "auc")
         out = ev if out is None else out.unionByName(ev)
@@ -333,7 +350,7 @@ ENTITY_NUMERIC = ("num_inspections", "num_violations", "mdewrke", "pop_1e")
 def _entity_rows(spark: SparkSession, data_dir: str):
     """Split restaurant features and the cited-category indicator columns."""
     feats = materialize(restaurant_features(spark, data_dir).withColumn("label", F.col("grade_binary")))
-    feats = materialize(sampling.stratified_split(feats, "label", F.col("restaurant_id").cast("string"), tag="62"))
+    feats = sampling.stratified_split(feats, "label", F.col("restaurant_id").cast("string"), tag="62")
     cats = factor_levels(feats.select(F.explode("cited_categories").alias("c")), ["c"])["c"]
     multi_hot = [(f"cited_{c}", F.array_contains("cited_categories", F.lit(c)).cast("int")) for c in cats]
     return feats, multi_hot
@@ -348,9 +365,10 @@ def entity_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant pass label from borough, cuisine, counts and area, optionally cited categories."""
     feats, multi_hot = _entity_rows(spark, data_dir)
+    counts = classify.count_rows(feats, [*ENTITY_CATEGORICAL, *ENTITY_NUMERIC, "cited_categories"])
     out = None
     for variant, extra in (("base", []), ("multi_hot", multi_hot)):
-        design = classify.encode(feats, ["restaurant_id"], "label", ENTITY_CATEGORICAL, ENTITY_NUMERIC, extra=extra)
+        design = classify.encode(counts, [], "label", ENTITY_CATEGORICAL, ENTITY_NUMERIC, extra=extra, weight="weight")
         for penalty, c in ENTITY_MODELS:
             _, pred, _ = classify.fit_logistic(design, penalty, c)
             ev = classify.evaluate(pred).select(

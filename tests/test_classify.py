@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutpoint.operators import classify
+from cutpoint.operators.features import fit_scaling
 
 
 def _design(spark, n=400, seed=0):
@@ -53,24 +54,39 @@ def test_lasso_meets_subgradient_conditions(spark):
     assert abs(np.sum(p - y)) < 1e-2
 
 
-def test_weighted_cells_fit_equals_row_fit(spark):
-    # Factor-only features: 400 rows collapse to at most 3 x 2 x 2 weighted cells.
+def test_fit_on_counts_equals_fit_on_rows(spark):
+    # Factor-only features: 400 rows collapse to at most 3 x 2 x 2 x 2 counts.
     rng = np.random.default_rng(3)
     n = 400
     grp = rng.choice(["a", "b", "c"], n)
     band = rng.choice(["lo", "hi"], n)
     y = (rng.random(n) < np.where(grp == "a", 0.7, 0.4)).astype(int)
-    rows = [(i, str(g), str(b), int(t), bool(i % 4 == 0)) for i, (g, b, t) in enumerate(zip(grp, band, y))]
-    df = spark.createDataFrame(rows, "id long, grp string, band string, y int, is_test boolean")
-    design = classify.encode(df, ["id"], "y", ["grp", "band"], [])
-    model, pred, n_train = classify.fit_logistic(design, "l2", 0.5)
-    cells = classify.weighted_cells(classify.standardized(design).table.where(~F.col("is_test")), design.features)
-    assert cells.count() <= 3 * 2 * 2
+    rows = [(i, str(g), str(b), 7.1, int(t), bool(i % 4 == 0)) for i, (g, b, t) in enumerate(zip(grp, band, y))]
+    df = spark.createDataFrame(rows, "id long, grp string, band string, same double, y int, is_test boolean")
+    counts = classify.count_rows(df, ["grp", "band", "same"], "y")
+    assert counts.count() <= 24
+    design = classify.encode(counts, [], "y", ["grp", "band"], ["same"], weight="weight")
+    by_row = design.encode_rows(df, ["id"], "y")
+    model, pred, n_train = classify.fit_logistic(design, "l2", 0.5, score=by_row)
     assert n_train == 300
-    row_model, row_pred = classify.fit_predict(classify.assemble(classify.standardized(design)), classify.logistic("l2", 0.5, n_train), ["id"])
+    row_model, row_pred, row_n = classify.fit_logistic(by_row, "l2", 0.5)
+    assert row_n == 300
     assert np.allclose(model.coefficients.toArray(), row_model.coefficients.toArray(), atol=1e-5)
     assert model.intercept == pytest.approx(row_model.intercept, abs=1e-5)
     a = {r.id: r.p_pass for r in pred.collect()}
     b = {r.id: r.p_pass for r in row_pred.collect()}
     assert a.keys() == b.keys() and len(a) == 100
     assert max(abs(a[k] - b[k]) for k in a) < 1e-6
+    # Metrics of the counts are those of the rows.
+    counted = classify.evaluate(classify.fit_logistic(design, "l2", 0.5)[1]).first()
+    assert counted.n_test == 100
+    assert counted == pytest.approx(tuple(classify.evaluate(row_pred).first()), abs=1e-9)
+
+
+def test_scaling_counts_rows_by_weight(spark):
+    df = spark.createDataFrame([(2021.0, 0.1, 1), (2024.0, 0.1, 3), (2022.0, 0.1, 6)], "year double, same double, weight long")
+    scaling = fit_scaling(df, ["year", "same"], "weight")
+    years = np.repeat([2021.0, 2024.0, 2022.0], [1, 3, 6])
+    assert scaling.mean["year"] == pytest.approx(years.mean(), abs=1e-9)
+    assert scaling.sd["year"] == pytest.approx(years.std(), abs=1e-9)
+    assert scaling.sd["same"] == 1.0

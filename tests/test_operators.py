@@ -239,6 +239,21 @@ def test_stratified_split_takes_smallest_hashes(spark):
     assert got == sorted(h[:8])
 
 
+def test_threshold_key_is_found_in_ever_smaller_ranges(spark):
+    # Hashes crowd in one range of every size, some repeat, and equal keys differ in a last field that may be missing.
+    rows = [(h, str(h), t) for h in (0, 5, 5 << 40, *(((7 << 40) + i) for i in range(30)), 9 << 45) for t in (None, "a")]
+    keys = spark.createDataFrame(rows, "h long, x string, t string").select(F.struct("h", "x", "t").alias("key"))
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2] is not None, r[2] or ""))
+    for place in (1, 4, 5, 17, 40, len(rows)):
+        assert tuple(sampling._key_at(keys, place, few=2)) == ordered[place - 1]
+
+
+def test_stratified_split_breaks_ties_with_missing_values_first(spark):
+    df = spark.createDataFrame([(1, area, 0) for area in ("c", None, "b", "a", "d")], "id long, area string, label int")
+    out = sampling.stratified_split(df, "label", F.col("id").cast("string"), fraction=0.4, tiebreak=[F.col("area")])
+    assert {r.area for r in out.collect() if r.is_test} == {None, "a"}
+
+
 def test_group_split_is_whole_entities(spark):
     df = spark.createDataFrame([(e, k) for e in range(25) for k in range(3)], "restaurant_id long, k int")
     out = sampling.group_split(df, "restaurant_id").collect()
