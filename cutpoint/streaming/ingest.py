@@ -13,11 +13,11 @@ folder, one micro-batch per file or more):
 * :func:`start_visit_upserts` keeps a visit table and monthly visit counts up
   to date.  A streaming aggregation per (restaurant, date) holds each visit's
   state; every micro-batch emits the visits it changed, and ``foreachBatch``
-  writes them to a change log partitioned by month, in a folder named by the
+  writes them to a change log sorted by month, in a folder named by the
   batch id.  Rewriting a batch after a restart replaces that folder, so a
   replayed batch never adds rows twice.  The same micro-batch then recomputes
   the (month, borough) counts of the months it touched from the change log
-  (partition pruning on month), so late rows update their month.
+  (whose row groups are skipped by month), so late rows update their month.
 
 Readers take the latest version of every key from those change logs.
 :func:`compact_visits` (run by the stream every ``compact_every`` batches,
@@ -26,6 +26,9 @@ up to a batch and records it in a small index only once it is complete;
 the month counts are snapshotted with it.  Readers and the month
 recomputation then read the newest snapshot plus the batches after it, so the
 rows they read stop growing with the number of micro-batches.
+
+Both jobs keep state for every row_id, so they start with the RocksDB state
+store, which holds it on the executors' disks, unless the session names another.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from cutpoint.functions.parse import parse_int, parse_mdy_date
@@ -69,6 +72,21 @@ A_CUTOFF = 13
 VISIT_COLUMNS = ("restaurant_id", "inspection_date", "score", "boro", "n_rows", "last_extracted_at")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with state on disk; a query takes its settings from the session as it starts."""
+    if spark.conf.get(STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def read_export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The raw export as a stream of the Parquet files arriving in ``landing_dir``."""
     return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
@@ -86,13 +104,8 @@ def start_enrichment(
     raw = read_export_stream(spark, landing_dir, files_per_batch)
     kept = typed_rows(raw).where(valid_row()).dropDuplicates(["row_id"])
     enriched = enrich_rows(kept, side)
-    return (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", sink_dir)
-        .start()
-    )
+    writer = enriched.writeStream.format("parquet").outputMode("append")
+    return _start(spark, writer.option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
 
 
 def read_enriched(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -195,7 +208,9 @@ def compact_visits(spark: SparkSession, table_dir: str, through_batch: int | Non
     if latest_snapshot(spark, table_dir, before=through_batch + 1) == through_batch:
         return through_batch
     rows = visit_log(spark, table_dir, before=through_batch).where(F.col("batch_id") <= through_batch)
-    latest_versions(rows).write.mode("overwrite").partitionBy("month").parquet(
+    # Ranges are of like size whatever a month holds, and each touches few months, so few files are written.
+    ranges = latest_versions(rows).repartitionByRange("month", "restaurant_id", "inspection_date")
+    ranges.write.mode("overwrite").partitionBy("month").parquet(
         f"{table_dir}/visit_snapshots/through_batch={through_batch}"
     )
     months = month_log(spark, table_dir, before=through_batch)
@@ -226,7 +241,7 @@ def _visit_batch_writer(table_dir: str, compact_every: int | None):
         spark = batch.sparkSession
         changed = batch.withColumn("month", F.trunc("inspection_date", "month"))
         batch_dir = f"{visits_dir}/batch_id={batch_id}"
-        changed.write.mode("overwrite").partitionBy("month").parquet(batch_dir)
+        changed.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_dir)
         # Read the batch back rather than recomputing the stateful micro-batch.
         touched = [r["month"] for r in spark.read.parquet(batch_dir).select("month").distinct().collect()]
         if touched:
@@ -253,13 +268,8 @@ def start_visit_upserts(
     writes a snapshot of the visit table (:func:`compact_visits`).
     """
     raw = read_export_stream(spark, landing_dir, files_per_batch)
-    return (
-        visit_state(raw)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_visit_batch_writer(table_dir, compact_every))
-        .start()
-    )
+    writer = visit_state(raw).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    return _start(spark, writer.foreachBatch(_visit_batch_writer(table_dir, compact_every)))
 
 
 def read_visits(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -117,3 +117,17 @@ def test_unrecorded_snapshot_left_by_a_crash_is_written_again(spark):
     assert ingest.compact_visits(spark, table) == newest
     assert ingest.latest_snapshot(spark, table) == newest
     assert sorted(ingest.read_visits(spark, table).collect()) == expected
+
+
+def test_files_per_batch_do_not_grow_with_months(spark):
+    landing, table, ckpt = shared_dir(spark, "f-landing"), shared_dir(spark, "f-table"), shared_dir(spark, "f-ckpt")
+    # Made-up visits: four restaurants on the first day of each of 36 months.
+    days = [f"{m % 12 + 1:02d}/01/{2020 + m // 12}" for m in range(36)]
+    _land(spark, [(i * 36 + m, i, "A", "Queens", "1", "Thai", day, "cited", "V1", None, None, "12", None, 0.5, 0.5, T(2023, 1, 8)) for i in range(4) for m, day in enumerate(days)], landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt, compact_every=1))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(spark.read.parquet(f"{table}/visits/batch_id=0").inputFiles()) <= tasks
+    assert len(spark.read.parquet(f"{table}/visit_snapshots/through_batch=0").inputFiles()) <= 36 + tasks
+    assert ingest.read_visits(spark, table).count() == 144
+    settings = "".join(r.value for r in spark.read.text(f"{ckpt}/offsets/0").collect())
+    assert ingest.ROCKSDB in settings and spark.conf.get(ingest.STATE_STORE, None) is None
