@@ -25,8 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every near-duplicate group."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of every group linked by a similarity of 80 percent or more."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

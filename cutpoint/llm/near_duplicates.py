@@ -13,6 +13,7 @@ others are skipped, so a large group yields one link per member, not all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,25 @@ from pyspark.sql import functions as F
 from cutpoint.sources.shared import materialize, shared_dir
 
 COORDINATES = 64
-#: Coordinates on which two signatures must agree.  Sets with a similarity of 0.85 agree on 54 of 64, with a standard
-#: deviation of 2.9, so about one such pair in a million falls below.
-MATCHES = 40
 SHINGLE = 5
 
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, digest binary, signature array<int>"
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates on which two signatures must agree, so that at most one pair in a million with that similarity falls below.
+
+    Each coordinate agrees with a chance equal to the similarity of the sets.
+    """
+    share, below = percent / 100, 0.0
+    for n in range(COORDINATES):
+        below += comb(COORDINATES, n) * share**n * (1 - share) ** (COORDINATES - n)
+        if below > 1e-6:
+            return max(n, 1)
+    return COORDINATES
+
+
 class _WordHashes(dict):
     """64-bit hash of each word, remembered for up to a million words."""
 
@@ -85,20 +96,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 done, sets = i, []
 
 
-def _meetings(classes: DataFrame) -> DataFrame:
+def _meetings(classes: DataFrame, matches: int) -> DataFrame:
     """(hub, rep): classes that share a prefix posting appear under the same hub, its smallest member."""
     postings = classes.select("rep", F.posexplode("signature").alias("at", "value"))
     postings = postings.select("rep", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("n"), F.min("rep").alias("hub")).where("n > 1")
     # At most one entry per coordinate is gathered for a class.
     lists = postings.join(shared, "posting").groupBy("rep").agg(F.array_sort(F.collect_list(F.struct("n", "posting", "hub"))).alias("postings"))
-    prefix = F.slice("postings", F.lit(1), F.size("postings") - (MATCHES - 1))
-    return lists.where(F.size("postings") >= MATCHES).select("rep", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["hub"]))).alias("hub"))
+    prefix = F.slice("postings", F.lit(1), F.size("postings") - (matches - 1))
+    return lists.where(F.size("postings") >= matches).select("rep", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["hub"]))).alias("hub"))
 
 
 def _links_within(sets: list[np.ndarray], signatures: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Confirmed links that join the rows of one block, or those of two blocks with each other; no link closes a cycle."""
-    sizes = np.array([len(s) for s in sets])
+    sizes, matches = np.array([len(s) for s in sets]), least_matches(percent)
     ends = np.cumsum(sizes)
     ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marked = np.zeros(int(ids.max()) + 1, bool)
@@ -107,7 +118,7 @@ def _links_within(sets: list[np.ndarray], signatures: np.ndarray, blocks: np.nda
         rest = np.arange(i + 1, len(sets))
         open_ = (joined[rest] != joined[i]) & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))
         rest = rest[open_ & (blocks[rest] != blocks[i])] if two else rest[open_]
-        rest = rest[(signatures[rest] == signatures[i]).sum(1) >= MATCHES]
+        rest = rest[(signatures[rest] == signatures[i]).sum(1) >= matches]
         if len(rest):
             own = ids[ends[i] - sizes[i] : ends[i]]
             marked[own] = True
@@ -166,7 +177,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 85, block_rows: int = 1000, block_shingles: int = 2_000_000) -> DataFrame:
-    """Link documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more (85 to 100).
+    """Link documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more (20 to 100).
 
     ``docs`` needs doc_id (identifying a text) and text; other columns are
     ignored.  Returns one row per row of ``docs``: doc_id, n_shingles,
@@ -185,7 +196,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, block_rows: int =
     classes.write.parquet(folder)
     classes = spark.read.schema("digest binary, rep long, n_shingles long, signature array<int>").parquet(folder)
 
-    meetings = materialize(_meetings(classes))
+    meetings = materialize(_meetings(classes, least_matches(percent)))
     members = meetings.join(classes.select("rep", "n_shingles"), "rep")
     hubs = members.groupBy("hub").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1")
     blocks = F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("size") / block_shingles))

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from cutpoint.llm import decontamination, near_duplicates
 
 
@@ -58,6 +59,17 @@ def test_one_of_each_group_stays(copies):
     assert near_duplicates.group_near_duplicates(copies.limit(0)).count() == 0
 
 
+def test_training_data_keeps_no_copies_from_80_percent(spark, copies):
+    texts = {r.doc_id: r.text for r in copies.collect()}
+    expected = {group for _, group in components(texts, 80).values()}
+    assert len(expected) < len({group for _, group in components(texts, 85).values()})
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, copies, "").collect()} == expected
+
+
+def test_fewer_matches_are_asked_of_less_similar_sets():
+    assert [near_duplicates.least_matches(p) for p in (80, 85, 100)] == [34, 39, 64]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 2000), (2000, 1500), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
