@@ -51,6 +51,12 @@ class TokenEncoder(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _is_letters(self, word: str) -> bool:
+        """Whether a word is letters alone, also once normalised: some letters turn into a letter and a mark, which are split."""
+        if not word.isalpha():
+            return False
+        return word.isascii() or not self.tokenizer.normalizer or self.tokenizer.normalizer.normalize_str(word).isalpha()
+
     def _letters(self, word: str) -> bytes:
         normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
         ids = [t.id for t in self.model.tokenize(normal.translate(self.pieces))]
@@ -62,11 +68,12 @@ class TokenEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_TAIL) if self.by_letter else ""
-        if len(stem) < len(word) and stem.isalpha():
+        letters = self._is_letters(stem)
+        if letters and len(stem) < len(word):
             return self[stem] + self[word[len(stem) :]]
         if len(self) >= self.max_words:
             self.clear()
-        self[word] = ids = self._letters(word) if stem.isalpha() else self._whole(word)
+        self[word] = ids = self._letters(word) if letters else self._whole(word)
         return ids
 
     def encode(self, text: str | None) -> bytes:

@@ -27,6 +27,13 @@ def test_words_encode_as_whole_texts(documents, tokenizer_path, expected):
         assert words.encode(r.text) + struct.pack("<I", END) == expected[r.doc_id]
 
 
+def test_letters_that_normalise_to_a_letter_and_a_mark(tokenizer_path):
+    words, plain = TokenEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    for text in ("İstanbul", "a \u0958b, x\u0958. İ.", "\ufb4c! é."):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert words.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_token_files_round_trip(spark, documents, tokenizer_path, expected):
     path = shared_dir(spark, f"files-{uuid.uuid4().hex}")
     token_files.write_token_files(documents, path, tokenizer_path, END, 49_408, block_bytes=2000)
