@@ -3,8 +3,9 @@
 A page is read as a stream of parser events and cut into lines, one per
 block-level element.  Lines rich in text against their tags, after smoothing
 over their neighbours, form the content cluster; the smallest element that
-holds most of that cluster is the article, and all its lines are returned but
-those of menus, forms, notices and the like.
+holds most of that cluster is the article, with the borders of an article or
+main element where one holds it.  All its lines are returned but those of
+menus, forms, notices and the like.
 """
 
 from __future__ import annotations
@@ -94,6 +95,38 @@ def _content(lines: list[tuple[str, int, tuple[int, ...]]], sigma: float) -> np.
     return smooth >= 0.5 * smooth.mean()
 
 
+def _region(lines: list[tuple[str, int, tuple[int, ...]]], kinds: dict[int, str], sigma: float) -> int | None:
+    """Number of the element that holds the article; None stands for the whole page."""
+
+    def outermost(tag: str, path: tuple[int, ...]) -> int | None:
+        return next((n for n in path if kinds[n] == tag), None)
+
+    content = [line for line, dense in zip(lines, _content(lines, sigma)) if dense]
+    # Every article element is a story of its own, and so is the text outside them; the one with most of the content counts alone.
+    for tag in ("main", "article"):
+        held: dict[int | None, int] = {}
+        for text, _, path in content:
+            number = outermost(tag, path)
+            held[number] = held.get(number, 0) + len(text)
+        most = max(held, key=held.get)
+        if held[most] > 0.75 * sum(held.values()):
+            content = [line for line in content if outermost(tag, line[2]) == most]
+            if tag == "article" and most is not None:
+                return most
+    mass: dict[int, int] = {}
+    for text, _, path in content:
+        for number in path:
+            mass[number] = mass.get(number, 0) + len(text)
+    # Containers are numbered in page order, so the last one that holds most of the text is the innermost.
+    inner = max((n for n, m in mass.items() if m > 0.75 * sum(len(text) for text, _, _ in content)), default=None)
+    main = outermost("main", content[0][2])
+    # A main element ends where the article does, unless it holds other stories too.
+    if main in mass and all(main in path for _, _, path in content):
+        if all(inner in path or outermost("article", path) is None for _, _, path in lines if main in path):
+            return main
+    return inner
+
+
 def main_text(html: str | None, sigma: float = 1.0, piece: int = 1 << 16) -> str:
     """The article's blocks, white space made single spaces, joined by blank lines; empty if there is none."""
     parser = _Lines()
@@ -101,23 +134,10 @@ def main_text(html: str | None, sigma: float = 1.0, piece: int = 1 << 16) -> str
         parser.feed(html[at : at + piece])
     parser.close()
     parser._end_line()
-    lines = parser.lines
-    # An article or main element with text says itself where the content is.
-    named = {n for n, tag in parser.kinds.items() if tag in ("article", "main")}
-    stated = [line for line in lines if not named.isdisjoint(line[2])]
-    lines = stated or lines
-    if not lines:
+    if not parser.lines:
         return ""
-    mass: dict[int, int] = {}
-    total = 0
-    for (text, _, path), content in zip(lines, _content(lines, sigma)):
-        if content:
-            total += len(text)
-            for number in named.intersection(path) if stated else path:
-                mass[number] = mass.get(number, 0) + len(text)
-    # Containers are numbered in page order, so the last one that holds most of the text is the innermost.
-    region = max((n for n, m in mass.items() if m > 0.75 * total), default=None)
-    return "\n\n".join(text for text, _, path in lines if region is None or region in path)
+    region = _region(parser.lines, parser.kinds, sigma)
+    return "\n\n".join(text for text, _, path in parser.lines if region is None or region in path)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

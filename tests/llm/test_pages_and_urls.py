@@ -20,6 +20,8 @@ BODY = "A long enough paragraph of plain article text, with &amp; a reference an
         (f"<main><section><p>{BODY}</section><section><p>Other part.</section><form>Send <input></form></main><p>Elsewhere", f"{BODY}\n\nOther part."),
         (f"<article><p class=notice>Cookies!<p>{BODY} <i>a</i>b\n\n  c</p><div class='user-comments'><p>{BODY}{BODY}</p></div></article>", f"{BODY} ab c"),
         (f"<article><p>{BODY}</p>unclosed &lt;tail", f"{BODY}\n\nunclosed <tail"),
+        (f"<div><h1>Title</h1>{f'<p>{BODY}</p>' * 5}</div><article><h2>Other story</h2><p>Read on.</p></article>", "\n\n".join(["Title", *[BODY] * 5])),
+        (f"<main><div>{f'<p>{BODY}</p>' * 5}</div><article><p>Another story, told in short.</p></article></main>", "\n\n".join([BODY] * 5)),
     ],
 )
 def test_main_text(html, expected):
