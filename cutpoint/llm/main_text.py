@@ -3,7 +3,7 @@
 A page is read as a stream of parser events and cut into lines, one per
 block-level element.  Lines rich in text against their tags, after smoothing
 over their neighbours, form the content cluster; the smallest element that
-holds most of that cluster is the article, with the borders of an article or
+holds all of that cluster is the article, with the borders of an article or
 main element where one holds it.  All its lines are returned but those of
 menus, forms, notices and the like.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
 #: Elements that hold blocks and are tracked to find the article.
 CONTAINERS = frozenset("html body main article section div td ul ol dl table blockquote figure details".split())
+#: Containers that are a part of an article, however much of its text they hold.
+PARTS = frozenset("td ul ol dl table blockquote figure details".split())
 #: Elements that start and end a line.
 BLOCKS = SKIPPED | CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr th thead tbody tfoot caption hr address figcaption hgroup fieldset legend summary center".split())
 #: Elements without an end tag.
@@ -113,17 +116,14 @@ def _region(lines: list[tuple[str, int, tuple[int, ...]]], kinds: dict[int, str]
             content = [line for line in content if outermost(tag, line[2]) == most]
             if tag == "article" and most is not None:
                 return most
-    mass: dict[int, int] = {}
-    for text, _, path in content:
-        for number in path:
-            mass[number] = mass.get(number, 0) + len(text)
-    # Containers are numbered in page order, so the last one that holds most of the text is the innermost.
-    inner = max((n for n, m in mass.items() if m > 0.75 * sum(len(text) for text, _, _ in content)), default=None)
-    main = outermost("main", content[0][2])
+    # Containers are numbered in page order, so the last one that holds every line of the content is the smallest.
+    shared = sorted(set(content[0][2]).intersection(*(path for _, _, path in content)))
+    sections = list(takewhile(lambda n: kinds[n] not in PARTS, shared))
+    inner = sections[-1] if sections else None
+    main = next((n for n in sections if kinds[n] == "main"), None)
     # A main element ends where the article does, unless it holds other stories too.
-    if main in mass and all(main in path for _, _, path in content):
-        if all(inner in path or outermost("article", path) is None for _, _, path in lines if main in path):
-            return main
+    if main is not None and all(inner in path or outermost("article", path) is None for _, _, path in lines if main in path):
+        return main
     return inner
 
 

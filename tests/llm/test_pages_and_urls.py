@@ -29,6 +29,13 @@ def test_main_text(html, expected):
     assert main_text(html) == main_text(html, piece=3)
 
 
+@pytest.mark.parametrize("part", ["<ul>{}</ul>", "<table><tr><td>{}</table>", "<blockquote><div>{}</div></blockquote>", "<div>{}</div>"])
+def test_an_article_is_more_than_its_largest_part(part):
+    inside = "".join(f"<p>{BODY}</p>" for _ in range(8))
+    html = f"<body><div class=menu>Menu</div><div><h1>Title</h1><p>{BODY}</p>{part.format(inside)}<p>{BODY}</p></div><div class=sidebar>Side</div>"
+    assert main_text(html) == "\n\n".join(["Title", *[BODY.replace("&amp;", "&")] * 10])
+
+
 def test_extract_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (1, "u", None, 0), (None, None, f"<p>{BODY}" * 3000, 0)], "page_id long, url string, html string, text int")
     rows = extract_main_text(pages).collect()
