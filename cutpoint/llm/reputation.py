@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutpoint.sources.shared import materialize
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -58,46 +60,60 @@ def _labels(host: Column, n: int) -> Column:
 
 
 def _strength(groups: DataFrame, share: str) -> DataFrame:
-    """One row: how many labels the share of the level above counts for, by the method of moments."""
+    """One row: how many labels the share of the level above counts for, by the method of moments over members with labels."""
     spread = (F.col("good") - F.col("n") * F.col(share)) ** 2 / (F.col("n") * F.greatest(F.col(share) * (1 - F.col(share)), F.lit(1e-6)))
-    excess = (F.sum(spread) - F.count("*")) / F.sum(F.col("n") - 1)
+    excess = F.try_divide(F.sum(spread) - F.count("*"), F.sum(F.col("n") - 1))
     # Members that differ no more than by chance lean on the level above as hard as allowed.
-    return groups.agg(F.least(F.greatest(1 / F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(1e-4)) - 1, F.lit(1.0)), F.lit(10_000.0)).alias("strength"))
+    return groups.where("n > 0").agg(F.least(F.greatest(1 / F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(1e-4)) - 1, F.lit(1.0)), F.lit(10_000.0)).alias("strength"))
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Reputation of every host in ``outcomes`` (host, good 0/1; rows with a missing value are ignored).
+def host_reputation(outcomes: DataFrame, hosts: DataFrame | None = None, z: float = 1.645) -> DataFrame:
+    """Reputation of every host in ``outcomes`` (host, good 0/1; rows with a missing value are ignored) and ``hosts`` (host).
 
     Returns host, n labels, good labels, mean and upper bound (one-sided 95% by
-    default) of the posterior share of good pages.  Rows are counted per host
-    before anything else is done, so a host with very many pages is one row.
+    default) of the posterior share of good pages.  A host without labels takes
+    both from the nearest level that has some; what is uncertain there widens
+    its bound.  Rows are counted per host before anything else is done, so a
+    host with very many pages is one row.
     """
-    hosts = outcomes.where("host is not null and good is not null").groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    rows = outcomes.where("host is not null and good is not null").select("host", F.col("good").cast("long").alias("good"), F.lit(1).alias("n"))
+    if hosts is not None:
+        rows = rows.union(hosts.where("host is not null").select("host", F.lit(0).cast("long"), F.lit(0)))
+    hosts = materialize(rows.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")))
     hosts = hosts.withColumns({"domain": _labels(F.col("host"), 2), "suffix": _labels(F.col("host"), 1)})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    everything = suffixes.agg((F.sum("good") / F.sum("n")).alias("share_all"))
+    # Before any label, every share of all pages is as likely as another.
+    everything = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    everything = everything.select(((F.col("good") + 1) / (F.col("n") + 2)).alias("above"), F.col("n").alias("n_all"))
+    everything = everything.select("above", (F.col("above") * (1 - F.col("above")) / (F.col("n_all") + 3)).alias("variance_above"))
+
+    def shrink(level: DataFrame) -> DataFrame:
+        leaning = level.join(F.broadcast(_strength(level, "above")))
+        labels = F.col("n") + F.col("strength")
+        leaning = leaning.withColumn("mean", (F.col("good") + F.col("strength") * F.col("above")) / labels)
+        own = F.col("mean") * (1 - F.col("mean")) / (labels + 1)
+        return leaning.withColumn("variance", own + (F.col("strength") / labels) ** 2 * F.col("variance_above"))
 
-    def shrink(level: DataFrame, share: str, name: str) -> DataFrame:
-        leaning = level.join(F.broadcast(_strength(level, share)))
-        return leaning.withColumn(name, (F.col("good") + F.col("strength") * F.col(share)) / (F.col("n") + F.col("strength")))
+    def above(level: DataFrame, name: str) -> DataFrame:
+        return shrink(level).select(name, F.col("mean").alias("above"), F.col("variance").alias("variance_above"))
 
-    suffixes = shrink(suffixes.join(F.broadcast(everything)), "share_all", "share_suffix").select("suffix", "share_suffix")
-    domains = shrink(domains.join(suffixes, "suffix"), "share_suffix", "share_domain").select("domain", "share_domain")
-    hosts = shrink(hosts.join(domains, "domain"), "share_domain", "mean")
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("strength") + 1))
-    return hosts.select("host", "n", "good", "mean", F.least(F.col("mean") + z * deviation, F.lit(1.0)).alias("upper"))
+    suffixes = above(suffixes.join(F.broadcast(everything)), "suffix")
+    domains = above(domains.join(suffixes, "suffix"), "domain")
+    hosts = shrink(hosts.join(domains, "domain"))
+    return hosts.select("host", "n", "good", "mean", F.least(F.col("mean") + z * F.sqrt("variance"), F.lit(1.0)).alias("upper"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_share: float = 0.5) -> DataFrame:
     """Allow or block every row of ``pages`` (page_id, url; other columns ignored).
 
     Returns page_id, host, path, rule (null when none fits), verdict, and the
-    reputation's upper bound (null for hosts without labels, which are
-    allowed).  A host is blocked when that bound is below ``least_share``.
+    reputation's upper bound, which hosts without labels take from their
+    domain, suffix or all pages.  A host is blocked when that bound is below
+    ``least_share``.
     """
     parsed = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    known = host_reputation(outcomes).select("host", "upper")
+    known = host_reputation(outcomes, parsed.select("host")).select("host", "upper")
     judged = parsed.join(known, "host", "left").withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_host = F.when(F.col("upper") < least_share, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce(F.col("_rule.verdict"), by_host).alias("verdict"), F.col("upper").alias("reputation_bound"))

@@ -66,3 +66,13 @@ def test_few_labels_lean_on_the_domain(spark):
     assert found["new.bad.com"].mean < 0.1 < 0.6 < found["new.good.com"].mean
     assert found["h1.bad.com"].upper < 0.5 < found["h1.good.com"].upper
     assert found["new.good.com"].n == 1 and all(re.fullmatch(r"\w+\.\w+\.com", h) for h in found)
+
+
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    rows = [(f"h{i}.{name}.com", int(name == "good")) for i in range(20) for name in ("bad", "good") for _ in range(30)]
+    pages = spark.createDataFrame([(1, "x://new.bad.com/"), (2, "x://new.good.com/"), (3, "x://new.other.com/"), (4, "x://h1.bad.com/"), (5, None)], "page_id long, url string")
+    judged = {r.page_id: r for r in reputation.judge_urls(pages, spark.createDataFrame(rows, "host string, good int"), []).collect()}
+    assert {i: r.verdict for i, r in judged.items()} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+    # A single bad label says little about the hosts of other domains.
+    judged = reputation.judge_urls(pages, spark.createDataFrame([("h1.bad.com", 0)], "host string, good int"), []).collect()
+    assert {r.verdict for r in judged if r.page_id in (2, 3)} == {"allow"}
