@@ -55,8 +55,23 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
-def _labels(host: Column, n: int) -> Column:
-    return F.substring_index(host, ".", -n)
+#: Suffixes of two parts under which countries register domains, such as co.uk or com.br, or else the last part.
+_SUFFIX = r"(?:(?:ac|co|com|edu|go|gob|gov|ltd|me|ne|net|nom|or|org|plc|sch)\.(?:ar|au|br|cn|co|hk|id|il|in|jp|ke|kr|mx|my|ng|nz|pe|ph|pk|sg|th|tr|tw|ua|uk|vn|za)|[^.]+)$"
+_ADDRESS = r"^\d+(?:\.\d+){3}$"
+
+
+def suffix_of(host: Column) -> Column:
+    """The part of a host under which domains are registered; empty for a numeric address."""
+    return F.regexp_extract(_without_port(host), rf"{_ADDRESS}|(?:^|\.)({_SUFFIX})", 1)
+
+
+def domain_of(host: Column) -> Column:
+    """The registered domain of a host: its suffix and the part before it; a numeric address is its own."""
+    return F.regexp_extract(_without_port(host), rf"{_ADDRESS}|(?:[^.]+\.)?{_SUFFIX}", 0)
+
+
+def _without_port(host: Column) -> Column:
+    return F.regexp_replace(host, r":\d*$", "")
 
 
 def _strength(groups: DataFrame, share: str) -> DataFrame:
@@ -80,7 +95,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame | None = None, z: floa
     if hosts is not None:
         rows = rows.union(hosts.where("host is not null").select("host", F.lit(0).cast("long"), F.lit(0)))
     hosts = materialize(rows.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")))
-    hosts = hosts.withColumns({"domain": _labels(F.col("host"), 2), "suffix": _labels(F.col("host"), 1)})
+    hosts = hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     # Before any label, every share of all pages is as likely as another.

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cutpoint.llm import reputation
 from cutpoint.llm.main_text import extract_main_text, main_text
@@ -76,3 +77,13 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     # A single bad label says little about the hosts of other domains.
     judged = reputation.judge_urls(pages, spark.createDataFrame([("h1.bad.com", 0)], "host string, good int"), []).collect()
     assert {r.verdict for r in judged if r.page_id in (2, 3)} == {"allow"}
+
+
+def test_registered_domains(spark):
+    expected = {
+        "a.spam.co.uk": ("spam.co.uk", "co.uk"), "spam.co.uk:8080": ("spam.co.uk", "co.uk"), "www.example.com": ("example.com", "com"), "a.b.xco.uk:": ("xco.uk", "uk"),
+        "localhost": ("localhost", "localhost"), "10.0.0.1:80": ("10.0.0.1", ""), "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    found = hosts.select("host", reputation.domain_of(F.col("host")), reputation.suffix_of(F.col("host"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == expected
