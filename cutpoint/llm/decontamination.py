@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutpoint.sources.shared import shared_dir
+
 #: Bytes of words: digits, letters with A-Z lower-cased, and all that is not ASCII; the rest separates words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -143,12 +145,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     are ignored; a missing item_id is the empty name.
 
     The benchmark is searched in blocks of about ``block_bytes``, each one pass
-    over the documents, so what a task holds of it stays bounded.  Only with
-    several blocks are rows that repeat a doc_id and its word count joined into one.
+    over the documents, so what a task holds of it stays bounded.  For several
+    blocks the documents are stored with a key per row, by which the finds are joined.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
+    if blocks > 1:
+        folder = shared_dir(docs.sparkSession, "searched")
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").write.parquet(folder)
+        stored = docs.sparkSession.read.parquet(folder)
+        docs = stored.select(F.col("row").alias("doc_id"), "text")
     searched = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).collect()
@@ -158,7 +165,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     union = searched[0]
     for more in searched[1:]:
         union = union.unionByName(more)
-    return union.groupBy("doc_id", "n_words").agg(F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+    found = union.groupBy(F.col("doc_id").alias("row"), "n_words").agg(F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"))
+    return found.join(stored.select("row", "doc_id"), "row").select("doc_id", "n_words", "matches")
 
 
 def covered_words(matches: str) -> Column:

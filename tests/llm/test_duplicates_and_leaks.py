@@ -113,3 +113,11 @@ def test_the_longest_match_is_one_match(spark):
     docs = spark.createDataFrame([(1, "before " + " ".join(words[3:30]) + " after")], "doc_id long, text string")
     benchmark = spark.createDataFrame([("item", " ".join(words))], "item_id string, text string")
     assert [tuple(m) for m in decontamination.find_passages(docs, benchmark).first().matches] == [(1, 27, "item")]
+
+
+def test_rows_that_repeat_a_doc_id_stay_apart(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x y z"), (None, "a b c")], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("i", "a b"), ("j", "y z")], "item_id string, text string")
+    for block_bytes in (1 << 25, 4):
+        found = decontamination.find_passages(docs, benchmark, block_bytes=block_bytes).collect()
+        assert sorted((r.doc_id or 0, [m.item_id for m in r.matches]) for r in found) == [(0, ["i"]), (1, ["i"]), (1, ["j"])]
