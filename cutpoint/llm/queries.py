@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutpoint.llm import decontamination, main_text, near_duplicates, packing, quality, reputation, sharding, token_files, toxicity
+from cutpoint.llm import decontamination, main_text, near_duplicates, packing, quality, reputation, sharding, simhash, token_files, toxicity, whitening
 from cutpoint.sources.shared import shared_dir
 from cutpoint.sources.tables import read_table
 
@@ -100,3 +100,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     scored = docs.select("doc_id", toxicity.scores("text", toxicity.fit(docs, labels)).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their eight leading principal components, scaled to unit variance.
+
+    ``deviation`` is null where it exceeds a long, from some 600,000 vectors on.
+    """
+    whitened = whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"), 8)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, in hexadecimal, and the group that near fingerprints link."""
+    groups = simhash.group_by_fingerprint(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
