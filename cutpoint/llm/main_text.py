@@ -5,7 +5,10 @@ block-level element.  Lines rich in text against their tags, after smoothing
 over their neighbours, form the content cluster; the smallest element that
 holds all of that cluster is the article, with the borders of an article or
 main element where one holds it.  All its lines are returned but those of
-menus, forms, notices and the like.
+menus, forms, notices and the like.  Such parts are known by their tags and by
+words in their classes, but themes put the same words on wrappers of whole
+pages (``layout has-sidebar``), so a part that holds most of a page's text is
+taken for a wrapper.
 """
 
 from __future__ import annotations
@@ -20,24 +23,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is never article text.
-SKIPPED = frozenset("head title script style noscript template nav header footer aside form button select textarea iframe object svg canvas dialog menu".split())
+SKIPPED = frozenset("head title script style noscript template nav header footer aside button select textarea iframe object svg canvas dialog menu".split())
 #: Elements that hold blocks and are tracked to find the article.
 CONTAINERS = frozenset("html body main article section div td ul ol dl table blockquote figure details".split())
 #: Containers that are a part of an article, however much of its text they hold.
 PARTS = frozenset("td ul ol dl table blockquote figure details".split())
 #: Elements that start and end a line.
-BLOCKS = SKIPPED | CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr th thead tbody tfoot caption hr address figcaption hgroup fieldset legend summary center".split())
+BLOCKS = SKIPPED | CONTAINERS | frozenset("form p h1 h2 h3 h4 h5 h6 li dt dd pre tr th thead tbody tfoot caption hr address figcaption hgroup fieldset legend summary center".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in class, id or role that mark an element as something other than the article.
 MARKED = frozenset(
     "ad ads adv advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup modal overlay "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead comment comments reply replies respond disqus discussion "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead "
     "share sharing social related recommended newsletter subscribe subscription signup login search pagination pager toolbar widget complementary contentinfo".split()
 )
+#: Words that mark reader comments, which may well be longer than the article.
+COMMENTS = frozenset("comment comments reply replies respond disqus discussion".split())
+#: Words before and after a marking word that make it tell of a page's features: has-sidebar, comments-open.
+BEFORE, AFTER = frozenset("has no with without".split()), frozenset("open closed enabled disabled".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Marking words of an element.  An article has many classes for its topics, so only their first words count."""
+    found = set()
+    for name in " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).split():
+        words = [w.lower() for w in _WORD.findall(name)]
+        for before, word, after in zip(["", *words], words[: 1 if tag == "article" else None], [*words[1:], ""]):
+            if (word in MARKED or word in COMMENTS) and before not in BEFORE and after not in AFTER:
+                found.add(word)
+    return found
+
+
 class _Lines(HTMLParser):
     """Lines of a page: text, tags seen within, and the path of open containers."""
 
@@ -45,6 +63,9 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.kinds: dict[int, str] = {}
+        self.suspects: dict[int, bool] = {}  # marked elements, and whether they hold a title, article or main element
+        self.comments: set[int] = set()
+        self.titled = False  # whether such an element stands outside all marked ones
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its content is skipped
         self.text: list[str] = []
         self.tags = 0
@@ -66,13 +87,19 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED
-        marked = not skipped and tag not in ("html", "body") and any(
-            name in ("class", "id", "role") and value and not MARKED.isdisjoint(w.lower() for w in _WORD.findall(value)) for name, value in attrs
-        )
-        if skipped or marked or tag in CONTAINERS:
+        marks = set() if skipped or tag in ("html", "body", "main") else _marks(tag, attrs)
+        if not skipped and not marks and tag in ("main", "article", "h1"):
+            around = [n for _, n, _ in self.open if n in self.suspects]
+            self.suspects.update(dict.fromkeys(around, True))
+            self.titled |= not around
+        if skipped or marks or tag in CONTAINERS or tag == "form":
             number = len(self.kinds)
             self.kinds[number] = tag
-            self.open.append((tag, number, skipped or marked))
+            if not skipped and tag in BLOCKS and (marks or tag == "form"):
+                self.suspects[number] = False
+                if not COMMENTS.isdisjoint(marks):
+                    self.comments.add(number)
+            self.open.append((tag, number, skipped or bool(marks) and tag not in BLOCKS))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -87,6 +114,20 @@ class _Lines(HTMLParser):
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
 
+    def article_lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """Lines outside marked elements, wrappers of the article not counted.
+
+        A wrapper holds over half of the text, and the title if there is one; comments without a title never are one.
+        """
+        held = dict.fromkeys(self.suspects, 0)
+        for text, _, path in self.lines:
+            for n in held.keys() & path:
+                held[n] += len(text)
+        half = sum(len(text) for text, _, _ in self.lines) / 2
+        wrappers = {n for n, title in self.suspects.items() if held[n] > half and (title or not self.titled and n not in self.comments)}
+        parts = self.suspects.keys() - wrappers
+        return [line for line in self.lines if parts.isdisjoint(line[2])]
+
 
 def _content(lines: list[tuple[str, int, tuple[int, ...]]], sigma: float) -> np.ndarray:
     """Marks the lines of the content cluster: smoothed text-to-tag ratio at or above half the mean."""
@@ -134,10 +175,11 @@ def main_text(html: str | None, sigma: float = 1.0, piece: int = 1 << 16) -> str
         parser.feed(html[at : at + piece])
     parser.close()
     parser._end_line()
-    if not parser.lines:
+    lines = parser.article_lines()
+    if not lines:
         return ""
-    region = _region(parser.lines, parser.kinds, sigma)
-    return "\n\n".join(text for text, _, path in parser.lines if region is None or region in path)
+    region = _region(lines, parser.kinds, sigma)
+    return "\n\n".join(text for text, _, path in lines if region is None or region in path)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

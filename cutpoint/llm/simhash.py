@@ -136,7 +136,9 @@ def near_fingerprints(prints: DataFrame, distance: int = 4, part_rows: int = 200
             entries = _entries(values.view(np.uint64), distance)
             yield pa.RecordBatch.from_arrays([pa.array(entries.ravel()), pa.array(np.repeat(values, entries.shape[1]))], ["entry", "fingerprint"])
 
-    indexed = prints.select("fingerprint").mapInArrow(index, "entry long, fingerprint long")
+    # A fingerprint grows into some 70 entries, so the few bytes of all fingerprints are worth many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    indexed = prints.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(index, "entry long, fingerprint long")
     crowded = indexed.groupBy("entry").count().where(F.col("count") > part_rows)
     crowded = crowded.select("entry", F.ceil(2 * F.col("count") / part_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))

@@ -37,6 +37,23 @@ def test_an_article_is_more_than_its_largest_part(part):
     assert main_text(html) == "\n\n".join(["Title", *[BODY.replace("&amp;", "&")] * 10])
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["div class='layout has-sidebar'", "main class=no-sidebar", "article class='post comments-open category-social'", "form action=/", "div id=sidebar-layout", "div class='site-header-banner-page'"],
+)
+def test_a_wrapper_of_the_whole_page_is_no_part_to_drop(wrapper):
+    """Made-up pages whose wrapper has a name that also marks menus, adverts and comments."""
+    tag, plain = wrapper.split()[0], BODY.replace("&amp;", "&")
+    parts = f"<div class=ad>Buy</div><div class=sidebar>{BODY}</div><ol class=comments><li><article class=comment-body>{BODY}</article></ol>"
+    html = f"<body><nav>Menu</nav><{wrapper}><h1>Title</h1>{f'<p>{BODY}</p>' * 6}{parts}</{tag}><footer>F</footer>"
+    assert main_text(html) == "\n\n".join(["Title", *[plain] * 6])
+
+
+def test_comments_longer_than_the_article_are_dropped():
+    html = f"<body><div><h1>Title</h1><p>{BODY}</p></div><div id=comments>{f'<article class=comment><p>{BODY}</p></article>' * 20}</div>"
+    assert main_text(html) == "Title\n\n" + BODY.replace("&amp;", "&")
+
+
 def test_extract_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (1, "u", None, 0), (None, None, f"<p>{BODY}" * 3000, 0)], "page_id long, url string, html string, text int")
     rows = extract_main_text(pages).collect()
