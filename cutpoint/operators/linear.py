@@ -1,29 +1,32 @@
-"""Least-squares models on factors and low-cardinality numeric regressors.
+"""Least-squares models on factors, numbers and their interactions.
 
-When every regressor is a factor level or a small-range number (a year), the
-design row of an observation is fixed by its cell -- the combination of
-regressor values -- so the normal equations need only, per cell, the count,
-the sum of y and the sum of y squared.  Spark computes those in one
-partially aggregated pass; the cell table is bounded by the design (levels x
-levels x years), not by the data, and is the only thing that reaches the
-driver, where the small system is solved.
+Rows with equal regressors have equal design rows, so Spark first aggregates
+the count, the sum of y and the sum of y squared per combination of regressor
+values.  The tasks then sum the cross products of the design rows, and only the
+p x p normal equations reach the driver, which solves them.  A continuous
+regressor may thus have as many values as there are rows.
 
 Columns that are linear combinations of earlier ones (for instance the
 interaction of an empty cell) are detected in column order and reported with
 NULL estimates, as a pivoting QR solver does.
+
+A factor with very many levels, such as the restaurant, is absorbed instead:
+:func:`absorbed_slope` needs only sums per level.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutpoint.functions.distributions import f_sf, t_ppf, t_sf_two_sided
+from cutpoint.sources.shared import materialize
 
 # Relative size below which a column's residual (after the kept columns) counts as zero.
 ALIAS_TOLERANCE = 1e-10
@@ -55,26 +58,16 @@ class Design:
                     terms.append(f"{a}_{la}:{b}_{lb}")
         self.terms = terms
 
-    def row(self, cell: dict) -> np.ndarray:
-        """Design row of one cell."""
-        x = [1.0]
-        for f in self.factors:
-            x += [1.0 if cell[f] == lvl else 0.0 for lvl in self.levels[f] if lvl != self.base[f]]
-        x += [float(cell[c]) for c in self.numerics]
-        for a, b in self.interactions:
-            for la in self.levels[a]:
-                if la == self.base[a]:
-                    continue
-                for lb in self.levels[b]:
-                    if lb == self.base[b]:
-                        continue
-                    x.append(1.0 if (cell[a] == la and cell[b] == lb) else 0.0)
-        return np.array(x)
+    def columns(self) -> list[Column]:
+        """The design row as expressions over the regressor columns, in the order of the terms."""
+        level = {f: {lvl: (F.col(f) == F.lit(lvl)).cast("double") for lvl in self.levels[f] if lvl != self.base[f]} for f in self.factors}
+        out = [F.lit(1.0), *(c for f in self.factors for c in level[f].values()), *(F.col(c).cast("double") for c in self.numerics)]
+        return out + [x * y for a, b in self.interactions for x in level[a].values() for y in level[b].values()]
 
 
 @dataclass
 class CellStats:
-    """Normal equations of a design, built from the cell table."""
+    """Normal equations of a design."""
 
     design: Design
     gram: np.ndarray
@@ -103,20 +96,21 @@ class Fit:
         return self.n - self.p
 
 
-def cell_table(df: DataFrame, y: str, regressors: Sequence[str]) -> pd.DataFrame:
-    """Count, sum and sum of squares of ``y`` per regressor cell (rows with NULLs dropped)."""
+def cell_table(df: DataFrame, y: str, regressors: Sequence[str]) -> DataFrame:
+    """Count, sum and sum of squares of ``y`` per combination of regressor values (rows with NULLs dropped); checkpointed."""
     yy = F.col(y).cast("double")
     cells = (
         df.dropna(subset=[y, *regressors])
         .groupBy(*regressors)
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(yy).alias("_sy"), F.sum(yy * yy).alias("_syy"))
     )
-    return cells.toPandas()
+    return materialize(cells)
 
 
-def make_design(cells: pd.DataFrame, factors: Sequence[str], numerics: Sequence[str] = (), base_levels: dict | None = None, interactions: Sequence[tuple[str, str]] = ()) -> Design:
+def make_design(cells: DataFrame, factors: Sequence[str], numerics: Sequence[str] = (), base_levels: dict | None = None, interactions: Sequence[tuple[str, str]] = ()) -> Design:
     """Design over the levels present in the cells; bases default to the alphabetically first level."""
-    levels = {f: sorted(cells[f].dropna().unique().tolist()) for f in factors}
+    found = cells.agg(F.count(F.lit(1)), *[F.collect_set(f).alias(f) for f in factors]).first()
+    levels = {f: sorted(found[f]) for f in factors}
     base = {}
     for f in factors:
         wanted = (base_levels or {}).get(f)
@@ -124,18 +118,37 @@ def make_design(cells: pd.DataFrame, factors: Sequence[str], numerics: Sequence[
     return Design(list(factors), levels, base, list(numerics), list(interactions))
 
 
-def normal_equations(cells: pd.DataFrame, design: Design) -> CellStats:
+def cross_products(rows: DataFrame, vector: Column, weight: Column | None = None) -> np.ndarray:
+    """Sum over all rows of weight times the outer product of ``vector`` (an array of doubles) with itself.
+
+    Each task sums its rows, Spark adds up the tasks' sums, and the driver gets
+    the p x p totals.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+                products = (x * batch.column(1).to_numpy()[:, None]).T @ x
+                total = products if total is None else total + products
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "value"])
+
+    vectors = rows.select(vector.cast("array<double>").alias("x"), (F.lit(1.0) if weight is None else weight.cast("double")).alias("w"))
+    found = vectors.mapInArrow(partial, "cell long, value double").groupBy("cell").agg(F.sum("value")).collect()
+    width = math.isqrt(len(found))
+    return np.array([value for _, value in sorted(found)]).reshape(width, width)
+
+
+def normal_equations(cells: DataFrame, design: Design) -> CellStats:
+    """Sums over the cell table; with the mean of y per cell as one more design column, they hold X'X and X'y."""
     p = len(design.terms)
-    gram = np.zeros((p, p))
-    xty = np.zeros(p)
-    cols = design.factors + design.numerics
-    for rec in cells[cols + ["_n", "_sy", "_syy"]].itertuples(index=False):
-        cell = dict(zip(cols, rec[: len(cols)]))
-        n, sy = float(rec[len(cols)]), float(rec[len(cols) + 1])
-        x = design.row(cell)
-        gram += n * np.outer(x, x)
-        xty += sy * x
-    return CellStats(design, gram, xty, float(cells["_syy"].sum()), float(cells["_sy"].sum()), int(cells["_n"].sum()))
+    products = cross_products(cells, F.array(*design.columns(), F.col("_sy") / F.col("_n")), F.col("_n"))
+    if not products.size:
+        products = np.zeros((p + 1, p + 1))
+    yty = cells.agg(F.sum("_syy")).first()[0] or 0.0
+    return CellStats(design, products[:p, :p], products[:p, p], float(yty), float(products[0, p]), int(round(products[0, 0])))
 
 
 def solve(stats: CellStats, columns: Sequence[int] | None = None) -> Fit:
@@ -156,7 +169,9 @@ def solve(stats: CellStats, columns: Sequence[int] | None = None) -> Fit:
             kept.append(j)
     g = stats.gram[np.ix_(kept, kept)]
     b = stats.xty[kept]
-    inv = np.linalg.inv(g) if kept else np.zeros((0, 0))
+    # Scaled to a unit diagonal, so that regressors in the thousands do not cost precision.
+    scale = 1 / np.sqrt(np.diag(g))
+    inv = np.linalg.inv(g * np.outer(scale, scale)) * np.outer(scale, scale) if kept else np.zeros((0, 0))
     beta = inv @ b if kept else np.zeros(0)
     rss = float(stats.yty - beta @ b)
     tss = float(stats.yty - stats.sum_y**2 / stats.n) if stats.n else float("nan")
@@ -239,3 +254,74 @@ def prediction(fit: Fit, design: Design) -> Column:
                 if term in coef:
                     expr = expr + F.when((F.col(a) == la) & (F.col(b) == lb), F.lit(coef[term])).otherwise(F.lit(0.0))
     return expr
+
+
+def clustered_coefficients(df: DataFrame, y: str, factors: Sequence[str], numerics: Sequence[str], cluster: str, level: float = 0.95) -> list[dict]:
+    """Least squares with standard errors that allow for dependence within a ``cluster``.
+
+    One dict per term as in :func:`coefficient_rows`.  Residual scores are summed
+    per cluster on the executors.  All values are None if terms are linearly
+    dependent, and all but the estimates with a single cluster or no degree of
+    freedom.  ``df`` is read twice.
+    """
+    rows = df.dropna(subset=[y, *factors, *numerics])
+    cells = cell_table(rows, y, [*factors, *numerics])
+    design = make_design(cells, factors, numerics)
+    fit = solve(normal_equations(cells, design))
+    out = [dict.fromkeys(("term", "estimate", "std_error", "t_value", "p_value", "ci_low", "ci_high")) | {"term": t} for t in design.terms]
+    if fit.p < len(design.terms):
+        return out
+    residual = F.col(y).cast("double") - prediction(fit, design)
+    scores = rows.groupBy(cluster).agg(*[F.sum(c * residual).alias(f"_s{i}") for i, c in enumerate(design.columns())])
+    scores = materialize(scores.select(F.array(*[f"_s{i}" for i in range(fit.p)]).alias("s")))
+    groups = scores.count()
+    errors = None
+    if groups > 1 and fit.df_resid > 0:
+        factor = groups / (groups - 1) * (fit.n - 1) / fit.df_resid
+        errors = np.sqrt(factor * np.diag(fit.cov_unscaled @ cross_products(scores, F.col("s")) @ fit.cov_unscaled))
+        quantile = t_ppf(0.5 + level / 2, groups - 1)
+    for i, (row, estimate) in enumerate(zip(out, fit.beta.tolist())):
+        row["estimate"] = estimate
+        if errors is not None:
+            error = float(errors[i])
+            row.update(std_error=error, ci_low=estimate - quantile * error, ci_high=estimate + quantile * error)
+            if error > 0:
+                row.update(t_value=estimate / error, p_value=t_sf_two_sided(estimate / error, groups - 1))
+    return out
+
+
+def absorbed_slope(df: DataFrame, y: str, x: str, entity: str, by: Sequence[str] = ()) -> DataFrame:
+    """Slope of ``y`` on ``x`` with one common intercept, and with an intercept for every ``entity``, per ``by``.
+
+    ``x`` and ``y`` are whole numbers.  Returns n, n_entities, overall_slope,
+    within_slope, its classical std_error and df.  The entities' intercepts drop
+    out when sums are taken per entity, so there may be any number of them.  A
+    slope is NULL without variation of ``x`` (for ``within_slope``: within an
+    entity), and the error is NULL without a degree of freedom.
+    """
+    px, py = F.col(x).cast("bigint"), F.col(y).cast("bigint")
+    sums = {"n": F.count(F.lit(1)), "x": F.sum(px), "y": F.sum(py), "xx": F.sum(px * px), "xy": F.sum(px * py), "yy": F.sum(py * py)}
+    per = df.dropna(subset=[x, y]).groupBy(*by, entity).agg(*[c.alias(f"_{k}") for k, c in sums.items()])
+
+    def around_mean(a: str, b: str) -> Column:
+        n, ab, a, b = (F.col(f"_{c}").cast("decimal(19,0)") for c in ("n", a + b, a, b))
+        return (n * ab - a * b).cast("double") / F.col("_n")
+
+    pairs = [("x", "x"), ("x", "y"), ("y", "y")]
+    total = per.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_entities"),
+        *[F.sum(around_mean(a, b)).alias(f"_w{a}{b}") for a, b in pairs],
+        *[F.sum(f"_{k}").alias(f"_{k}") for k in sums],
+    )
+    slope = F.when(F.col("_wxx") > 0, F.col("_wxy") / F.col("_wxx"))
+    left_over = F.col("_wyy") - slope * F.col("_wxy")
+    # A perfect fit leaves rounding errors only.
+    left_over = F.when(left_over > 1e-12 * F.col("_wyy"), left_over).when(left_over.isNotNull(), 0.0)
+    df_ = F.col("_n") - F.col("n_entities") - 1
+    return total.select(
+        *by, F.col("_n").alias("n"), "n_entities",
+        F.when(around_mean("x", "x") > 0, around_mean("x", "y") / around_mean("x", "x")).alias("overall_slope"),
+        slope.alias("within_slope"),
+        F.when(df_ >= 1, F.sqrt(left_over / df_ / F.col("_wxx"))).alias("std_error"),
+        df_.alias("df"),
+    )

@@ -2,15 +2,17 @@
 
 The study's hand-off format between jobs is a CSV with a header line and the
 text NA for missing values.  Writing uses Spark's parallel CSV writer (one
-file per partition); reading takes the declared schema so no inference pass is
-needed and types come back exactly.
+file per partition).  Reading takes the declared schema, so that types come back
+exactly.  Exports from elsewhere have none: then every value of a column votes
+for the types it fits, over the whole file, and one aggregate merges the votes
+of all columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -41,16 +43,57 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def _fits(c: Column) -> dict[str, Column]:
+    """For each type but string, whether a text is a value of it; white space never is part of one."""
+    return {
+        "bigint": F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint").isNotNull()).otherwise(False),
+        "double": c.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"),
+        "date": F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd").isNotNull()).otherwise(False),
+    }
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def column_types(text: DataFrame) -> dict[str, str]:
+    """The first of bigint, double and date that all values of a text column fit, else string; found in one pass."""
+    votes = text.agg(*[F.bool_and(F.when(_quoted(c).isNotNull(), fit)).alias(f"{i} {t}") for i, c in enumerate(text.columns) for t, fit in _fits(_quoted(c)).items()]).first()
+    return {c: next((t for t in ("bigint", "double", "date") if votes[f"{i} {t}"]), "string") for i, c in enumerate(text.columns)}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headered CSV written by :func:`write_csv` (or any export with NA).
 
     With a schema, values are parsed to the declared types.  Header names
     written with dots in place of spaces are accepted by matching the schema by
-    position.  Without one, every column is read as text and empty fields are
-    missing.
+    position.  Without one, types are found with :func:`column_types`; fields
+    that are empty, NA or NaN are missing, all other text is kept as it is, and
+    a first column without a name becomes ``row_id``.
     """
     reader = spark.read.options(**_CSV_OPTIONS)
-    if schema is None:
-        df = reader.option("inferSchema", "false").csv(path)
-        return df.select([F.nullif(F.col(c), F.lit("")).alias(c) if isinstance(df.schema[c].dataType, StringType) else F.col(c) for c in df.columns])
-    return reader.option("enforceSchema", "true").schema(schema).csv(path)
+    if schema is not None:
+        return reader.option("enforceSchema", "true").schema(schema).csv(path)
+    text = reader.csv(path)
+    if text.columns[:1] == ["_c0"] and "row_id" not in text.columns:
+        text = text.withColumnRenamed("_c0", "row_id")
+    text = text.select([F.when(~_quoted(c).isin("", "NA", "NaN"), _quoted(c)).alias(c) for c in text.columns])
+    return text.select([_quoted(c).cast(t).alias(c) for c, t in column_types(text).items()])
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """One row per column: position (from 1), name, type, and its numbers of values, missing and distinct values."""
+    counts = [F.struct(F.count(_quoted(c)).alias("n"), F.count_distinct(_quoted(c)).alias("d")) for c in table.columns]
+    counted = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("counts"))
+    names = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type")) for f in table.schema])
+    each = counted.select("rows", F.posexplode(F.arrays_zip(names.alias("column"), "counts")).alias("at", "c"))
+    return each.select(
+        (F.col("at") + 1).alias("position"), "c.column.name", "c.column.type",
+        F.col("c.counts.n").alias("n_values"), (F.col("rows") - F.col("c.counts.n")).alias("n_missing"), F.col("c.counts.d").alias("n_distinct"),
+    )
+
+
+def import_csv(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Write the CSV at ``path`` as a typed Parquet table at ``table_path`` and describe what each column got."""
+    read_csv(spark, path).write.parquet(table_path)
+    return describe_columns(spark.read.parquet(table_path))
