@@ -251,15 +251,51 @@ def percentile_interval(df: DataFrame, col: str, level: float = 0.95, by: Sequen
     return out.select(*by, F.col("_p")[0].alias("ci_low"), F.col("_p")[1].alias("ci_high"), "n_boot")
 
 
-def excess_sensitivity(df: DataFrame, value: str = "score", degrees: Sequence[int] = (2, 3, 4, 5), half_widths: Sequence[int] = (6, 8), centre: int = 13, target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45)) -> DataFrame:
+def _sensitivity_specs(degrees: Sequence[int], half_widths: Sequence[int], centre: int) -> list[dict]:
+    return [{"degree": d, "half_width": h, "exclude": (centre - h, centre + h)} for d in degrees for h in half_widths]
+
+
+def excess_sensitivity(df: DataFrame, value: str = "score", degrees: Sequence[int] = (2, 3, 4, 5), half_widths: Sequence[int] = (6, 8), centre: int = 13, target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45), histogram: DataFrame | None = None) -> DataFrame:
     """Polynomial excess for every (degree, exclusion half-width): one join, one aggregate."""
-    dense = dense_histogram(df, value, domain[0], domain[1])
-    specs = [{"degree": d, "half_width": h, "exclude": (centre - h, centre + h)} for d in degrees for h in half_widths]
-    w = weight_table(df.sparkSession, specs, domain, fit)
+    dense = histogram if histogram is not None else dense_histogram(df, value, domain[0], domain[1])
+    w = weight_table(df.sparkSession, _sensitivity_specs(degrees, half_widths, centre), domain, fit)
     cf = counterfactual(dense, w, value)
     return excess_from_counterfactual(cf, target, ["degree", "half_width"])
 
 
+def bootstrap_sensitivity(histogram: DataFrame, value: str = "score", n_boot: int = 2000, seed: int = 42, degrees: Sequence[int] = (2, 3, 4, 5), half_widths: Sequence[int] = (6, 8), centre: int = 13, target: tuple[int, int] = (12, 13), domain: tuple[int, int] = (1, 50), fit: tuple[int, int] = (1, 45)) -> DataFrame:
+    """The excess of every specification of :func:`excess_sensitivity` in each of ``n_boot`` resamples of the rows.
+
+    ``histogram`` is the dense histogram over the domain.  The weights of all
+    specifications are stacked, so one product with a resampled histogram gives
+    all their expected counts.  Resamples are seeded by their number.
+    """
+    spark = histogram.sparkSession
+    found = {int(r[value]): int(r["n"]) for r in histogram.collect()}  # one row per score of the domain
+    counts = np.array([found.get(s, 0) for s in range(domain[0], domain[1] + 1)])
+    at_target = slice(target[0] - domain[0], target[1] - domain[0] + 1)
+    specs = _sensitivity_specs(degrees, half_widths, centre)
+    stacked = np.full((len(specs), target[1] - target[0] + 1, len(counts)), np.nan)
+    for i, spec in enumerate(specs):
+        w = projection_weights(spec["degree"], domain, fit, spec["exclude"])
+        if w is not None:
+            low, high = spec["exclude"]
+            stacked[i] = 0.0
+            stacked[i][:, [s - domain[0] for s in range(fit[0], fit[1] + 1) if not low <= s <= high]] = w[at_target]
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        total = int(counts.sum())
+        for part in batches:
+            for replicate in part["replicate"]:
+                draw = np.random.default_rng([seed, 0, int(replicate)]).multinomial(total, counts / total) if total else counts
+                excess = draw[at_target].sum() - np.maximum(stacked @ draw, 0.0).sum(1)
+                yield pd.DataFrame({"replicate": replicate, "degree": [s["degree"] for s in specs], "half_width": [s["half_width"] for s in specs], "excess": excess})
+
+    replicates = spark.range(1, n_boot + 1, numPartitions=max(1, min(n_boot, spark.sparkContext.defaultParallelism))).select(F.col("id").cast("int").alias("replicate"))
+    out = replicates.mapInPandas(run, "replicate int, degree int, half_width int, excess double")
+    return out.withColumn("excess", F.nanvl("excess", F.lit(None).cast("double")))
+
+
 def chi2_uniform_stats(hist: DataFrame, value: str = "score", lo: int = 12, hi: int = 21, by: Sequence[str] = ()) -> DataFrame:
     """Chi-square statistic of equal frequency over the k observed scores in lo..hi.
 
@@ -286,6 +322,7 @@ __all__ = [
     "bootstrap_excess",
     "percentile_interval",
     "excess_sensitivity",
+    "bootstrap_sensitivity",
     "chi2_uniform_stats",
     "score_histogram",
     "dense_histogram",

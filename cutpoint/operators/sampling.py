@@ -29,9 +29,17 @@ class SparseCellsError(ValueError):
         super().__init__(f"cells with too few rows for a balanced sample: {names}")
 
 
-def sample_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows in a seeded-hash order (a bounded top-k, never a full sort)."""
-    return df.orderBy(*order).limit(n)
+def sample_n(df: DataFrame, n: int, order: Sequence[Column], draw: Column) -> DataFrame:
+    """The first ``n`` rows in ``order``, whose first column is ``draw``, a 52-bit hash that spreads evenly.
+
+    Only rows below a bound that some 2 n hashes fall under are sorted, however
+    many there are.  ``df`` is read twice.
+    """
+    total = df.count()
+    bound = int((1 << 52) * min(1.0, (2 * n + 1000) / max(total, 1)))
+    drawn = materialize(df.where(draw < bound).orderBy(*order).limit(n))
+    # Falling short takes many more equal hashes than chance gives, as when one key is on most rows.
+    return drawn if drawn.count() == min(n, total) else df.orderBy(*order).limit(n)
 
 
 def sparse_cells(df: DataFrame, a: str, b: str, n_per_cell: int) -> DataFrame:

@@ -58,8 +58,8 @@ def polygon_cell_index(edges: DataFrame, id_col: str, cell_size: float = DEFAULT
     return index
 
 
-def _contains(px: str, py: str, polys: str) -> F.Column:
-    """Even-odd containment of (px, py) in any polygon of ``polys``; edges count as outside."""
+def _contains(px: str, py: str, polys: str) -> str:
+    """SQL for even-odd containment of (px, py) in any polygon of ``polys``; edges count as outside."""
     crossings = (
         f"aggregate(p, 0, (acc, e) -> acc + CASE WHEN (e.y1 > {py}) <> (e.y2 > {py}) THEN "
         f"CASE WHEN {px} < (e.x2 - e.x1) * ({py} - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END ELSE 0 END)"
@@ -69,9 +69,7 @@ def _contains(px: str, py: str, polys: str) -> F.Column:
         f"AND {px} >= least(e.x1, e.x2) AND {px} <= greatest(e.x1, e.x2) "
         f"AND {py} >= least(e.y1, e.y2) AND {py} <= greatest(e.y1, e.y2))"
     )
-    inside_any = F.expr(f"exists({polys}, p -> {crossings} % 2 = 1)")
-    touches_any = F.expr(f"exists({polys}, p -> {on_edge})")
-    return inside_any & ~touches_any
+    return f"exists({polys}, p -> {crossings} % 2 = 1) AND NOT exists({polys}, p -> {on_edge})"
 
 
 def index_size(idx: DataFrame, polys: str = "__polys") -> tuple[int, int]:
@@ -93,6 +91,20 @@ def index_size(idx: DataFrame, polys: str = "__polys") -> tuple[int, int]:
     return int(n), int(total or 0)
 
 
+def _written_index(index: DataFrame, keep: list[str] | None, max_rows: int, max_bytes: int) -> tuple[DataFrame, bool]:
+    """The index with its cell and geometry columns renamed, checkpointed, and whether it may be broadcast."""
+    keep = keep if keep is not None else [c for c in index.columns if c not in ("cx", "cy", "polys")]
+    idx = materialize(index.select(F.col("cx").alias("__cx"), F.col("cy").alias("__cy"), F.col("polys").alias("__polys"), *keep))
+    n_rows, n_bytes = index_size(idx)
+    return idx, n_rows <= max_rows and n_bytes <= max_bytes
+
+
+def _with_cells(points: DataFrame, lon: str, lat: str, cell_size: float) -> DataFrame:
+    cs = F.lit(float(cell_size))
+    x, y = F.col(lon).cast("double"), F.col(lat).cast("double")
+    return points.withColumns({"__px": x, "__py": y, "__cx": F.floor(F.col(lon) / cs), "__cy": F.floor(F.col(lat) / cs)})
+
+
 def spatial_join(
     points: DataFrame,
     index: DataFrame,
@@ -110,21 +122,36 @@ def spatial_join(
     (default: every column but the cell and geometry columns).  Geometry is not
     carried to the output.
     """
-    cs = float(cell_size)
-    keep = keep if keep is not None else [c for c in index.columns if c not in ("cx", "cy", "polys")]
-    idx = index.select(F.col("cx").alias("__cx"), F.col("cy").alias("__cy"), F.col("polys").alias("__polys"), *keep)
-    idx = materialize(idx)
-    n_rows, n_bytes = index_size(idx)
-    if n_rows <= max_index_rows and n_bytes <= max_index_bytes:
+    idx, small = _written_index(index, keep, max_index_rows, max_index_bytes)
+    if small:
         idx = F.broadcast(idx)
-    pts = points.withColumns(
-        {
-            "__px": F.col(lon).cast("double"),
-            "__py": F.col(lat).cast("double"),
-            "__cx": F.floor(F.col(lon) / F.lit(cs)),
-            "__cy": F.floor(F.col(lat) / F.lit(cs)),
-        }
-    )
-    cond = (pts["__cx"] == idx["__cx"]) & (pts["__cy"] == idx["__cy"]) & _contains("__px", "__py", "__polys")
+    pts = _with_cells(points, lon, lat, cell_size)
+    cond = (pts["__cx"] == idx["__cx"]) & (pts["__cy"] == idx["__cy"]) & F.expr(_contains("__px", "__py", "__polys"))
     joined = pts.join(idx, cond, "left")
     return joined.drop("__px", "__py", "__cx", "__cy", "__polys")
+
+
+def areas_of_points(
+    points: DataFrame,
+    index: DataFrame,
+    lon: str,
+    lat: str,
+    cell_size: float = DEFAULT_CELL_SIZE,
+    keep: list[str] | None = None,
+    max_index_rows: int = DEFAULT_INDEX_ROWS,
+    max_index_bytes: int = DEFAULT_INDEX_BYTES,
+) -> DataFrame:
+    """Add ``areas``: an array of the ``keep`` columns of all areas that contain the point, empty if none does.
+
+    Rows stay one per point, so a caller that wants one area of each picks it
+    in place, where rows of :func:`spatial_join` would have to be shuffled.
+    """
+    idx, small = _written_index(index, keep, max_index_rows, max_index_bytes)
+    kept = [c for c in idx.columns if c not in ("__cx", "__cy")]
+    idx = idx.groupBy("__cx", "__cy").agg(F.collect_list(F.struct(*kept)).alias("__areas"))
+    if small:
+        idx = F.broadcast(idx)
+    joined = _with_cells(points, lon, lat, cell_size).join(idx, ["__cx", "__cy"], "left")
+    found = F.expr(f"filter(__areas, a -> {_contains('__px', '__py', 'a.__polys')})")
+    plain = F.transform(found, lambda a: F.struct(*[a[c].alias(c) for c in kept if c != "__polys"]))
+    return joined.withColumn("areas", F.coalesce(plain, F.array())).drop("__px", "__py", "__cx", "__cy", "__areas")

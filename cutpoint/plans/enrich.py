@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cutpoint.functions.parse import is_decimal_text, parse_int, parse_mdy_date, strip_space
 from cutpoint.operators.collapse import collapse_code_mapping
 from cutpoint.operators.joins import lookup_join
-from cutpoint.operators.spatial import DEFAULT_CELL_SIZE, polygon_cell_index, spatial_join
+from cutpoint.operators.spatial import DEFAULT_CELL_SIZE, areas_of_points, polygon_cell_index, spatial_join
 from cutpoint.sources.csv import read_csv, write_csv
 from cutpoint.sources.shared import shared_dir
 from cutpoint.sources.tables import read_table
@@ -205,20 +205,35 @@ def area_index(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE, extra: D
     return polygon_cell_index(polygon_edges(shapes, "nta_code", "the_geom"), "nta_code", cell_size, extra=extra)
 
 
-def enrich_rows(rows: DataFrame, tables: InspectionTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def with_category(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the violation category of each row's code."""
+    mapping = collapse_code_mapping(codes).select("violation_code", F.col("category_description").alias("violation_category"))
+    return lookup_join(rows, mapping, "violation_code", "violation_code", ["violation_category"])
+
+
+def with_areas(rows: DataFrame, tables: InspectionTables, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Add ``areas``: code, population and earnings of every area that contains the row's location."""
+    attrs = area_attributes(tables.shapes, tables.demographics, tables.economics).select("nta_code", "pop_1e", "mdewrke")
+    index = area_index(tables.shapes, cell_size, extra=attrs)
+    return areas_of_points(rows, index, "longitude", "latitude", cell_size=cell_size, keep=["nta_code", "pop_1e", "mdewrke"])
+
+
+def enrich_rows(rows: DataFrame, tables: InspectionTables, cell_size: float = DEFAULT_CELL_SIZE, one_area: bool = False) -> DataFrame:
     """Add category, area and area attributes to typed, filtered, de-duplicated rows.
 
     ``rows`` must be the output of :func:`typed_rows` restricted to valid
     rows.  Returns the enriched columns in their published order; a row
-    whose point lies in two areas appears twice.
+    whose point lies in two areas appears twice, or with ``one_area`` once, in
+    the area with the smallest code.
     """
-    mapping = collapse_code_mapping(tables.codes).select(
-        "violation_code", F.col("category_description").alias("violation_category")
-    )
-    out = lookup_join(rows, mapping, "violation_code", "violation_code", ["violation_category"])
-    attrs = area_attributes(tables.shapes, tables.demographics, tables.economics).select("nta_code", "pop_1e", "mdewrke")
-    index = area_index(tables.shapes, cell_size, extra=attrs)
-    out = spatial_join(out, index, "longitude", "latitude", cell_size=cell_size, keep=["nta_code", "pop_1e", "mdewrke"])
+    out = with_category(rows, tables.codes)
+    if one_area:
+        # Areas compare by their first field, the code.
+        out = with_areas(out, tables, cell_size).withColumn("area", F.array_min("areas")).select("*", "area.*")
+    else:
+        attrs = area_attributes(tables.shapes, tables.demographics, tables.economics).select("nta_code", "pop_1e", "mdewrke")
+        index = area_index(tables.shapes, cell_size, extra=attrs)
+        out = spatial_join(out, index, "longitude", "latitude", cell_size=cell_size, keep=["nta_code", "pop_1e", "mdewrke"])
     return out.select(*[F.col("nta_code").alias("nta2020") if c == "nta2020" else F.col(c) for c in ENRICHED_COLUMNS if c in out.columns or c == "nta2020"])
 
 
@@ -227,6 +242,7 @@ def enriched_plan(
     row_filter: Column | None = None,
     cell_size: float = DEFAULT_CELL_SIZE,
     drop: tuple[str, ...] = (),
+    one_area: bool = False,
 ) -> DataFrame:
     """The enriched fact table as a lazy plan.
 
@@ -238,12 +254,12 @@ def enriched_plan(
     which Spark runs as a hash aggregate with a map-side pre-aggregation (a
     ``row_id``-keyed de-duplication would run as a slower sort aggregate).
     Columns in ``drop`` are removed before that shuffle and are absent from
-    the result.
+    the result.  ``one_area`` is as in :func:`enrich_rows`.
     """
     typed = typed_rows(tables.rows).drop(*drop)
     cond = valid_row() if row_filter is None else valid_row() & row_filter
     kept = typed.where(cond).distinct()
-    return enrich_rows(kept, tables, cell_size)
+    return enrich_rows(kept, tables, cell_size, one_area)
 
 
 def write_enriched(enriched: DataFrame, path: str) -> DataFrame:

@@ -12,13 +12,14 @@ re-running the enrichment, and a lost executor costs a re-read, not a re-run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cutpoint.operators import classify, sampling
 from cutpoint.operators.collapse import first_non_null, order_key
 from cutpoint.operators.features import factor_levels, indicator_columns, long_format
 from cutpoint.operators.metrics import confusion_counts, majority_baseline, roc_points
+from cutpoint.operators.ranking import running_totals
 from cutpoint.plans.cohort import A_CUTOFF, cohort, initial_visits, is_initial
 from cutpoint.sources.shared import materialize
 
@@ -103,6 +104,38 @@ def pre_inspection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("restaurant_id", "inspection_date", "label", "p_pass", "predicted")
 
 
+def _all_agree(training: DataFrame) -> bool:
+    """Whether fewer than two labels occur."""
+    return training.select("label").distinct().count() < 2
+
+
+def next_visit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank restaurants by the chance that their next initial visit misses an A.
+
+    A ridge logistic regression learns from every visit that another one
+    followed, and is applied to each restaurant's latest visit.
+    """
+    visits = initial_visits(cohort(spark, data_dir)).where(F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull())
+    w = Window.partitionBy("restaurant_id").orderBy("inspection_date")
+    following = F.lead("score").over(w)
+    visits = materialize(visits.select(
+        "restaurant_id", "inspection_date", "score", "borough", "hypercategory", "mdewrke", "pop_1e",
+        (F.row_number().over(w) - 1).cast("bigint").alias("n_before"), (following <= A_CUTOFF).cast("int").alias("label"), following.isNull().alias("is_test"),
+    ))
+    numeric = ("score", "n_before", "mdewrke", "pop_1e")
+    latest = visits.where("is_test").withColumns({"last_score": F.col("score"), "n_visits": F.col("n_before") + 1})
+    keys = ["restaurant_id", "inspection_date", "last_score", "n_visits"]
+    if _all_agree(visits.where("not is_test")):
+        scored, order = latest.select(*keys, F.lit(None).cast("double").alias("p_fail")), "restaurant_id"
+    else:
+        design = _counted(visits, VISIT_CATEGORICAL, numeric)
+        _, pred, _ = classify.fit_logistic(design, "l2", 1.0, score=design.encode_rows(latest, keys, "label"))
+        scored, order = pred.select(*keys, (1 - F.col("p_pass")).alias("p_fail")), "safety"
+    scored = materialize(scored).withColumns({"safety": -F.col("p_fail"), "_one": F.lit(1)})
+    ranked = running_totals(scored, [F.col("safety"), F.col("restaurant_id")], ["_one"], order_col=order)
+    return ranked.select(*keys, "p_fail", (F.col("below__one") + 1).alias("rank"))
+
+
 def model_comparison(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
     """Ridge logistic, random forest and gradient boosting against the majority baseline, 2022-2025."""
     preds, test_rows = _comparison_predictions(spark, data_dir, trees)
@@ -292,17 +325,11 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_table(rows: DataFrame, cutoff: float = A_CUTOFF) -> DataFrame:
     """One row per restaurant: profile columns and the sorted set of categories ever cited.
 
-    Each row_id counts once (its row with the smallest area code, NULL
-    first).  Everything is one pass of partial aggregations.
+    ``rows`` hold each row_id once.  Everything is one pass of partial
+    aggregations.
     """
-    per_row = rows.groupBy("row_id").agg(
-        F.min_by(
-            F.struct("restaurant_id", "score", "inspection_date", "violation_code", "violation_category", "borough", "hypercategory", "mdewrke", "pop_1e"),
-            order_key(F.col("nta2020").isNotNull(), F.col("nta2020")),
-        ).alias("r")
-    ).select("row_id", "r.*")
     first = order_key("row_id")
-    out = per_row.groupBy("restaurant_id").agg(
+    out = rows.groupBy("restaurant_id").agg(
         F.avg(F.col("score").cast("double")).alias("avg_score"),
         F.count_distinct("inspection_date").alias("num_inspections"),
         F.count("violation_code").alias("num_violations"),
@@ -320,7 +347,7 @@ PROFILE_COLUMNS = ("restaurant_id", "avg_score", "num_inspections", "num_violati
 
 def restaurant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score, visit and violation counts, attributes and pass label per restaurant."""
-    return restaurant_table(cohort(spark, data_dir)).select(*PROFILE_COLUMNS)
+    return restaurant_table(cohort(spark, data_dir, one_area=True)).select(*PROFILE_COLUMNS)
 
 
 def restaurant_violation_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +362,7 @@ def restaurant_violation_indicators(spark: SparkSession, data_dir: str) -> DataF
 
 def restaurant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants with area data: profile plus the categories they were ever cited for."""
-    out = restaurant_table(cohort(spark, data_dir)).where(F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull())
+    out = restaurant_table(cohort(spark, data_dir, one_area=True)).where(F.col("mdewrke").isNotNull() & F.col("pop_1e").isNotNull())
     return out.select(*PROFILE_COLUMNS, "cited_categories")
 
 

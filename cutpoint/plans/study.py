@@ -306,6 +306,19 @@ def excess_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def excess_sensitivity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The excess at 12-13 for every degree and exclusion window, each with a 95% bootstrap interval.
+
+    Every resample of the rows is evaluated under all specifications, so their
+    intervals can be compared.
+    """
+    rows = cohort(spark, data_dir)
+    hist = materialize(summaries.dense_histogram(rows, "score", 1, 50))
+    point = bunching.excess_sensitivity(rows, histogram=hist).select("degree", "half_width", "excess")
+    ci = bunching.percentile_interval(bunching.bootstrap_sensitivity(hist), "excess", by=["degree", "half_width"])
+    return point.join(ci, ["degree", "half_width"])
+
+
 def chi2_uniform_near_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test that the scores 12-21 occur equally often."""
     out = bunching.chi2_uniform_stats(_hist(spark, data_dir))
@@ -440,8 +453,8 @@ def _sample_order():
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """A reproducible simple random sample of n cohort rows."""
-    out = sampling.sample_n(cohort(spark, data_dir), n, _sample_order())
-    return out.select("row_id", "restaurant_id", "score", "borough", "hypercategory", "inspection_date", "violation_category", "nta2020")
+    rows = cohort(spark, data_dir).select("row_id", "restaurant_id", "score", "borough", "hypercategory", "inspection_date", "violation_category", "nta2020")
+    return sampling.sample_n(rows, n, _sample_order(), hash52("42", F.col("row_id")))
 
 
 def balanced_sample(spark: SparkSession, data_dir: str, n_per_cell: int = CELL_SIZE) -> DataFrame:
@@ -755,6 +768,17 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(fit.n, fit.p, fit.df_resid, fit.rss, r2)], "n bigint, n_params int, df_resid bigint, rss double, r2 double")
 
 
+def score_context_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial-visit score on exact date, area earnings and population, borough and cuisine group.
+
+    Standard errors are clustered by restaurant, whose visits resemble each other.
+    """
+    years = F.datediff("inspection_date", F.lit("2015-01-01").cast("date")) / 365.25
+    visits = materialize(initial_visits(cohort(spark, data_dir)).select("restaurant_id", "score", "borough", "hypercategory", years.alias("years"), "mdewrke", "pop_1e"))
+    rows = linear.clustered_coefficients(visits, "score", ["borough", "hypercategory"], ["years", "mdewrke", "pop_1e"], "restaurant_id")
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, p_value double, ci_low double, ci_high double")
+
+
 def interaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-factorial OLS of score on borough and cuisine group, Staten Island included."""
     rows = cohort(spark, data_dir, boroughs=(*COHORT_BOROUGHS, "Staten Island"))

@@ -1,4 +1,4 @@
-"""Jobs over consecutive visits against their statements in SQL, on the tables with and without odd rows."""
+"""Jobs over consecutive visits and neighbourhoods against their statements in SQL, on the tables with and without odd rows."""
 
 import os
 
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cutpoint.operators import linear
-from cutpoint.plans import panel
+from cutpoint.plans import panel, places
 
 TABLES = ("inspection_rows", "violation_codes", "area_shapes", "area_demographics", "area_economics", "cuisine_groups")
 
@@ -28,6 +28,8 @@ def tables(request):
         (panel.standing_grades_by_month, panel.STANDING_GRADES_BY_MONTH_SQL),
         (panel.repeat_violations, panel.REPEAT_VIOLATIONS_SQL),
         (panel.a_grade_survival, panel.A_GRADE_SURVIVAL_SQL),
+        (places.neighbourhood_profile, places.NEIGHBOURHOOD_PROFILE_SQL),
+        (places.cohort_attrition, places.COHORT_ATTRITION_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
