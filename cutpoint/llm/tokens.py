@@ -42,6 +42,7 @@ class TokenEncoder(dict):
         self.max_words = max_words
         self.pieces = _Pieces(self.tokenizer.pre_tokenizer) if self.tokenizer.pre_tokenizer else None
         self.by_letter = False
+        self.marked: set[str] = set()  # words of letters of which some normalise to a letter and a mark
         self.by_word = all(self._whole(p) == b"".join(self._whole(w) for w in p.replace("\n", " ").split(" ")) for p in _PROBES)
         self.by_letter = self.by_word and self.pieces is not None and all(
             self._letters(w) == self._whole(w) and self._whole(w + ".,") == self._whole(w) + self._whole(".,") for w in ("Abc", "Éaß", "xyz")
@@ -51,14 +52,13 @@ class TokenEncoder(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _is_letters(self, word: str) -> bool:
-        """Whether a word is letters alone, also once normalised: some letters turn into a letter and a mark, which are split."""
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word that is letters alone, also once normalised: some letters turn into a letter and a mark, which are split."""
         if not word.isalpha():
-            return False
-        return word.isascii() or not self.tokenizer.normalizer or self.tokenizer.normalizer.normalize_str(word).isalpha()
-
-    def _letters(self, word: str) -> bytes:
+            return None
         normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
+        if not normal.isalpha():
+            return None
         ids = [t.id for t in self.model.tokenize(normal.translate(self.pieces))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -67,13 +67,21 @@ class TokenEncoder(dict):
         return self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_TAIL) if self.by_letter else ""
-        letters = self._is_letters(stem)
-        if letters and len(stem) < len(word):
-            return self[stem] + self[word[len(stem) :]]
         if len(self) >= self.max_words:
             self.clear()
-        self[word] = ids = self._letters(word) if letters else self._whole(word)
+            self.marked.clear()
+        stem = word.rstrip(_TAIL) if self.by_letter else ""
+        if len(stem) < len(word) and stem.isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+            if stem in self.marked:
+                ids = self._whole(word)
+        else:
+            ids = self._letters(stem)
+            if ids is None:
+                ids = self._whole(word)
+                if word.isalpha():
+                    self.marked.add(word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
