@@ -4,13 +4,16 @@ A file is a run of blocks in ascending document order.  A block holds the
 compressed frames of its documents end to end, the offset index that finds any
 one of them, the hash of the dictionary they need, and the number of ids that
 stand before it in its file.  Blocks are rows of Parquet files, so any store
-that Spark reaches can hold them.
+that Spark reaches can hold them.  Every few blocks are a row group of their
+own, whose first and last doc_id tell a search whether to read it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,9 @@ from pyspark.sql import functions as F
 
 from cutpoint.llm.tokens import encoder
 
-BLOCK_SCHEMA = "shard int, block int, first_token long, dictionary string, width int, doc_ids array<long>, n_tokens array<int>, offsets array<int>, frames binary"
+BLOCK_SCHEMA = "shard int, block int, first_token long, all_tokens long, first_id long, last_id long, dictionary string, width int, doc_ids array<long>, n_tokens array<int>, offsets array<int>, frames binary"
 _BLOCK = pa.schema([
-    ("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("dictionary", pa.string()), ("width", pa.int32()),
+    ("shard", pa.int32()), ("block", pa.int32()), ("first_token", pa.int64()), ("all_tokens", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("dictionary", pa.string()), ("width", pa.int32()),
     ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32())), ("frames", pa.binary()),
 ])
 
@@ -32,14 +35,16 @@ def _packed(ids: bytes, width: int) -> bytes:
     return ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
 
 
-def train_dictionary(docs: DataFrame, tokenizer_path: str, width: int, max_docs: int = 1000, max_chars: int = 4000, size: int = 64 << 10) -> bytes:
-    """A zstandard dictionary from the ids of at most ``max_docs`` documents, picked by hash, ``max_chars`` of each.
+def train_dictionary(docs: DataFrame, tokenizer_path: str, width: int, max_docs: int = 1000, pieces: int = 4, piece_chars: int = 1000, size: int = 64 << 10) -> bytes:
+    """A zstandard dictionary from the ids of at most ``max_docs`` documents, picked by hash, with ``pieces`` from all over each.
 
     It only makes frames smaller; every text is encoded whole.  Too few or too
     short documents give an empty dictionary.
     """
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    rows = docs.join(F.broadcast(picked), "doc_id").select(F.substring("text", 1, max_chars).alias("text")).limit(max_docs).collect()
+    part = F.ceil(F.length("text") / pieces).cast("int")
+    spread = [F.substr(F.col("text"), part * i + 1, F.least(part, F.lit(piece_chars))) for i in range(pieces)]
+    rows = docs.join(F.broadcast(picked), "doc_id").select(F.concat_ws("", *spread).alias("text")).limit(max_docs).collect()
     words = encoder(tokenizer_path)
     samples = [_packed(words.encode(r.text), width) for r in rows]
     try:
@@ -58,7 +63,8 @@ def _writer(tokenizer_path: str, end_id: int, dictionary: bytes, width: int, blo
         ids, counts, offsets, frames = [], [], [0], []
 
         def made() -> pa.RecordBatch:
-            row = {"shard": shard, "block": block, "first_token": before, "dictionary": digest, "width": width, "doc_ids": ids, "n_tokens": counts, "offsets": offsets, "frames": b"".join(frames)}
+            known = [i for i in ids if i is not None] or [None]
+            row = {"shard": shard, "block": block, "first_token": before, "all_tokens": sum(counts), "first_id": known[0], "last_id": known[-1], "dictionary": digest, "width": width, "doc_ids": ids, "n_tokens": counts, "offsets": offsets, "frames": b"".join(frames)}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK)
 
         for batch in batches:
@@ -92,7 +98,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     dictionary = train_dictionary(docs, tokenizer_path, width)
     docs.sparkSession.createDataFrame([(bytearray(dictionary),)], "dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInArrow(_writer(tokenizer_path, end_id, dictionary, width, block_bytes), BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    blocks = ordered.mapInArrow(_writer(tokenizer_path, end_id, dictionary, width, block_bytes), BLOCK_SCHEMA)
+    # Blocks are long rows, so the size of a row group is checked after each of them.
+    small = {"parquet.block.size": 4 * block_bytes, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    blocks.write.options(**small).parquet(f"{path}/blocks")
 
 
 def _frames(block: dict, unpack: zstandard.ZstdDecompressor) -> Iterator[bytes]:
@@ -106,17 +115,21 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     """Documents of :func:`write_token_files`: doc_id, start, n_tokens, ids (little-endian unsigned 32-bit).
 
     ``start`` counts the ids of all documents before this one.  With
-    ``doc_ids``, only blocks that hold one of them are read and only their
-    frames are decompressed.
+    ``doc_ids``, only row groups whose range holds one of them are read, and
+    only the frames of these documents are decompressed.
     """
     dictionary = bytes(spark.read.parquet(f"{path}/dictionary").first().dictionary)
     digest, wanted = hashlib.sha256(dictionary).hexdigest(), None if doc_ids is None else frozenset(doc_ids)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     # One row per file, so it is small however many documents there are.
-    ends = blocks.groupBy("shard").agg(F.max(F.col("first_token") + F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
+    ends = blocks.groupBy("shard").agg(F.max(F.col("first_token") + F.col("all_tokens")).alias("n"))
     starts = dict(_running((r.shard, r.n) for r in ends.orderBy("shard").collect()))
     if wanted is not None:
-        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*[F.lit(i).cast("long") for i in doc_ids])))
+        ordered = sorted(wanted)
+        size = max(1, len(ordered) // 100)  # at most 101 ranges, however many documents are asked for
+        ranges = [(part[0], part[-1]) for part in (ordered[i : i + size] for i in range(0, len(ordered), size))]
+        near = [(F.col("first_id") <= high) & (F.col("last_id") >= low) for low, high in ranges]
+        blocks = blocks.where(reduce(or_, near, F.lit(False)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)

@@ -1,7 +1,9 @@
 import struct
 import uuid
 import zlib
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +48,24 @@ def test_token_files_round_trip(spark, documents, tokenizer_path, expected):
     assert some == {3: expected[3], 10: expected[10]}
 
 
+def test_a_search_reads_few_row_groups(spark, tokenizer_path):
+    """Made-up documents, one without an id; the file's row groups tell apart their ranges of ids."""
+    path = shared_dir(spark, "searched")
+    docs = spark.createDataFrame([(i if i else None, " ".join(str((i * k) ** 3) for k in range(60))) for i in range(2000)], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(docs, path, tokenizer_path, END, 49_408, block_bytes=5000)
+    groups = [f.metadata.row_group(i) for f in map(pq.ParquetFile, Path(path.removeprefix("file:"), "blocks").glob("*.parquet")) for i in range(f.metadata.num_row_groups)]
+    names = groups[0].to_dict()["columns"]
+    first, last = (next(i for i, c in enumerate(names) if c["path_in_schema"] == n) for n in ("first_id", "last_id"))
+    holding = [g for g in groups if g.column(first).statistics.min <= 1234 <= g.column(last).statistics.max]
+    assert len(groups) > 20 and len(holding) == 1
+    search = token_files.read_token_files(spark, path, [1234])
+    assert "LessThanOrEqual(first_id,1234)" in search._jdf.queryExecution().executedPlan().toString()
+    everything = {r.doc_id: (r.start, bytes(r.ids)) for r in token_files.read_token_files(spark, path).collect()}
+    assert [(r.doc_id, r.start, bytes(r.ids)) for r in search.collect()] == [(1234, *everything[1234])]
+    assert len(everything) == 2000 and token_files.read_token_files(spark, path, []).count() == 0
+    assert token_files.read_token_files(spark, path, list(range(1, 2000, 3))).count() == 667
+
+
 def test_empty_table(spark, documents, tokenizer_path):
     path, none = shared_dir(spark, "no-files"), documents.limit(0)
     token_files.write_token_files(none, path, tokenizer_path, END, 49_408)
