@@ -74,12 +74,23 @@ def _without_port(host: Column) -> Column:
     return F.regexp_replace(host, r":\d*$", "")
 
 
-def _strength(groups: DataFrame, share: str) -> DataFrame:
-    """One row: how many labels the share of the level above counts for, by the method of moments over members with labels."""
-    spread = (F.col("good") - F.col("n") * F.col(share)) ** 2 / (F.col("n") * F.greatest(F.col(share) * (1 - F.col(share)), F.lit(1e-6)))
-    excess = F.try_divide(F.sum(spread) - F.count("*"), F.sum(F.col("n") - 1))
+def _strength(level: DataFrame) -> float:
+    """How many labels the share ``above`` counts for, by the method of moments over members with labels."""
+    share = F.col("above")
+    spread = (F.col("good") - F.col("n") * share) ** 2 / (F.col("n") * F.greatest(share * (1 - share), F.lit(1e-6)))
+    excess = level.where("n > 0").agg(F.try_divide(F.sum(spread) - F.count("*"), F.sum(F.col("n") - 1))).first()[0]
     # Members that differ no more than by chance lean on the level above as hard as allowed.
-    return groups.where("n > 0").agg(F.least(F.greatest(1 / F.greatest(F.coalesce(excess, F.lit(0.0)), F.lit(1e-4)) - 1, F.lit(1.0)), F.lit(10_000.0)).alias("strength"))
+    return min(max(1 / max(excess or 0.0, 1e-4) - 1, 1.0), 10_000.0)
+
+
+def _shrunk(level: DataFrame) -> DataFrame:
+    """Posterior mean and variance of each member's share, given those ``above`` it; written, for it is used again."""
+    level = materialize(level)
+    strength = _strength(level)
+    labels = F.col("n") + strength
+    level = level.withColumn("mean", (F.col("good") + strength * F.col("above")) / labels)
+    own = F.col("mean") * (1 - F.col("mean")) / (labels + 1)
+    return level.withColumn("variance", own + (strength / labels) ** 2 * F.col("variance_above"))
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame | None = None, z: float = 1.645) -> DataFrame:
@@ -94,28 +105,18 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame | None = None, z: floa
     rows = outcomes.where("host is not null and good is not null").select("host", F.col("good").cast("long").alias("good"), F.lit(1).alias("n"))
     if hosts is not None:
         rows = rows.union(hosts.where("host is not null").select("host", F.lit(0).cast("long"), F.lit(0)))
-    hosts = materialize(rows.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")))
-    hosts = hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    counts = [F.sum("good").alias("good"), F.sum("n").alias("n")]
+    hosts = rows.groupBy("host").agg(*counts)
+    hosts = materialize(hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
+    domains = materialize(hosts.groupBy("domain", "suffix").agg(*counts))
+    suffixes = materialize(domains.groupBy("suffix").agg(*counts))
+    good, n = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     # Before any label, every share of all pages is as likely as another.
-    everything = suffixes.agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    everything = everything.select(((F.col("good") + 1) / (F.col("n") + 2)).alias("above"), F.col("n").alias("n_all"))
-    everything = everything.select("above", (F.col("above") * (1 - F.col("above")) / (F.col("n_all") + 3)).alias("variance_above"))
-
-    def shrink(level: DataFrame) -> DataFrame:
-        leaning = level.join(F.broadcast(_strength(level, "above")))
-        labels = F.col("n") + F.col("strength")
-        leaning = leaning.withColumn("mean", (F.col("good") + F.col("strength") * F.col("above")) / labels)
-        own = F.col("mean") * (1 - F.col("mean")) / (labels + 1)
-        return leaning.withColumn("variance", own + (F.col("strength") / labels) ** 2 * F.col("variance_above"))
-
-    def above(level: DataFrame, name: str) -> DataFrame:
-        return shrink(level).select(name, F.col("mean").alias("above"), F.col("variance").alias("variance_above"))
-
-    suffixes = above(suffixes.join(F.broadcast(everything)), "suffix")
-    domains = above(domains.join(suffixes, "suffix"), "domain")
-    hosts = shrink(hosts.join(domains, "domain"))
+    share = (good + 1) / (n + 2)
+    suffixes = _shrunk(suffixes.withColumns({"above": F.lit(share), "variance_above": F.lit(share * (1 - share) / (n + 3))}))
+    above = [F.col("mean").alias("above"), F.col("variance").alias("variance_above")]
+    domains = _shrunk(domains.join(suffixes.select("suffix", *above), "suffix"))
+    hosts = _shrunk(hosts.join(domains.select("domain", *above), "domain"))
     return hosts.select("host", "n", "good", "mean", F.least(F.col("mean") + z * F.sqrt("variance"), F.lit(1.0)).alias("upper"))
 
 
