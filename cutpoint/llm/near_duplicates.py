@@ -4,10 +4,15 @@ Documents with equal shingle sets are one class and searched once.  Each class
 is posted under every (coordinate, value) pair of its signature.  Similar sets
 agree on many coordinates, so two classes can only match if they meet under one
 of the rarest postings of both (the prefix); postings that hold one class alone
-are skipped, and with them most documents.  Classes that meet are compared in
-blocks: coordinates they agree on are counted, pairs above the match threshold
-are confirmed on their full shingle sets, and pairs already joined through
-others are skipped, so a large group yields one link per member, not all pairs.
+are skipped, and with them most documents.  Where classes meet, coordinates they
+agree on are counted, pairs above the match threshold are confirmed on their full
+shingle sets, and pairs already joined through others are skipped, so a large
+group yields one link per member, not all pairs.
+
+Very many classes that meet at one place are mostly copies of one text.  They
+are dealt into blocks, each with the same few members of the place, which join
+nearly all copies.  Only classes that are still apart from the largest group
+then meet the blocks of the others.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutpoint.sources.shared import materialize, shared_dir
@@ -107,13 +112,16 @@ def _meetings(classes: DataFrame, matches: int) -> DataFrame:
     return lists.where(F.size("postings") >= matches).select("rep", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["hub"]))).alias("hub"))
 
 
-def _links_within(sets: list[np.ndarray], signatures: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Confirmed links that join the rows of one block, or those of two blocks with each other; no link closes a cycle."""
+def _links_within(sets: list[np.ndarray], signatures: np.ndarray, blocks: np.ndarray, joined: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links that join the rows of one block, or those of two blocks with each other.
+
+    Rows with equal ``joined`` are linked already; no link closes a cycle.
+    """
     sizes, matches = np.array([len(s) for s in sets]), least_matches(percent)
     ends = np.cumsum(sizes)
     ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marked = np.zeros(int(ids.max()) + 1, bool)
-    joined, links, two = np.arange(len(sets)), [], blocks.min() != blocks.max()
+    joined, links, two = joined.copy(), [], blocks.min() != blocks.max()
     for i in range(len(sets) - 1):
         rest = np.arange(i + 1, len(sets))
         open_ = (joined[rest] != joined[i]) & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))
@@ -139,16 +147,17 @@ def _compare(percent: int):
 
         def links() -> pa.RecordBatch:
             reps = [r[1] for r in waiting]
-            found = _links_within([r[3] for r in waiting], np.stack([r[4] for r in waiting]), np.array([r[2] for r in waiting]), percent) if len(waiting) > 1 else []
+            found = _links_within([r[3] for r in waiting], np.stack([r[4] for r in waiting]), np.array([r[2] for r in waiting]), np.array([r[5] for r in waiting]), percent) if len(waiting) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([reps[pair[k]] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
             groups = list(zip(*(batch.column(c).to_pylist() for c in ("hub", "low", "high"))))
-            for group, rep, block, shingles, signature in zip(groups, batch.column("rep").to_pylist(), batch.column("block").to_pylist(), batch.column("shingles"), batch.column("signature")):
+            plain = (batch.column(c).to_pylist() for c in ("rep", "block", "joined"))
+            for group, rep, block, joined, shingles, signature in zip(groups, *plain, batch.column("shingles"), batch.column("signature")):
                 if waiting and waiting[0][0] != group:
                     yield links()
                     waiting = []
-                waiting.append((group, rep, block, np.frombuffer(shingles.as_py(), np.uint64), signature.values.to_numpy()))
+                waiting.append((group, rep, block, np.frombuffer(shingles.as_py(), np.uint64), signature.values.to_numpy(), joined))
         yield links()
 
     return compare
@@ -199,22 +208,44 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, block_rows: int =
     meetings = materialize(_meetings(classes, least_matches(percent)))
     members = meetings.join(classes.select("rep", "n_shingles"), "rep")
     hubs = members.groupBy("hub").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1")
-    blocks = F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("size") / block_shingles))
-    hubs = hubs.select("hub", blocks.cast("int").alias("blocks"))
-    # A hub with many members is compared block by block: every pair of blocks is a group of its own.
-    placed = meetings.join(hubs, "hub").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-    placed = placed.select("hub", "rep", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("hub", "rep", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def blocks(n: str, size: str) -> Column:
+        return F.greatest(F.ceil(F.col(n) / block_rows), F.ceil(F.col(size) / block_shingles)).cast("int")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles = pa.array((shingle_set(text.as_py()).tobytes() for text in batch.column("text")), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("signature"), shingles], ["rep", "signature", "shingles"])
 
-    met = classes.join(meetings.select("rep").distinct(), "rep", "left_semi").select("rep", "signature")
-    full = docs.join(met, docs["doc_id"] == met["rep"]).select("rep", "signature", "text").mapInArrow(sets, "rep long, signature array<int>, shingles binary")
-    groups = placed.join(full, "rep").repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "rep")
-    links = materialize(groups.select("hub", "low", "high", "rep", "block", "signature", "shingles").mapInArrow(_compare(percent), "a long, b long"))
+    def compared(placed: DataFrame) -> DataFrame:
+        """Links within the groups (hub, low, high) of ``placed``, which has rep, block and joined besides."""
+        met = classes.join(placed.select("rep").distinct(), "rep", "left_semi").select("rep", "signature")
+        full = docs.join(met, docs["doc_id"] == met["rep"]).select("rep", "signature", "text").mapInArrow(sets, "rep long, signature array<int>, shingles binary")
+        groups = placed.join(full, "rep").repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "rep")
+        return materialize(groups.select("hub", "low", "high", "rep", "block", "joined", "signature", "shingles").mapInArrow(_compare(percent), "a long, b long"))
+
+    hubs = materialize(hubs.select("hub", "n", blocks("n", "size").alias("blocks")))
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    # About 16 members of a divided hub go to all of its blocks.
+    everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("rep", F.lit(1)), F.ceil(F.col("n") / 16)) == 0)
+    places = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    placed = meetings.join(hubs, "hub").select("hub", "rep", F.explode(places).alias("low"))
+    links = compared(placed.select("hub", "rep", "low", F.col("low").alias("high"), F.lit(0).alias("block"), F.col("rep").alias("joined")))
+
+    divided = hubs.where("blocks > 1").select("hub")
+    if not divided.isEmpty():
+        apart = members.join(divided, "hub").join(connected_components(links), F.col("rep") == F.col("node"), "left")
+        apart = materialize(apart.select("hub", "rep", "n_shingles", F.coalesce("component", "rep").alias("joined")))
+        groups = apart.groupBy("hub", "joined").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+        largest = groups.groupBy("hub").agg(F.max(F.struct("n", "size", "joined")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+        rest = largest.select("hub", F.col("most.joined").alias("main"), F.col("most.n").alias("main_n"), F.col("most.size").alias("main_size"), (F.col("n") - F.col("most.n")).alias("n"), (F.col("size") - F.col("most.size")).alias("size"))
+        rest = rest.where("n > 0").select("hub", "main", blocks("n", "size").alias("few"), blocks("main_n", "main_size").alias("many"))
+        # The largest group's blocks come after those of the others, and meet these only.
+        in_main = F.col("joined") == F.col("main")
+        block = F.when(in_main, F.col("few") + F.pmod(F.xxhash64("rep"), F.col("many"))).otherwise(F.pmod(F.xxhash64("rep"), F.col("few"))).cast("int")
+        others = F.sequence(F.lit(0), F.when(in_main, F.col("few")).otherwise(F.col("few") + F.col("many")) - 1)
+        placed = apart.join(rest, "hub").select("hub", "rep", "joined", block.alias("block"), F.explode(others).alias("other"))
+        links = links.union(compared(placed.select("hub", "rep", "joined", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))))
 
     components = connected_components(links)
     found = classes.select("digest", "rep").join(components, F.col("rep") == F.col("node"), "left").select("digest", F.coalesce("component", "rep").alias("component"))
@@ -224,6 +255,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, block_rows: int =
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, without those whose group keeps another document."""
+    """The rows of ``docs``, columns unchanged, without those whose group keeps another document.
+
+    Rows that repeat a doc_id are one document, and stay or go together.
+    """
     dropped = group_near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

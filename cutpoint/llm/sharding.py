@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutpoint.operators.joins import with_constants
 from cutpoint.sources.shared import shared_dir
 
 
@@ -36,13 +37,12 @@ def assign_shards(docs: DataFrame, n_shards: int, row_overhead: int = 8) -> Data
     # One row per partition.
     parts = sized.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     parts = parts.select("part", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"))
-    total = F.broadcast(sized.agg(F.sum("size").alias("total")))
 
     inside = Window.partitionBy("part").orderBy("doc_id", "text_crc32", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (
-        sized.withColumns({"end": F.sum("size").over(inside), "rank": F.count("*").over(inside)})
+        with_constants(sized, sized.agg(F.sum("size").alias("total")))
+        .withColumns({"end": F.sum("size").over(inside), "rank": F.count("*").over(inside)})
         .join(F.broadcast(parts), "part")
-        .join(total)
         .select(
             "doc_id", "size", "text_crc32",
             (F.col("rows_before") + F.col("rank") - 1).alias("row"),

@@ -43,7 +43,7 @@ def components(texts, percent):
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
-@pytest.mark.parametrize("block_rows", [1000, 7])
+@pytest.mark.parametrize("block_rows", [1000, 25, 3])
 def test_groups_equal_all_pairs(copies, block_rows):
     texts = {r.doc_id: r.text for r in copies.collect()}
     found = near_duplicates.group_near_duplicates(copies, 85, block_rows=block_rows).collect()
@@ -51,6 +51,12 @@ def test_groups_equal_all_pairs(copies, block_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_rows_that_repeat_an_id_stay_together(spark):
+    text = "one two three four five six"  # made up for the test
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, None), (3, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs).collect()) == [1, 1, 3, 3]
+
+
 def test_one_of_each_group_stays(copies):
     kept = near_duplicates.keep_one_of_each(copies)
     texts = {r.doc_id: r.text for r in copies.collect()}
