@@ -17,15 +17,22 @@ _TAIL = ".,!?"
 _PROBES = ("Ab cd, ef!\ngh  ij", " xy?!zw.\n", "Éa, ß don't (no) 12", "one.two ...")
 
 
+#: Letters below this one (Latin) are normalised each on its own; others may join with their neighbours.
+_SINGLE = "\u0250"
+#: Stands for a letter that normalises to more than letters, which the splitter would part.
+_MARKED = "\0"
+
+
 class _Pieces(dict):
-    """What the tokenizer's splitter turns each letter into, asked for once per letter."""
+    """What the tokenizer's normaliser and splitter turn each letter into, asked for once per letter."""
 
-    def __init__(self, splitter):
+    def __init__(self, normalizer, splitter):
         super().__init__()
-        self.splitter = splitter
+        self.normalizer, self.splitter = normalizer, splitter
 
     def __missing__(self, code: int) -> str:
-        self[code] = piece = "".join(p for p, _ in self.splitter.pre_tokenize_str(chr(code)))
+        normal = self.normalizer.normalize_str(chr(code)) if self.normalizer else chr(code)
+        self[code] = piece = "".join(p for p, _ in self.splitter.pre_tokenize_str(normal)) if normal.isalpha() else _MARKED
         return piece
 
 
@@ -40,7 +47,7 @@ class TokenEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.max_words = max_words
-        self.pieces = _Pieces(self.tokenizer.pre_tokenizer) if self.tokenizer.pre_tokenizer else None
+        self.pieces = _Pieces(self.tokenizer.normalizer, self.tokenizer.pre_tokenizer) if self.tokenizer.pre_tokenizer else None
         self.by_letter = False
         self.marked: set[str] = set()  # words of letters of which some normalise to a letter and a mark
         self.by_word = all(self._whole(p) == b"".join(self._whole(w) for w in p.replace("\n", " ").split(" ")) for p in _PROBES)
@@ -56,10 +63,15 @@ class TokenEncoder(dict):
         """Ids of a word that is letters alone, also once normalised: some letters turn into a letter and a mark, which are split."""
         if not word.isalpha():
             return None
-        normal = self.tokenizer.normalizer.normalize_str(word) if self.tokenizer.normalizer else word
-        if not normal.isalpha():
+        normal = word
+        if max(word) >= _SINGLE and self.tokenizer.normalizer:
+            normal = self.tokenizer.normalizer.normalize_str(word)
+            if not normal.isalpha():
+                return None
+        pieces = normal.translate(self.pieces)
+        if _MARKED in pieces:
             return None
-        ids = [t.id for t in self.model.tokenize(normal.translate(self.pieces))]
+        ids = [t.id for t in self.model.tokenize(pieces)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     @functools.cached_property
