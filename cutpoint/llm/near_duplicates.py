@@ -49,10 +49,10 @@ def least_matches(percent: int) -> int:
 
 
 class _WordHashes(dict):
-    """64-bit hash of each word, remembered for up to a million words."""
+    """64-bit hash of each word, remembered for up to 100,000 words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = h = xxhash.xxh64_intdigest(word)
         return h
