@@ -14,6 +14,7 @@ from cutpoint.functions.distributions import t_two_sided_p
 from cutpoint.functions.grades import grade_band
 from cutpoint.operators import linear
 from cutpoint.operators.joins import with_constants
+from cutpoint.operators.persistence import marked_pairs
 from cutpoint.plans.cohort import A_CUTOFF, CLEAN_COHORT_SQL, INITIAL_VISITS_SQL, StoredStudy, cohort, initial_visits, is_initial
 from cutpoint.sources.shared import materialize
 
@@ -196,3 +197,13 @@ def a_grade_survival(spark: SparkSession, data_dir: str | StoredStudy) -> DataFr
     """How long restaurants keep an A once earned, per borough, those that still hold it included."""
     visits = materialize(_visits(spark, data_dir).select("restaurant_id", "inspection_date", "borough", "score"))
     return survival_curve(grade_spells(visits), "borough")
+
+
+def boundary_persistence(spark: SparkSession, data_dir: str | StoredStudy, target: tuple[int, int] = (12, 13)) -> DataFrame:
+    """Whether the same restaurants land just under the cutoff again and again.
+
+    Counts pairs of initial visits of one restaurant that both score within
+    ``target``, against what borough, cuisine group and year explain.
+    """
+    found = marked_pairs(initial_visits(cohort(spark, data_dir)), "restaurant_id", ["borough", "hypercategory", "year"], F.col("score").between(*target))
+    return found.withColumnRenamed("n_rows", "n_visits")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutpoint.operators.collapse import first_non_null
+from cutpoint.operators.joins import with_constants
+from cutpoint.operators.neighbours import with_neighbours
 from cutpoint.plans.cohort import A_CUTOFF, COHORT_BOROUGHS, EXCLUDED_GROUPS, is_initial, recode_cuisine
-from cutpoint.plans.enrich import DATE_FLOOR, ENRICHED_INSPECTIONS_SQL, area_attributes, enriched_plan, load_tables, typed_rows, with_areas
+from cutpoint.plans.enrich import DATE_FLOOR, ENRICHED_INSPECTIONS_SQL, area_attributes, enriched_plan, load_tables, typed_rows, valid_row, with_areas, with_category
 from cutpoint.sources.shared import materialize
 
 # What the jobs return, in DuckDB SQL over views named as the tables; tests compare the jobs with them.
@@ -108,3 +110,33 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     years = counts.groupBy(F.col("year").alias("_year")).agg(F.sum("n_rows").alias("_all"))
     out = counts.join(years, F.col("year").eqNullSafe(F.col("_year")))
     return out.select("year", "outcome", "n_rows", "n_restaurants", (F.col("n_rows") / F.col("_all")).alias("share"))
+
+
+def located_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restaurant of the cohort: its location on its first row and the categories ever cited there.
+
+    The areas around a location play no part here, so the rows are not joined to them.
+    """
+    tables = load_tables(spark, data_dir)
+    rows = typed_rows(tables.rows).where(valid_row() & F.col("score").isNotNull() & F.col("borough").isin(*COHORT_BOROUGHS))
+    rows = recode_cuisine(with_category(rows, tables.codes), tables.cuisines).where(~F.col("hypercategory").isin(*EXCLUDED_GROUPS))
+    place = F.min_by(F.struct("latitude", "longitude"), F.col("row_id")).alias("place")
+    return rows.groupBy("restaurant_id").agg(place, F.collect_set("violation_category").alias("cited")).select("restaurant_id", "place.*", "cited")
+
+
+def violation_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Which violation categories cluster in space.
+
+    Per category, the share of a restaurant's ``k`` nearest neighbours cited for
+    it: the mean over restaurants cited for it themselves and over the others.
+    """
+    near = materialize(with_neighbours(materialize(located_restaurants(spark, data_dir)), "restaurant_id", "latitude", "longitude", ["cited"], k))
+    # All restaurants have equally many neighbours, so whole numbers add up to the means.
+    around = F.flatten(F.transform("neighbours", lambda n: n["cited"]))
+    seen = near.select("cited", around.alias("around"), F.explode(F.array_distinct(F.concat("cited", around))).alias("violation_category"))
+    own = F.array_contains("cited", F.col("violation_category"))
+    hits = F.size(F.filter("around", lambda c: c == F.col("violation_category")))
+    counts = seen.groupBy("violation_category").agg(F.count_if(own).alias("n_cited"), F.sum(F.when(own, hits).otherwise(0)).alias("_in"), F.sum(F.when(own, 0).otherwise(hits)).alias("_out"))
+    sizes = near.agg(F.count(F.lit(1)).alias("_all"), F.max(F.size("neighbours")).alias("_k"))
+    out = with_constants(counts, sizes).withColumns({"near_cited": F.expr("try_divide(_in, n_cited * _k)"), "near_uncited": F.expr("try_divide(_out, (_all - n_cited) * _k)")})
+    return out.select("violation_category", "n_cited", "near_cited", "near_uncited", F.expr("try_divide(near_cited, near_uncited)").alias("ratio"))

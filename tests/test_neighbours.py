@@ -1,11 +1,16 @@
 """Nearest neighbours and what is made of them, against a comparison of all pairs."""
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pytest
 
 from cutpoint.operators.neighbours import with_neighbours
+from cutpoint.plans import places
+from cutpoint.plans.cohort import CLEAN_COHORT_SQL
+from cutpoint.sources.tables import INSPECTION_TABLES
 
 
 def distance(a, b):
@@ -42,3 +47,28 @@ def test_fewer_entities_than_neighbours_asked_for(spark, n):
     rows = [(i, 40.0 + 30 * (i % 2), -74.0 + 50 * i) for i in range(n)]
     out = with_neighbours(spark.createDataFrame(rows, "id int, lat double, lon double"), "id", "lat", "lon")
     assert {r.id: [m.id for m in r.neighbours] for r in out.collect()} == brute(rows, 5)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_citations_among_neighbours_equal_all_pairs(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    con = duckdb.connect()
+    for t in INSPECTION_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t + '.parquet')}'")
+    rows = con.execute(
+        f"""WITH c AS ({CLEAN_COHORT_SQL}), f AS (SELECT restaurant_id, min(row_id) AS row_id, list(DISTINCT violation_category) FILTER (WHERE violation_category IS NOT NULL) AS cited FROM c GROUP BY restaurant_id)
+        SELECT DISTINCT f.restaurant_id, latitude, longitude, coalesce(cited, []) FROM f JOIN inspection_rows USING (row_id)"""
+    ).fetchall()
+    cited = {r[0]: set(r[3]) for r in rows}
+    near = brute([r[:3] for r in rows], 5)
+    want = {}
+    for c in set().union(*cited.values()):
+        share = {True: [], False: []}
+        for r, others in near.items():
+            share[c in cited[r]].append(sum(c in cited[o] for o in others) / len(others))
+        inside, outside = (sum(v) / len(v) if v else None for v in (share[True], share[False]))
+        want[c] = (len(share[True]), inside, outside, inside / outside if inside is not None and outside else None)
+    got = {r.violation_category: tuple(r)[1:] for r in places.violation_neighbours(spark, folder).collect()}
+    assert got.keys() == want.keys() and len(got) > 5
+    for c, values in want.items():
+        assert got[c] == tuple(None if v is None else pytest.approx(v, rel=1e-9) for v in values), c
