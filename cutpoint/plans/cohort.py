@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cutpoint.functions.grades import threshold_flag
 from cutpoint.operators.collapse import collapse_first, order_key
 from cutpoint.operators.joins import lookup_join
-from cutpoint.plans.enrich import ENRICHED_INSPECTIONS_SQL, InspectionTables, enriched_plan, load_tables
+from cutpoint.plans.enrich import ENRICHED_INSPECTIONS_SQL, ENRICHED_SCHEMA, InspectionTables, enriched_plan, load_tables
 from cutpoint.sources.tables import read_table
 
 # Boroughs kept in the cohort (case-sensitive allow-list).
@@ -140,7 +140,7 @@ def cohort(spark: SparkSession, data_dir: str | StoredStudy, boroughs: Sequence[
     area with the smallest code.
     """
     if isinstance(data_dir, StoredStudy):
-        enriched = spark.read.parquet(data_dir.enriched).where(_cohort_rows(boroughs))
+        enriched = spark.read.schema(ENRICHED_SCHEMA).parquet(data_dir.enriched).where(_cohort_rows(boroughs))
         if one_area:
             enriched = enriched.groupBy("row_id").agg(F.min_by(F.struct(*enriched.columns), order_key("nta2020")).alias("r")).select("r.*")
         return label_cohort(enriched, read_table(spark, data_dir.data_dir, "cuisine_groups"))

@@ -32,6 +32,9 @@ from cutpoint.sources.wkt import polygon_edges
 # Dates on or before this day are placeholders (never-inspected restaurants).
 DATE_FLOOR = "1990-01-01"
 
+# Partition column of an enriched table that is stored by year.
+YEAR_FOLDER = "inspection_year"
+
 ENRICHED_COLUMNS = (
     "row_id",
     "restaurant_id",
@@ -278,6 +281,35 @@ def enrich_inspections(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_enriched(enriched_plan(load_tables(spark, data_dir)), path)
 
 
+def _by_year(enriched: DataFrame) -> DataFrame:
+    """Rows gathered by year for few files, where Spark splits a year that is too large for one task."""
+    return enriched.withColumn(YEAR_FOLDER, F.year("inspection_date")).hint("rebalance", YEAR_FOLDER)
+
+
+def store_by_year(enriched: DataFrame, path: str) -> None:
+    """Write the enriched table at ``path``, one folder per inspection year."""
+    _by_year(enriched).write.partitionBy(YEAR_FOLDER).parquet(path)
+
+
+def add_new_rows(tables: InspectionTables, path: str, since: str | None = None) -> None:
+    """Bring a table of :func:`store_by_year` up to date with a newer export.
+
+    Rows whose ``row_id`` the table lacks are enriched and added to their years.
+    Years without such rows stay as they are, and no file is replaced, so running
+    it again after a failure adds nothing twice.  A row never changes once it is
+    exported.  ``since`` is a time before which all extracted rows are stored; it
+    saves comparing them, and reading the years that only they have.
+    """
+    rows = tables.rows if since is None else tables.rows.where(F.col("extracted_at") >= F.lit(since).cast("timestamp"))
+    new = typed_rows(rows).where(valid_row()).distinct()
+    # One value per calendar year.
+    years = [r[0] for r in new.select(F.year("inspection_date")).distinct().collect()]
+    if not years:
+        return
+    stored = new.sparkSession.read.schema(f"row_id bigint, {YEAR_FOLDER} int").parquet(path).where(F.col(YEAR_FOLDER).isin(years)).select("row_id")
+    _by_year(enrich_rows(new.join(stored, "row_id", "left_anti"), tables)).write.mode("append").partitionBy(YEAR_FOLDER).parquet(path)
+
+
 def collapse_code_mapping_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violation-code mapping with one row per code."""
     out = collapse_code_mapping(read_table(spark, data_dir, "violation_codes"))
@@ -362,6 +394,8 @@ __all__ = [
     "enrich_rows",
     "enriched_plan",
     "write_enriched",
+    "store_by_year",
+    "add_new_rows",
     "ENRICHED_INSPECTIONS_SQL",
     "enrich_inspections",
     "collapse_code_mapping_table",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql.types import NumericType
 
 from cutpoint.plans import models, study
 from cutpoint.plans.cohort import StoredStudy
-from cutpoint.plans.enrich import enrich_inspections
-from cutpoint.sources.shared import shared_dir
+from cutpoint.plans.enrich import add_new_rows, enrich_inspections, enriched_plan, load_tables, store_by_year
+from cutpoint.sources.shared import materialize, shared_dir
 
 #: Jobs of the report and the columns that name their rows.
 EXACT = (
@@ -45,9 +46,30 @@ def figures(result: DataFrame, section: str, keys: tuple[str, ...], estimated: b
     return result.select(F.lit(section).alias("section"), item.alias("item"), cells.alias("cell")).select("section", "item", "cell.measure", value.alias("value"), estimate.alias("estimate"))
 
 
+def _sections(spark: SparkSession, stored: StoredStudy, jobs: tuple, estimated: bool) -> DataFrame:
+    return reduce(DataFrame.unionByName, [figures(job(spark, stored), job.__name__, keys, estimated) for job, keys in jobs])
+
+
 def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw export once, run the study on the stored rows, and gather its figures."""
     stored = StoredStudy(shared_dir(spark, "enriched"), data_dir)
     enrich_inspections(spark, data_dir, stored.enriched)
-    parts = [figures(job(spark, stored), job.__name__, keys, jobs is ESTIMATED) for jobs in (EXACT, ESTIMATED) for job, keys in jobs]
-    return reduce(DataFrame.unionByName, parts)
+    return _sections(spark, stored, EXACT, False).unionByName(_sections(spark, stored, ESTIMATED, True))
+
+
+def study_changes(spark: SparkSession, earlier: DataFrame, data_dir: str, since: str | None = None) -> DataFrame:
+    """How every exact figure of the study moves from an earlier export to the one under ``data_dir``.
+
+    The earlier rows are enriched and stored by year.  Then only what the newer
+    export adds is enriched, and the later figures come from the updated table.
+    A figure that one of the two exports doesn't give is NULL there.  ``since``
+    is as in :func:`~cutpoint.plans.enrich.add_new_rows`.
+    """
+    tables = load_tables(spark, data_dir)
+    stored = StoredStudy(shared_dir(spark, "enriched-by-year"), data_dir)
+    store_by_year(enriched_plan(replace(tables, rows=earlier)), stored.enriched)
+    key = ["section", "item", "measure"]
+    before = materialize(_sections(spark, stored, EXACT, False).select(*key, F.col("value").alias("value_before")))
+    add_new_rows(tables, stored.enriched, since)
+    after = _sections(spark, stored, EXACT, False).select(*key, F.col("value").alias("value_after"))
+    return before.join(after, key, "full")
