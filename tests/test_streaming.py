@@ -131,3 +131,12 @@ def test_files_per_batch_do_not_grow_with_months(spark):
     assert ingest.read_visits(spark, table).count() == 144
     settings = "".join(r.value for r in spark.read.text(f"{ckpt}/offsets/0").collect())
     assert ingest.ROCKSDB in settings and spark.conf.get(ingest.STATE_STORE, None) is None
+
+
+def test_files_that_wait_share_a_micro_batch(spark):
+    landing, table, ckpt = shared_dir(spark, "w-landing"), shared_dir(spark, "w-table"), shared_dir(spark, "w-ckpt")
+    for row in ROWS_FIRST + ROWS_SECOND:
+        _land(spark, [row], landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt))
+    assert [r[0] for r in spark.read.parquet(f"{table}/visits").select("batch_id").distinct().collect()] == [0]
+    assert ingest.read_visits(spark, table).count() == 3
