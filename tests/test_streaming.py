@@ -140,3 +140,17 @@ def test_files_that_wait_share_a_micro_batch(spark):
     ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt))
     assert [r[0] for r in spark.read.parquet(f"{table}/visits").select("batch_id").distinct().collect()] == [0]
     assert ingest.read_visits(spark, table).count() == 3
+
+
+def test_state_partitions_follow_the_cores(spark):
+    landing, table, ckpt = shared_dir(spark, "p-landing"), shared_dir(spark, "p-table"), shared_dir(spark, "p-ckpt")
+    _land(spark, ROWS_FIRST, landing)
+    before = spark.conf.get(ingest.SHUFFLE_PARTITIONS)
+    spark.conf.set(ingest.SHUFFLE_PARTITIONS, 10_000)
+    try:
+        ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt))
+        assert spark.conf.get(ingest.SHUFFLE_PARTITIONS) == "10000"
+    finally:
+        spark.conf.set(ingest.SHUFFLE_PARTITIONS, before)
+    settings = "".join(r.value for r in spark.read.text(f"{ckpt}/offsets/0").collect())
+    assert f'"{ingest.SHUFFLE_PARTITIONS}":"{ingest.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism}"' in settings
