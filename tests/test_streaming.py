@@ -154,3 +154,11 @@ def test_state_partitions_follow_the_cores(spark):
         spark.conf.set(ingest.SHUFFLE_PARTITIONS, before)
     settings = "".join(r.value for r in spark.read.text(f"{ckpt}/offsets/0").collect())
     assert f'"{ingest.SHUFFLE_PARTITIONS}":"{ingest.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism}"' in settings
+
+
+def test_snapshots_are_recorded_one_row_each(spark):
+    landing, table, ckpt = shared_dir(spark, "i-landing"), shared_dir(spark, "i-table"), shared_dir(spark, "i-ckpt")
+    _land(spark, ROWS_FIRST, landing)
+    ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt, compact_every=1))
+    index = spark.read.parquet(f"{table}/visit_snapshot_index")
+    assert [r.through_batch for r in index.collect()] == [0] and len(index.inputFiles()) == 1
