@@ -41,6 +41,18 @@ def test_spatial_join_overlap_gives_two_rows(spark):
     assert got == [(1, "A"), (1, "B"), (2, "A")]
 
 
+def test_cells_hold_only_edges_that_decide(spark):
+    # An octagon around (5, 5), cut into cells of side 1.
+    shapes = spark.createDataFrame([("A", "POLYGON ((3 0, 7 0, 10 3, 10 7, 7 10, 3 10, 0 7, 0 3, 3 0))")], "nta_code string, the_geom string")
+    index = polygon_cell_index(polygon_edges(shapes), "nta_code", 1.0)
+    edges = {(r.cx, r.cy): sum(len(p) for p in r.polys) for r in index.collect()}
+    assert edges[(5, 5)] == 1 and max(edges.values()) < 8
+    pts = spark.range(121 * 4).selectExpr("id % 22 / 2.0D - 0.25D AS x", "floor(id / 22) / 2.0D - 0.25D AS y")
+    for r in spatial_join(pts, index, "x", "y", cell_size=1.0).collect():
+        inside = 0 < r.x < 10 and 0 < r.y < 10 and 3 < r.x + r.y < 17 and abs(r.x - r.y) < 7
+        assert (r.nta_code == "A") == inside, r
+
+
 def test_index_size_grows_with_edges(spark):
     small = spark.createDataFrame([("A", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))")], "nta_code string, the_geom string")
     ring = ", ".join(f"{x} 0" for x in range(0, 100)) + ", 99 1, 0 1, 0 0"
