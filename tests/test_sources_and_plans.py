@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutpoint.operators.spatial import EDGE_BYTES, index_size, polygon_cell_index, spatial_join
-from cutpoint.plans import cohort, enrich, study
+from cutpoint.plans import cohort, enrich, models, study
 from cutpoint.sources.csv import read_csv, write_csv
-from cutpoint.sources.shared import shared_dir
+from cutpoint.sources.shared import shared_dir, store
 from cutpoint.sources.wkt import polygon_edges
 
 SQUARE_WITH_HOLE = "MULTIPOLYGON (((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1)), ((10 10, 11 10, 11 11, 10 11, 10 10)))"
@@ -223,3 +223,11 @@ def test_reinspection_lag_matches_brute_force(spark, sf001):
             mid = (len(done) - 1) / 2
             assert r.median_lag_days == pytest.approx((done[int(mid)] + done[int(mid + 0.5)]) / 2)
             assert (r.min_lag_days, r.max_lag_days) == (done[0], done[-1])
+
+
+def test_csv_files_are_compressed(spark):
+    path = shared_dir(spark, "csv-gzip")
+    df = spark.createDataFrame([(1, "NA"), (2, None)], "id bigint, a string")
+    write_csv(df, path)
+    assert all(f.endswith(".csv.gz") for f in read_csv(spark, path, "id bigint, a string").inputFiles())
+    assert read_csv(spark, path, "id bigint, a string").count() == 2
