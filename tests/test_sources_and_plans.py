@@ -231,3 +231,10 @@ def test_csv_files_are_compressed(spark):
     write_csv(df, path)
     assert all(f.endswith(".csv.gz") for f in read_csv(spark, path, "id bigint, a string").inputFiles())
     assert read_csv(spark, path, "id bigint, a string").count() == 2
+
+
+def test_stored_table_is_read_from_its_own_files(spark):
+    df = spark.createDataFrame([(1, None, ["a"]), (2, "", [])], "id bigint, a string, b array<string>")
+    stored = store(df)
+    assert stored.schema == df.schema and sorted(stored.collect()) == sorted(df.collect())
+    assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
