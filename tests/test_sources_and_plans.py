@@ -238,3 +238,8 @@ def test_stored_table_is_read_from_its_own_files(spark):
     stored = store(df)
     assert stored.schema == df.schema and sorted(stored.collect()) == sorted(df.collect())
     assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
+
+
+def test_violation_indicators_enrich_the_export_once(spark, sf001):
+    out = models.restaurant_violation_indicators(spark, sf001)
+    assert out.count() > 0 and not any("inspection_rows" in f for f in out.inputFiles())
