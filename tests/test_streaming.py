@@ -162,3 +162,14 @@ def test_snapshots_are_recorded_one_row_each(spark):
     ingest.run_until_idle(ingest.start_visit_upserts(spark, landing, table, ckpt, compact_every=1))
     index = spark.read.parquet(f"{table}/visit_snapshot_index")
     assert [r.through_batch for r in index.collect()] == [0] and len(index.inputFiles()) == 1
+
+
+def test_state_is_looked_up_once_for_each_row(spark):
+    landing, table, ckpt = shared_dir(spark, "g-landing"), shared_dir(spark, "g-table"), shared_dir(spark, "g-ckpt")
+    _land(spark, ROWS_FIRST, landing)
+    query = ingest.start_visit_upserts(spark, landing, table, ckpt)
+    ingest.run_until_idle(query)
+    dated = 3  # rows whose date can be parsed
+    lookups = [state.customMetrics["rocksdbGetCount"] for p in query.recentProgress if p.numInputRows for state in p.stateOperators]
+    assert len(lookups) == 2 and max(int(n) for n in lookups) <= dated
+    assert spark.conf.get(ingest.COUNT_KEYS, None) is None
