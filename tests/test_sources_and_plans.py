@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import duckdb
 import pytest
@@ -243,3 +244,12 @@ def test_stored_table_is_read_from_its_own_files(spark):
 def test_violation_indicators_enrich_the_export_once(spark, sf001):
     out = models.restaurant_violation_indicators(spark, sf001)
     assert out.count() > 0 and not any("inspection_rows" in f for f in out.inputFiles())
+
+
+def test_visits_need_no_shuffle_to_drop_copies(spark, sf001):
+    tables = enrich.load_tables(spark, sf001)
+    twice = replace(tables, rows=tables.rows.unionByName(tables.rows))
+    kept = cohort.cohort_plan(twice, keep_copies=True)
+    assert "Exchange hashpartitioning(row_id" not in kept._jdf.queryExecution().executedPlan().toString()
+    got, want = cohort.initial_visits(kept), cohort.initial_visits(cohort.cohort_plan(tables))
+    assert want.count() > 0 and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
