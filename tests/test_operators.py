@@ -334,3 +334,12 @@ def test_with_constants_attaches_one_row_without_a_join(spark):
     assert [(r.s, r.n) for r in empty.collect()] == [(None, None)] * 3
     with pytest.raises(Exception):
         with_constants(df, df.select(F.col("x").alias("y"))).collect()
+
+
+def test_group_split_flags_given_rows_without_a_join(spark):
+    df = spark.createDataFrame([(e, k) for e in [None, *range(25)] for k in range(3)], "restaurant_id long, k int")
+    flags = {r.restaurant_id: r.is_test for r in sampling.group_split(df, "restaurant_id").collect()}
+    out = sampling.group_split(df, "restaurant_id", rows=df)
+    assert "Join" not in out._jdf.queryExecution().toString()
+    assert sorted((r.restaurant_id or -1, r.k, r.is_test) for r in out.where("restaurant_id is not null").collect()) == sorted((e or -1, k, f) for e, f in flags.items() for k in range(3))
+    assert [r.is_test for r in out.where("restaurant_id is null").collect()] == [None] * 3
