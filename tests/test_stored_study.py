@@ -6,7 +6,7 @@ from cutpoint.functions.distributions import chi2_sf, f_sf, regularized_beta, up
 from cutpoint.operators import inference
 from cutpoint.operators.inference import ttest_two_sample
 from cutpoint.plans import study
-from cutpoint.plans.cohort import StoredStudy, clean_cohort
+from cutpoint.plans.cohort import StoredStudy, clean_cohort, cohort_initial_visits, with_stored_visits
 from cutpoint.plans.enrich import enrich_inspections, raw_export_roundtrip
 from cutpoint.plans.report import figures
 from cutpoint.sources import shared
@@ -27,6 +27,17 @@ def test_jobs_give_the_same_from_the_stored_table(spark, sf01):
     assert rows == {(r.borough, c): r[c] for r in by_borough.collect() for c in by_borough.columns if c != "borough"}
 
 
+def test_stored_visits_are_read_not_collapsed_again(spark, sf001):
+    stored = StoredStudy(shared.shared_dir(spark, "enriched"), sf001)
+    enrich_inspections(spark, sf001, stored.enriched)
+    kept = with_stored_visits(spark, stored)
+    assert same(cohort_initial_visits(spark, kept), cohort_initial_visits(spark, stored))
+    for job in (study.rate_by_year_borough, study.grade_trajectory_summary):
+        found = job(spark, kept)
+        assert all(kept.visits in f for f in found.inputFiles())
+        assert same(found, job(spark, sf001))
+
+
 @pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
 def test_export_reads_back_row_for_row(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
