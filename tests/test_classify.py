@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from cutpoint.operators import classify
@@ -90,3 +91,45 @@ def test_scaling_counts_rows_by_weight(spark):
     assert scaling.mean["year"] == pytest.approx(years.mean(), abs=1e-9)
     assert scaling.sd["year"] == pytest.approx(years.std(), abs=1e-9)
     assert scaling.sd["same"] == 1.0
+
+
+def _cells(spark, scale=1):
+    """Assembled counts of two factors and a label; 3 x 2 x 2 training cells and as many test cells."""
+    passed = {("a", "lo"): 9, ("a", "hi"): 7, ("b", "lo"): 5, ("b", "hi"): 2, ("c", "lo"): 6, ("c", "hi"): 1}
+    rows = [(g, b, y, t, (n if y else 10 - n) * 4 * scale) for (g, b), n in passed.items() for y in (0, 1) for t in (False, True)]
+    counts = spark.createDataFrame(rows, "grp string, band string, label int, is_test boolean, weight long")
+    return classify.assemble(classify.encode(counts, [], "label", ["grp", "band"], [], weight="weight"))
+
+
+def test_forest_on_counts_is_one_of_rows(spark):
+    cells = _cells(spark)
+    keyed = cells.withColumn("key", F.col("features").cast("string"))
+    counted = {r.key: r.p_pass for r in classify.random_forest(cells, trees=60).predictions(keyed.where("is_test"), ["key"]).collect()}
+    rows = cells.where("not is_test").select("label", "features", F.explode(F.sequence(F.lit(1), F.col("weight"))))
+    model = RandomForestClassifier(numTrees=60, maxDepth=6, featureSubsetStrategy="sqrt", seed=1).fit(rows)
+    by_row = {r.key: r.p_pass for r in classify.predictions(model, keyed.where("is_test"), ["key"]).collect()}
+    assert counted.keys() == by_row.keys() and len(counted) == 6
+    assert max(abs(counted[k] - by_row[k]) for k in counted) < 0.08
+
+
+def test_forest_of_billions_of_rows(spark):
+    """So many rows leave nothing to chance in a draw, and none of them is read."""
+    cells = _cells(spark, 10**8)
+    forest = classify.random_forest(cells, trees=4)
+    assert forest.importances().sum() == pytest.approx(1)
+    pred = forest.predictions(cells.where("is_test"))
+    assert pred.agg(F.sum("weight")).first()[0] == 240 * 10**8
+    assert pred.agg(F.sum(F.col("p_pass") * F.col("weight")) / F.sum("weight")).first()[0] == pytest.approx(0.5, abs=0.01)
+
+
+def test_draws_of_a_count_vary_like_those_of_its_rows(spark):
+    drawn = classify._with_draws(_cells(spark).where("not is_test"), 4000, 42).collect()
+    for r in drawn:
+        assert np.mean(r.draws) == pytest.approx(r.weight, rel=0.1)
+        assert np.var(r.draws) == pytest.approx(r.weight, rel=0.15)
+
+
+def test_forest_of_one_row(spark):
+    """Trees that draw nothing of a single row still learn its label."""
+    cells = _cells(spark).where("not is_test and label = 1").limit(1).withColumn("weight", F.lit(1).cast("long"))
+    assert [r.p_pass for r in classify.random_forest(cells, trees=6).predictions(cells).collect()] == [1.0]
