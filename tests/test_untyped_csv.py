@@ -1,6 +1,6 @@
 import datetime
 
-from cutpoint.sources.csv import column_types, import_csv, read_csv
+from cutpoint.sources.csv import column_types, describe_columns, import_csv, read_csv
 
 
 def write(folder, *files):
@@ -37,3 +37,11 @@ def test_file_with_a_header_only(spark, tmp_path):
     path = write(tmp_path / "csv", ["a,b.c"])
     assert read_csv(spark, path).dtypes == [("a", "string"), ("b.c", "string")]
     assert [(r.n_values, r.n_missing) for r in import_csv(spark, path, str(tmp_path / "table")).collect()] == [(0, 0)] * 2
+
+
+def test_columns_are_counted_without_copies_of_the_rows(spark, capsys):
+    table = spark.createDataFrame([(1, "x", 0.0), (2, "x", -0.0), (3, None, None)], "id long, `a.b` string, size double")
+    described = describe_columns(table)
+    described.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert [tuple(r) for r in described.collect()] == [(1, "id", "bigint", 3, 0, 3), (2, "a.b", "string", 2, 1, 1), (3, "size", "double", 2, 1, 1)]
